@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, for checking the Spark jobs against another engine.
 
-Each lies in the ``sql`` folder beside the code that it checks. A statement reads the tables of a dataset folder
-by name, and writes ``{name}`` for the result of another file.
+Each lies in the ``sql`` folder beside the code that it checks, and reads the tables of a dataset folder by name.
+``{other}`` stands for the result of another file, and ``{other(rows)}`` for its result when its own ``{input}``
+is the file ``rows``.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-_USE = re.compile(r"\{([a-z][a-z_]+)\}")
+_USE = re.compile(r"\{([a-z_]+)(?:\(([a-z_]+)\))?\}")
 
 
 @cache
@@ -26,12 +27,14 @@ def statement(name: str) -> str:
     """The named file as one self-contained statement, with the files it uses as common table expressions."""
     steps: dict[str, str] = {}
 
-    def add(step: str) -> None:
-        text = _files()[step].read_text(encoding="utf-8")
-        for used in _USE.findall(text):
-            add(used)
-        steps.setdefault(step, _USE.sub(r"\1", text))
+    def define(file: str, rows: str | None) -> str:
+        step = f"{file}_of_{rows}" if rows else file
+        if step not in steps:
+            text = _files()[file].read_text(encoding="utf-8")
+            text = text.replace("{input}", f"{{{rows}}}").replace("(input)}", f"({rows})}}")
+            steps[step] = _USE.sub(lambda use: define(*use.groups()), text)
+        return step
 
-    add(name)
+    define(name, None)
     definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
