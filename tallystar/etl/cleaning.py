@@ -26,8 +26,8 @@ _COPIES = ("sale_id", "keyless_line_no")
 
 
 def _inspect(raw: DataFrame) -> DataFrame:
-    """Type and clean every row and find its fault, ahead of the shuffle so that less has to cross it."""
-    inspected = fields.with_clean_text(fields.with_types(raw)).withColumns(
+    """Type every row and find its fault, ahead of the shuffle so that less has to cross it."""
+    inspected = fields.with_types(raw).withColumns(
         {
             "fault": fields.first_fault(),
             # A row that lacks a key is nobody's copy. Its own line number keeps it out of every group.
@@ -43,7 +43,7 @@ def screen(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Rows are typed and cleaned. Those to be rejected have a ``fault`` and their untouched ``source``. Sales
     that differ in a ``within`` column are never copies of each other. Further columns pass through.
     """
-    return keep_first(_inspect(raw), [*within, *_COPIES], ["line_no"])
+    return fields.with_clean_text(keep_first(_inspect(raw), [*within, *_COPIES], ["line_no"]))
 
 
 def is_sale() -> Column:
@@ -82,7 +82,7 @@ def funnel(raw: DataFrame) -> DataFrame:
         .otherwise(FUNNEL_OUTCOMES.index("sold"))
     )
     per_sale = (
-        _inspect(raw)
+        fields.with_clean_text(_inspect(raw))
         .groupBy(*_COPIES)
         .agg(F.min_by(deciding_outcome, "line_no").alias("outcome"), F.count("*").alias("copies"))
     )

@@ -47,11 +47,13 @@ def with_types(raw: DataFrame) -> DataFrame:
 
 def with_clean_text(rows: DataFrame) -> DataFrame:
     """Strip the descriptive columns, upper-case the state, title-case the region and fill the segment."""
-    clean = {name: strip(name) for name in TEXT_COLUMNS}
-    clean["state"] = F.upper(clean["state"])
-    clean["region"] = title_case(clean["region"])
-    clean["customer_segment"] = F.coalesce(F.nullif(clean["customer_segment"], F.lit("")), F.lit(UNKNOWN))
-    return rows.withColumns(clean)
+    return rows.withColumns({name: strip(name) for name in TEXT_COLUMNS}).withColumns(
+        {
+            "state": F.upper("state"),
+            "region": title_case(F.col("region")),
+            "customer_segment": F.expr(f"if(customer_segment != '', customer_segment, '{UNKNOWN}')"),
+        }
+    )
 
 
 def has_fault(*reasons: str) -> Column:

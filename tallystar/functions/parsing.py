@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystar.functions.text import strip
+# Each conversion has a single pattern. With a branch per special case, the code generated for a row of nine
+# fields outgrows what the JVM will compile, and then runs several times slower.
 
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_ZERO_MANTISSA = r"[+-]?[0.]++[eE]"
+_NUMERAL_AHEAD = r"(?U)^\s*+(?=[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z)"
 
-# Spark's decimal cast accepts non-ASCII digits, refuses 0e50, and fails the task on 1e-999999999 even as a
-# try_cast. It is therefore only given numerals of the first form; those of the second are worth zero.
-_CASTABLE = rf"^(?!{_ZERO_MANTISSA}){_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
-_VANISHING = rf"^(?:(?={_ZERO_MANTISSA}){_MANTISSA}[eE]\+?|{_MANTISSA}[eE]-)[0-9]+\z"
+# Spark's decimal cast refuses 0e50, and fails the task on 1e-999999999 even as a try_cast. So a zero loses its
+# exponent, and any other exponent is cut to four digits, which still over- or underflows every decimal.
+_WITH_EXPONENT = r"[-+0.]++(?=[eE])|[-+0-9.]++[eE][+-]?0*[0-9]{1,4}"
 
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+_DECIMAL = rf"{_NUMERAL_AHEAD}({_WITH_EXPONENT}|\S++)"
+# Only one digit of a fraction is kept, so that a long run of nines cannot round up.
+_INTEGER = rf"{_NUMERAL_AHEAD}({_WITH_EXPONENT}|[-+0-9]*+\.?[0-9]?)"
 
+_TIME_OF_DAY = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DATE = rf"(?U)^\s*+(?!0000)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:{_TIME_OF_DAY})?\s*+\z"
 
-def _numeral(text: Column) -> Column:
-    stripped = strip(text)
-    return F.when(stripped.rlike(_CASTABLE), stripped).when(stripped.rlike(_VANISHING), "0")
+
+def _made_of(text: Column | str, characters: str) -> Column:
+    """A cheap test that lets the plain values, which are nearly all, skip the pattern."""
+    return F.ltrim(text, F.lit(characters)) == ""
 
 
 def parse_decimal(text: Column, decimal_type: str) -> Column:
@@ -28,17 +32,16 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
     The digits are rounded as written, never through a float. A value beyond the type gives null.
     """
-    return _numeral(text).try_cast(decimal_type)
+    numeral = F.when(_made_of(text, "0123456789.-"), text).otherwise(F.regexp_extract(text, _DECIMAL, 1))
+    return numeral.try_cast(decimal_type)
 
 
 def parse_integer(text: Column) -> Column:
     """Read a numeral as a bigint, cutting toward zero: ``3.0``, ``3.7`` and ``003`` all give 3."""
-    without_fraction = F.regexp_replace(_numeral(text), r"\.[0-9]*\z", ".0")
-    any_numeral = without_fraction.try_cast("decimal(38,19)").try_cast("bigint")
-    return F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("bigint")).otherwise(any_numeral)
+    any_numeral = F.regexp_extract(text, _INTEGER, 1).try_cast("decimal(38,19)").try_cast("bigint")
+    return F.when(_made_of(text, "0123456789"), text.try_cast("bigint")).otherwise(any_numeral)
 
 
 def parse_date(text: Column) -> Column:
     """Read a real ``yyyy-MM-dd`` date; a valid ``HH:mm:ss`` after a space or ``T`` is dropped."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_ISO_DATE), stripped.try_cast("date"))
+    return F.regexp_extract(text, _DATE, 1).try_cast("date")

@@ -21,17 +21,20 @@ _WHITE_SPACE_RANGES = (
 WHITE_SPACE = "".join(chr(point) for first, last in _WHITE_SPACE_RANGES for point in range(first, last + 1))
 
 
-def strip(text: Column | str) -> Column:
-    """Remove Unicode white space, such as tabs and no-break spaces, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """Remove Unicode white space, such as tabs and no-break spaces, from both ends.
 
+    Trimming by a list of characters is slow, so a text that begins and ends in visible ASCII skips it.
+    """
+    bare = F.expr(f"{column} BETWEEN '!' AND '~' AND substring(binary({column}), -1) BETWEEN X'21' AND X'7E'")
+    return F.when(bare, F.expr(column)).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
-def title_case(text: Column | str) -> Column:
-    """Capitalise every run of letters, so that ``CENTRO-OESTE`` becomes ``Centro-Oeste``."""
 
-    def capitalise(run: Column) -> Column:
-        word = F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
-        return F.when(run.rlike(r"^\p{L}"), word).otherwise(run)
+def title_case(text: Column) -> Column:
+    """Capitalise every run of letters, so that ``CENTRO-OESTE`` becomes ``Centro-Oeste``.
 
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(F.transform(runs, capitalise), "")
+    ``initcap`` only knows words after a space, so one is put before each run and then taken away again.
+    """
+    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(text.rlike(r"^[A-Za-z ]*+\z"), F.initcap(text)).otherwise(by_runs)
