@@ -63,7 +63,8 @@ def revenue_pareto(star: Star) -> DataFrame:
     customers = star[FACT].groupBy("customer_id").agg(money_sum("net_revenue").alias("revenue")).where("revenue > 0")
     amounts = {"position": F.lit(1), "cumulative_revenue": F.col("revenue")}
     ranked = running_totals(customers, [F.desc("revenue"), "customer_id"], amounts)
-    cumulative, total = F.col("cumulative_revenue").cast(TOTAL_MONEY), F.col("final_cumulative_revenue").cast(TOTAL_MONEY)
+    cumulative = F.col("cumulative_revenue").cast(TOTAL_MONEY)
+    total = F.col("final_cumulative_revenue").cast(TOTAL_MONEY)
     before = cumulative - F.col("revenue")
     abc_class = F.when(before < total * CLASS_A_SHARE, "A").when(before < total * CLASS_B_SHARE, "B").otherwise("C")
     return ranked.select(
@@ -91,7 +92,8 @@ def rfm_scores(star: Star) -> DataFrame:
     values = labelled_rows({name: [merit.cast(TOTAL_MONEY)] for name, merit in merits.items()}, ["score", "merit"])
     histogram = customers.select(values).groupBy("score", "merit").count()
     cumulative = running_totals(histogram, ["merit"], {"up_to": F.col("count")}, within=["score"])
-    cuts = [F.expr(f"min(if(up_to * {SCORE_LEVELS} >= final_up_to * {k}, merit, NULL))") for k in range(1, SCORE_LEVELS)]
+    fifths_reached = F.expr(f"up_to * {SCORE_LEVELS} DIV final_up_to")
+    cuts = [F.min(F.when(fifths_reached >= fifth, F.col("merit"))) for fifth in range(1, SCORE_LEVELS)]
     cut_points = dict(cumulative.groupBy("score").agg(F.array(*cuts)).collect())
 
     def score(name: str) -> Column:
@@ -158,5 +160,6 @@ def duplicate_groups(sales: DataFrame) -> DataFrame:
         signed.select("customer_id")
         .distinct()
         .join(linked, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+        .select("customer_id", F.coalesce("group_id", "customer_id").alias("group_id"), "group_size")
+        .fillna(1, "group_size")
     )

@@ -29,7 +29,7 @@ def seller_effects(star: Star, sweeps: int = SWEEPS) -> DataFrame:
         .groupBy("customer_id", "seller_id")
         .agg(F.count("*").alias("facts"), F.sum("discount_pct").cast("double").alias("discounts"))
     )
-    hot = hot_keys(pairs, ["customer_id", "seller_id"])
+    hot = {key: hot_keys(pairs, key) for key in ("customer_id", "seller_id")}
     plain_mean = ratio(F.sum("discounts"), F.sum("facts"))
     overall = F.lit(pairs.agg(plain_mean).first()[0]).cast("double")
 

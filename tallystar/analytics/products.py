@@ -62,8 +62,8 @@ def price_volume_bridge(star: Star) -> DataFrame:
     of its change is price. The whole change of every other product is assortment.
     """
     product_years = (
-        star.facts("year")
-        .selectExpr("product_id", "net_revenue", "net_quantity", "stack(2, year + 0, true, year + 1, false) AS (year, now)")
+        star.facts("date")
+        .selectExpr("*", "stack(2, year(date), true, year(date) + 1, false) AS (year, now)")
         .groupBy("product_id", "year")
         .agg(
             money_sum_or_zero(F.expr("if(now, net_revenue, 0)")).alias("revenue"),

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import period_label
-from tallystar.operators.joins import frequent_values
 from tallystar.operators.reshape import labelled_rows
 from tallystar.schema import ENTITIES, FACT
 from tallystar.star import Star
@@ -25,10 +25,11 @@ HEAVY_SHARE = 0.002
 
 def customer_sketches(star: Star) -> DataFrame:
     """Per state and month, the number of facts and a sketch of the customers that merges with any other."""
+    sketch = F.hll_sketch_agg("customer_id", CUSTOMER_SKETCH_BITS)
     return (
         star.facts("date", "state")
         .groupBy("state", F.trunc("date", "month").alias("month"))
-        .agg(F.count("*").alias("transactions"), F.hll_sketch_agg("customer_id", CUSTOMER_SKETCH_BITS).alias("customers"))
+        .agg(F.count("*").alias("transactions"), sketch.alias("customers"))
     )
 
 
@@ -48,11 +49,9 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def ticket_quantiles(star: Star) -> DataFrame:
     """The median and upper percentiles of the value of a sale, per category and year; returns are negative."""
     estimates = F.percentile_approx("net_revenue", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        star.facts("category", "year")
-        .groupBy("category", "year")
-        .agg(F.count("*").alias("transactions"), *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)])
-    )
+    quantiles = [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
+    groups = star.facts("category", "year").groupBy("category", "year")
+    return groups.agg(F.count("*").alias("transactions"), *quantiles)
 
 
 def heavy_hitters(
@@ -60,16 +59,16 @@ def heavy_hitters(
 ) -> DataFrame:
     """The ids that hold at least ``share`` of all facts, with exact counts.
 
-    One pass finds a bounded list of candidates and a second counts only those, so the long tail of rare ids is
-    never shuffled.
+    One pass with a fixed-size summary finds at most ``2 / share`` candidates per column, and a second counts only
+    those, so the long tail of rare ids is never shuffled.
     """
-    facts = star[FACT]
-    candidates = frequent_values(facts, columns, share / 2)
-    ids = {name: [F.when(F.col(name).isin(candidates[name]), F.col(name))] for name in columns}
+    facts, ids = star[FACT], ["column_name", "key_value"]
+    summary = facts.stat.freqItems(list(columns), share / 2).toDF(*columns)
+    candidates = summary.unpivot([], list(columns), *ids).withColumn("key_value", F.explode("key_value"))
     return (
-        facts.select(labelled_rows(ids, ["column_name", "key_value"]))
-        .where("key_value IS NOT NULL")
-        .groupBy("column_name", "key_value")
+        facts.unpivot([], list(columns), *ids)
+        .join(F.broadcast(candidates), ids, "left_semi")
+        .groupBy(ids)
         .agg(F.count("*").alias("transactions"))
-        .where(f"transactions >= {facts.count()} * {share:f}")
+        .where(F.col("transactions") >= facts.agg(F.count("*")).scalar() * Decimal(str(share)))
     )

@@ -26,17 +26,30 @@ def dimension_label(table: Table) -> str:
 
 def count_votes(sales: DataFrame, tables: Sequence[Table] = ENTITIES) -> DataFrame:
     """``votes`` per ``dimension``, ``member_id``, ``attribute`` and ``value``; null counts the abstentions."""
-    ballots = [
-        f"'{dimension_label(table)}', {table.key}, '{name}', nullif({_SALE_COLUMN.get(name, name)}, '')"
-        for table in tables
-        for name in table.attributes
-    ]
-    cast = sales.selectExpr(f"stack({len(ballots)}, {', '.join(ballots)}) AS ({', '.join(_BALLOT)})")
-    return cast.groupBy(_BALLOT).agg(F.count("*").alias("votes"))
+    widest = max(len(table.attributes) for table in tables)
+    slots = [f"value_{place}" for place in range(widest)]
+
+    def ballot(index: int, table: Table) -> str:
+        values = [_SALE_COLUMN.get(name, name) for name in table.attributes]
+        return ", ".join([str(index), table.key, *values, *["NULL"] * (widest - len(values))])
+
+    # Most sales repeat a member's description word for word, so whole ballots are counted before they are split.
+    ballots = ", ".join(ballot(index, table) for index, table in enumerate(tables))
+    cast = sales.selectExpr(f"stack({len(tables)}, {ballots}) AS (table_index, member_id, {', '.join(slots)})")
+    table_index = F.col("table_index")
+    attributes = F.lit([table.attributes for table in tables])[table_index]
+    split = (
+        cast.groupBy(cast.columns)
+        .agg(F.count("*").alias("votes"))
+        .select("*", F.posexplode(attributes).alias("place", "attribute"))
+        .withColumn("dimension", F.lit([dimension_label(table) for table in tables])[table_index])
+        .withColumn("value", F.expr(f"nullif(elt(place + 1, {', '.join(slots)}), '')"))
+    )
+    return add_votes(split)
 
 
 def add_votes(counts: DataFrame) -> DataFrame:
-    """Combine the vote counts of several batches of sales."""
+    """Combine partial vote counts, such as those of several batches of sales."""
     return counts.groupBy(_BALLOT).agg(F.sum("votes").alias("votes"))
 
 

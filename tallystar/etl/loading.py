@@ -2,7 +2,7 @@
 
 A row is refused for the first of these reasons that applies:
 
-- ``null_value``, ``too_long``, ``bad_value``: a column is null, over its text limit, or cannot take its type;
+- ``bad_column``: a column is null, over its text limit, or cannot take its type;
 - ``orphan``: one of a fact's ids has no acceptable dimension row;
 - ``duplicate``: an acceptable row with the same key has a lower ``line_no``.
 
@@ -24,6 +24,7 @@ from tallystar.schema import DIMENSIONS, FACT, Field, Table
 from tallystar.sources.scratch import stage
 from tallystar.star import Star
 
+BAD_COLUMN = "bad_column"
 ORPHAN = "orphan"
 DUPLICATE = "duplicate"
 
@@ -53,27 +54,18 @@ def with_types(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({"source": F.expr(f"struct({', '.join(table.columns)})"), **converted})
 
 
-def violations(field: Field) -> dict[str, str]:
-    """The ways in which a column can be refused, each with its SQL condition over ``with_types``."""
-    return {
-        "null_value": f"source.{field.name} IS NULL",
-        "too_long": f"length({field.name}) > {field.limit}" if field.limit else "false",
-        "bad_value": f"{field.name} IS NULL AND source.{field.name} IS NOT NULL",
-    }
-
-
 def _refusal(reason: str, column: str) -> str:
     return f"named_struct('reason', '{reason}', 'column_name', '{column}')"
 
 
 def check_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Typed rows with a ``refusal`` struct that names their first bad column, and is null if there is none."""
-    branches = [
-        f"WHEN {condition} THEN {_refusal(reason, field.name)}"
-        for field in table.fields
-        for reason, condition in violations(field).items()
-    ]
-    return with_types(rows, table).withColumn("refusal", F.expr(f"CASE {' '.join(branches)} END"))
+
+    def branch(field: Field) -> str:
+        too_long = f" OR length({field.name}) > {field.limit}" if field.limit else ""
+        return f"WHEN {field.name} IS NULL{too_long} THEN {_refusal(BAD_COLUMN, field.name)}"
+
+    return with_types(rows, table).withColumn("refusal", F.expr(f"CASE {' '.join(map(branch, table.fields))} END"))
 
 
 def with_matches(facts: DataFrame, dimensions: Star) -> DataFrame:
@@ -148,7 +140,7 @@ def reconcile(export: Star) -> DataFrame:
         return [F.zeroifnull(F.sum(F.when(applies, F.expr(rows)))), money_sum_or_zero(F.when(applies, F.expr(revenue)))]
 
     outcomes = {
-        "bad_column": total(f"reason != '{ORPHAN}'", "row_count", "revenue"),
+        BAD_COLUMN: total(f"reason = '{BAD_COLUMN}'", "row_count", "revenue"),
         ORPHAN: total(f"reason = '{ORPHAN}'", "row_count", "revenue"),
         DUPLICATE: total("reason IS NULL", "row_count - 1", "revenue - first_revenue"),
         "loaded": total("reason IS NULL", "1", "first_revenue"),

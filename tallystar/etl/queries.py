@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.etl import cleaning, dimensions, facts, fields, loading
 from tallystar.functions.dates import date_key
 from tallystar.operators.ranking import keep_first
-from tallystar.schema import CUSTOMER, DECIMAL_COLUMNS, INTEGER_COLUMNS, PRODUCT, REGION, SELLER, TEXT_COLUMNS
+from tallystar.schema import CUSTOMER, DECIMAL_COLUMNS, FACT, INTEGER_COLUMNS, PRODUCT, REGION, SELLER, TEXT_COLUMNS
 from tallystar.sources import dataset
 
 
@@ -86,3 +86,9 @@ def dimension_vote_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How many exported facts, and how much revenue, a load accepts or refuses for each reason."""
     return loading.reconcile(dataset.export(spark, folder))
+
+
+def load_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exported fact that a load would refuse, with the reason, so that the export can be put right."""
+    checked = loading.check_export(dataset.export(spark, folder))[FACT]
+    return loading.decide(loading.settle(checked), FACT).refused.select("line_no", "sale_id", "reason")

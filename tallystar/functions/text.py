@@ -26,7 +26,8 @@ def strip(column: str) -> Column:
 
     Trimming by a list of characters is slow, so a text that begins and ends in visible ASCII skips it.
     """
-    bare = F.expr(f"{column} BETWEEN '!' AND '~' AND substring(binary({column}), -1) BETWEEN X'21' AND X'7E'")
+    last_byte = f"substring(binary({column}), -1)"
+    bare = F.expr(f"{column} >= '!' AND {column} < '~' AND {last_byte} BETWEEN X'21' AND X'7E'")
     return F.when(bare, F.expr(column)).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
 

@@ -13,6 +13,11 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_revenue(warehouse(spark, folder))
 
 
+def revenue_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's forecast revenue for the six months after the last whole month of the calendar."""
+    return forecast.forecast_revenue(warehouse(spark, folder), held_out=0).drop("actual_revenue")
+
+
 def return_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each transaction of the last 180 days is a return, learned from the earlier ones."""
     return returns.score_return_risk(warehouse(spark, folder))

@@ -7,9 +7,10 @@ are never set against all products, so the work is proportional to the number of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import each_between
 from tallystar.functions.status import is_return
 from tallystar.operators.joins import hot_keys, lookup, salted_join
 from tallystar.operators.ranking import top_per_group, with_position
@@ -30,54 +31,53 @@ FULL_WEIGHT_PRODUCTS = 50
 _RANKS_PER_ROW = 4096
 
 
-class _Tastes:
-    """The fitted mixture, from distinct (``customer_id``, ``product_id``) pairs and each seed with its buyers."""
+class _Mixture:
+    """Fits tastes to distinct pairs of ``customer_id`` and ``product_id``. Its tables have one column per taste."""
 
-    def __init__(self, bought: DataFrame, seeds: list[tuple[int, int]]):
+    def __init__(self, bought: DataFrame, best_sellers: list[Row]):
         self._bought = bought
-        self._hot = hot_keys(bought, ["customer_id", "product_id"])
-        self._tastes = [f"taste_{index}" for index in range(len(seeds))]
-        pulls = [f"count_if(product_id = {product}) / {buyers}" for product, buyers in seeds]
-        members = self._memberships(self._per_customer(bought, pulls), self._tastes)
+        self._seeds = {f"taste_{index}": seed for index, seed in enumerate(best_sellers)}
+        self._hot = {key: hot_keys(bought, key) for key in bought.columns}
+        self.tastes = list(self._seeds)
+        self._all_tastes = F.expr(" + ".join(self.tastes))
+
+    def fit(self) -> tuple[DataFrame, DataFrame]:
+        """Each product's buyers by taste, and how well each taste fits each customer."""
+        odds = self._seeded_odds()
         for _ in range(REFINEMENTS):
-            self._products = stage(self._buyers_by_taste(members))
-            self._fit = self._fit_of_customers()
-            best = f"greatest({', '.join(self._tastes)}, NULL)"
-            members = self._memberships(self._fit, [f"exp({taste} - {best})" for taste in self._tastes])
-
-    def _per_customer(self, rows: DataFrame, aggregates: list[str]) -> DataFrame:
-        named = [F.expr(aggregate).alias(taste) for aggregate, taste in zip(aggregates, self._tastes)]
-        return rows.groupBy("customer_id").agg(F.count("*").alias("products"), *named)
-
-    def _memberships(self, customers: DataFrame, odds: list[str]) -> DataFrame:
-        weighed = customers.withColumns(dict(zip(self._tastes, map(F.expr, odds))))
-        scale = f"least(1, {FULL_WEIGHT_PRODUCTS} / products) / nullifzero({' + '.join(self._tastes)})"
-        shares = [f"zeroifnull({taste} * scale) AS {taste}" for taste in self._tastes]
-        return weighed.withColumn("scale", F.expr(scale)).selectExpr("customer_id", *shares)
-
-    def _buyers_by_taste(self, members: DataFrame) -> DataFrame:
-        rows = salted_join(self._bought, members, "customer_id", self._hot["customer_id"], spread_by="product_id")
-        return rows.groupBy("product_id").agg(F.count("*").alias("buyers"), *[F.sum(t).alias(t) for t in self._tastes])
-
-    def _fit_of_customers(self) -> DataFrame:
+            products = stage(self._buyers_by_taste(odds))
+            fits = self._log_fits(products)
+            best = F.array_max(F.array(*self.tastes))
+            odds = fits.withColumns({taste: F.exp(F.col(taste) - best) for taste in self.tastes})
+        return products, fits
+
+    def _seeded_odds(self) -> DataFrame:
+        pulls = [
+            (F.count_if(F.col("product_id") == product) / buyers).alias(taste)
+            for taste, (product, buyers) in self._seeds.items()
+        ]
+        return self._bought.groupBy("customer_id").agg(F.count("*").alias("purchases"), *pulls)
+
+    def _pass_along(self, weights: DataFrame, source: str, target: str) -> DataFrame:
+        """Add up, for each ``target``, the weights of every ``source`` that a purchase links it with."""
+        linked = salted_join(self._bought, weights, source, self._hot[source], spread_by=target)
+        sums = [F.sum(taste).alias(taste) for taste in self.tastes]
+        return linked.groupBy(target).agg(F.count("*").alias("purchases"), *sums)
+
+    def _buyers_by_taste(self, odds: DataFrame) -> DataFrame:
+        scale = F.try_divide(F.least(F.lit(1.0), FULL_WEIGHT_PRODUCTS / F.col("purchases")), self._all_tastes)
+        memberships = odds.withColumns({taste: F.zeroifnull(scale * F.col(taste)) for taste in self.tastes})
+        return self._pass_along(memberships, "customer_id", "product_id")
+
+    def _log_fits(self, products: DataFrame) -> DataFrame:
         """Per customer and taste, the summed log of how much more than usual that taste buys their products."""
-        sizes = self._products.agg(*map(F.sum, self._tastes)).first()
-        shares = [(size + 1) / (sum(sizes) + len(sizes)) for size in sizes]
-        everyone = f"({' + '.join(self._tastes)} + {PRIOR_BUYERS})"
-        lifts = [f"ln(({t} / {share:e} + {PRIOR_BUYERS}) / {everyone}) AS {t}" for t, share in zip(self._tastes, shares)]
-        rated = self._products.selectExpr("product_id", *lifts)
-        rows = salted_join(self._bought, rated, "product_id", self._hot["product_id"], spread_by="customer_id")
-        return self._per_customer(rows, [f"sum({taste})" for taste in self._tastes])
-
-    def customers(self) -> DataFrame:
-        """Each customer's best fitting ``taste`` and their number of ``products``."""
-        fits = F.array(*self._tastes)
-        return self._fit.select("customer_id", "products", (F.array_position(fits, F.array_max(fits)) - 1).alias("taste"))
-
-    def rankings(self) -> DataFrame:
-        """Every product's ``position`` within each ``taste``."""
-        appeal = self._products.select("product_id", "buyers", F.posexplode(F.array(*self._tastes)).alias("taste", "appeal"))
-        return with_position(appeal, [F.desc("appeal"), F.desc("buyers"), "product_id"], within=["taste"])
+        sizes = [size + 1 for size in products.agg(*map(F.sum, self.tastes)).first()]
+        usual = self._all_tastes + PRIOR_BUYERS
+        lifts = {
+            taste: F.log((F.col(taste) * (sum(sizes) / size) + PRIOR_BUYERS) / usual)
+            for taste, size in zip(self.tastes, sizes)
+        }
+        return self._pass_along(products.withColumns(lifts), "product_id", "customer_id")
 
 
 def _ranks_to_try(customers: DataFrame, count: int) -> DataFrame:
@@ -85,21 +85,34 @@ def _ranks_to_try(customers: DataFrame, count: int) -> DataFrame:
 
     The ranks are produced in runs that are dealt over the cluster, as one account may have bought everything.
     """
-    runs = customers.selectExpr("*", f"explode(sequence(1L, products + {count}, {_RANKS_PER_ROW}L)) AS start")
-    ranks = f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, products + {count})))"
-    return runs.repartition("customer_id", "start").selectExpr("customer_id", "taste", f"{ranks} AS rank")
+    start, deepest = F.col("start"), F.col("purchases") + count
+    runs = customers.withColumn("start", F.explode(F.sequence(F.lit(1), deepest, F.lit(_RANKS_PER_ROW))))
+    ranks = each_between(start, F.least(start + (_RANKS_PER_ROW - 1), deepest))
+    return runs.repartition("customer_id", "start").select("customer_id", "taste", ranks.alias("rank"))
+
+
+def _slot(rank: str) -> Column:
+    """One number for a place in the ranking of a taste."""
+    return (F.col(rank) * TASTES + F.col("taste")).alias("slot")
 
 
 def recommend_products(star: Star, count: int = SUGGESTIONS, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
     """The ``count`` best products that each customer has not bought, learned without the calendar's last days."""
     purchases = star.facts("date").where(~is_return() & (F.col("date") <= star.last_day - held_out_days))
     bought = stage(purchases.select("customer_id", "product_id").distinct())
-    seeds = bought.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(TASTES)
-    if not seeds:
+    best_sellers = bought.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(TASTES)
+    if not best_sellers:
         return bought.select("customer_id", F.lit(1).alias("position"), "product_id")
 
-    tastes = _Tastes(bought, seeds)
-    slots = stage(tastes.rankings().selectExpr(f"position * {TASTES} + taste AS slot", "product_id"))
-    tried = _ranks_to_try(stage(tastes.customers()), count).selectExpr("*", f"rank * {TASTES} + taste AS slot")
-    unseen = lookup(tried, {"slot": slots}, spread_by="customer_id").join(bought, bought.columns, "left_anti")
-    return top_per_group(unseen, ["customer_id"], ["rank"], count, "position").select("customer_id", "position", "product_id")
+    mixture = _Mixture(bought, best_sellers)
+    products, fits = mixture.fit()
+    by_taste = F.array(*mixture.tastes)
+    best_taste = F.array_position(by_taste, F.array_max(by_taste)) - 1
+    customers = stage(fits.select("customer_id", "purchases", best_taste.alias("taste")))
+    appeal = products.select("product_id", "purchases", F.posexplode(by_taste).alias("taste", "appeal"))
+    rankings = with_position(appeal, [F.desc("appeal"), F.desc("purchases"), "product_id"], within=["taste"])
+
+    slots = stage(rankings.select(_slot("position"), "product_id"))
+    tried = lookup(_ranks_to_try(customers, count).select("*", _slot("rank")), {"slot": slots}, spread_by="customer_id")
+    best = top_per_group(tried.join(bought, bought.columns, "left_anti"), ["customer_id"], ["rank"], count, "position")
+    return best.select("customer_id", "position", "product_id")

@@ -34,12 +34,11 @@ def _add_up(pairs: DataFrame) -> DataFrame:
 def _pair_up(anchors: DataFrame, partners: DataFrame, rank: Column) -> DataFrame:
     """Pair each anchor with the partners of lower ``rank`` in its basket, one small slice of them per join key."""
     slices = F.ceil(F.col("size") / SMALL_BASKET)
-    left = anchors.select("basket", "item", rank.alias("rank"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
-    right = partners.select(
-        "basket", F.col("item").alias("partner"), rank.alias("partner_rank"), F.pmod(F.xxhash64("item"), slices).alias("slice")
-    )
+    every_slice, own_slice = F.explode(F.sequence(F.lit(0), slices - 1)), F.pmod(F.xxhash64("item"), slices)
+    left = anchors.select("basket", every_slice, "item", rank).toDF("basket", "slice", "item", "rank")
+    right = partners.select("basket", own_slice, "item", rank).toDF("basket", "slice", "partner", "partner_rank")
     return (
-        left.join(right.hint("shuffle_hash"), ["basket", "slice"])
+        left.join(right.hint("merge"), ["basket", "slice"])
         .where("partner_rank < rank")
         .selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b", "1 AS baskets")
     )
@@ -81,11 +80,13 @@ class Baskets:
     def __init__(self, lines: DataFrame, small_basket: int = SMALL_BASKET):
         large_ids = stage(_count_by(lines, "basket", "lines").where(F.col("lines") > small_basket).select("basket"))
         self._large_count = large_ids.count()
+        small_lines, self._large = lines, lines.limit(0)
+        if self._large_count:
+            small_lines = lookup(lines, {"basket": large_ids}, spread_by="item", how="left_anti")
+            self._large = stage(lookup(lines, {"basket": large_ids}, spread_by="item", how="left_semi").distinct())
         # Only baskets that were just counted as small are gathered into arrays.
-        small_lines = lookup(lines, {"basket": large_ids}, spread_by="item", how="left_anti")
-        self._small = stage(small_lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")).select("items"))
-        large_lines = lookup(lines, {"basket": large_ids}, spread_by="item", how="left_semi")
-        self._large = stage(large_lines.distinct()) if self._large_count else lines.limit(0)
+        gathered = small_lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        self._small = stage(gathered.select("items"))
 
     def count(self) -> int:
         return self._small.count() + self._large_count

@@ -20,7 +20,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _with_lowest_link(edges: DataFrame) -> DataFrame:
     """Neighbourhoods are never gathered: their minimum is pre-aggregated, and a hub's edges are salted."""
     lowest = edges.groupBy("node").agg(F.min(F.least("node", "link")).alias("lowest"))
-    return salted_join(edges, lowest, "node", hot_keys(edges, ["node"])["node"], spread_by="link")
+    return salted_join(edges, lowest, "node", hot_keys(edges, "node"), spread_by="link")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.001
 """A key with this share of the rows gets salted. Milder skew is left to adaptive execution."""
 
+SAMPLE_FRACTION = 0.01
+MIN_SIGHTINGS = 3
 MAX_SALTS = 1024
 
 
@@ -24,20 +26,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> dict[str, list]:
-    """Per column, at most ``1 / share`` values, among them all that hold more than that share of the rows.
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The at most ``1 / HOT_SHARE`` values of ``key`` that could overload a task, as judged from a sample.
 
-    This takes one pass over the columns, with a summary of fixed size per task.
+    The sample only steers how rows are spread and never what a join returns. There are no hot keys if all
+    rows together are small.
     """
-    found = rows.stat.freqItems(list(columns), share).first()
-    return {name: [value for value in values if value is not None] for name, values in zip(columns, found)}
-
-
-def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """The values of each column that could overload a task; none if all rows together could not."""
-    if not columns or fits_broadcast(rows):
-        return {name: [] for name in columns}
-    return frequent_values(rows, columns, HOT_SHARE)
+    if fits_broadcast(rows):
+        return []
+    sample = rows.select(key).dropna().sample(SAMPLE_FRACTION, seed=1)
+    # The grand total of the rollup has a null key and sorts first.
+    top = sample.rollup(key).count().orderBy(F.desc("count"), key).take(int(1 / HOT_SHARE) + 1)
+    return [value for value, count in top[1:] if count >= max(HOT_SHARE * top[0]["count"], MIN_SIGHTINGS)]
 
 
 def salted_join(
@@ -61,11 +61,11 @@ def salted_join(
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Column | str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to each of ``tables`` on the column that it is listed under.
 
-    Tables within the broadcast limit go first and cost no shuffle. For the others, one extra pass over
-    ``rows`` finds the hot keys of all of them, so ``rows`` should be cheap to read twice.
+    Tables within the broadcast limit go first and cost no shuffle. For each of the others the key
+    column is sampled first, so ``rows`` should be cheap to read again.
     """
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
-    hot = hot_keys(rows, large)
+    hot = {key: hot_keys(rows, key) for key in large}
     for key in tables:
         if key not in large:
             rows = rows.join(F.broadcast(tables[key]), key, how)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from tallystar.errors import require_empty
 from tallystar.etl import loading
-from tallystar.plans.rebuild import rebuild_star
+from tallystar.plans.rebuild import export_star
 from tallystar.reporting import views
+from tallystar.reporting.standard import REPORTS
 from tallystar.schema import DIMENSIONS, FACT, TABLES, Table
 from tallystar.session import run_together
 from tallystar.sources import star_csv
@@ -66,7 +67,11 @@ def load_warehouse(export: Star, warehouse: Warehouse, strict: bool = False) ->
         publish(warehouse)
 
 
-def extract_to_warehouse(raw: DataFrame, export_folder: str, warehouse: Warehouse, strict: bool = False) -> None:
-    """The whole flow: rebuild the star of an extract, export it as CSV, and load that export."""
-    rebuild_star(raw, export_folder, strict)
+def extract_to_warehouse(raw: DataFrame, export_folder: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """The whole flow: export the star of an extract as CSV, load that export, and return the monthly trend."""
+    export_star(raw, export_folder, strict)
     load_warehouse(star_csv.read_unchecked(warehouse.spark, export_folder), warehouse, strict)
+    trend = REPORTS["monthly_trend"]
+    if warehouse.database:
+        return warehouse.spark.table(f"{warehouse.database}.vw_sales_monthly").orderBy(trend.order)
+    return trend.run(warehouse.star())

@@ -12,7 +12,6 @@ from tallystar.etl import cleaning
 from tallystar.functions.ratios import money_sum
 from tallystar.operators.reshape import union_all
 from tallystar.plans import branch_files, load, rebuild, reports, upsert
-from tallystar.reporting.pages import CHANGES, HEADLINES
 from tallystar.schema import CALENDAR, CUSTOMER, ENTITIES, FACT, TABLES, TOTAL_MONEY, Table
 from tallystar.session import run_together
 from tallystar.sources import dataset, fact_store, star_csv
@@ -67,9 +66,7 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_to_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole flow from raw extract through export, load and views, and return the monthly trend."""
-    warehouse = _new_warehouse(spark)
-    load.extract_to_warehouse(_extract(spark, folder), scratch_folder(spark), warehouse)
-    return spark.table(f"{warehouse.database}.vw_sales_monthly").orderBy("year", "month_number")
+    return load.extract_to_warehouse(_extract(spark, folder), scratch_folder(spark), _new_warehouse(spark))
 
 
 def sql_report_pack(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +76,7 @@ def sql_report_pack(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the page tables from the raw extract, and return the headline cards of every calendar year."""
-    cards = reports.refresh_report(_extract(spark, folder), scratch_folder(spark))["overview_cards"]
-    year = F.col("period").cast("smallint").alias("year")
-    return cards.where("grain = 'year'").select(year, *HEADLINES, *CHANGES)
+    return reports.refresh_report(_extract(spark, folder), scratch_folder(spark))
 
 
 def star_csv_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,19 +69,22 @@ def build_star(raw: DataFrame, strict: bool = False) -> tuple[Star, DataFrame]:
     return star, rejected
 
 
-def rebuild_star(raw: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Export the star of an extract to ``output`` as six CSV tables, and return the size of every stage.
-
-    Nothing is written there until all checks have passed. The six tables are counted as they were exported.
-    """
-    spark = raw.sparkSession
+def export_star(raw: DataFrame, output: str, strict: bool = False) -> tuple[Star, DataFrame]:
+    """``build_star``, and only then write six CSV tables and the quarantine to ``output``."""
     star, rejected = build_star(raw, strict)
-    run_together(spark, [partial(star_csv.write_star, star, output), partial(write_quarantine, rejected, output, "raw")])
+    writes = [partial(star_csv.write_star, star, output), partial(write_quarantine, rejected, output, "raw")]
+    run_together(raw.sparkSession, writes)
+    return star, rejected
+
+
+def rebuild_star(raw: DataFrame, output: str, strict: bool = False) -> DataFrame:
+    """``export_star``, returning the size of every stage. The six tables are counted as they were exported."""
+    star, rejected = export_star(raw, output, strict)
+    exported = star_csv.read_star(raw.sparkSession, output)
+    stages = {"raw": raw, "rejected": rejected, "clean": star[FACT]} | {table.name: exported[table] for table in TABLES}
 
     def size(name: str, rows: DataFrame) -> DataFrame:
         revenue = money_sum("net_revenue") if name == FACT.name else F.lit(None).cast(TOTAL_MONEY)
         return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), revenue.alias("revenue"))
 
-    exported = star_csv.read_star(spark, output)
-    stages = {"raw": raw, "rejected": rejected, "clean": star[FACT], **{table.name: exported[table] for table in TABLES}}
     return union_all(size(name, rows) for name, rows in stages.items())

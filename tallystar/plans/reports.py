@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallystar.operators.ranking import with_position
 from tallystar.operators.reshape import union_all
 from tallystar.plans.rebuild import build_star
-from tallystar.reporting.pages import PAGE_TABLES
+from tallystar.reporting.pages import CHANGES, HEADLINES, PAGE_TABLES
 from tallystar.reporting.standard import REPORTS
-from tallystar.schema import FACT
+from tallystar.schema import CALENDAR, FACT
 from tallystar.session import run_together
 from tallystar.sources.outputs import write_quarantine, write_table
 from tallystar.sources.scratch import stage
@@ -43,8 +43,11 @@ def write_pages(star: Star, output: str) -> dict[str, DataFrame]:
     return dict(zip(PAGE_TABLES, run_together(star[FACT].sparkSession, [partial(write, name) for name in PAGE_TABLES])))
 
 
-def refresh_report(raw: DataFrame, output: str, strict: bool = False) -> dict[str, DataFrame]:
-    """Build and check the star of an extract, and write the page tables from it."""
+def refresh_report(raw: DataFrame, output: str, strict: bool = False) -> DataFrame:
+    """Build and check the star of an extract, write the page tables from it, and return the cards of every year."""
     star, rejected = build_star(raw, strict)
-    write_quarantine(rejected, output, "raw")
-    return write_pages(star.replace(FACT, stage(star[FACT])), output)
+    steps = [partial(stage, star[FACT]), partial(write_quarantine, rejected, output, "raw")]
+    facts, _ = run_together(raw.sparkSession, steps)
+    cards = write_pages(star.replace(FACT, facts), output)["overview_cards"].where("grain = 'year'")
+    yearly = cards.select(F.col("period").try_cast("smallint").alias("year"), *HEADLINES, *CHANGES)
+    return star[CALENDAR].select("year").distinct().join(yearly, "year", "left")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallystar.etl import loading
 from tallystar.reporting.standard import monthly_totals
-from tallystar.schema import FACT, Table
+from tallystar.schema import DIMENSIONS, FACT, Table
+from tallystar.session import run_together
 from tallystar.sources import files
 from tallystar.sources.outputs import write_quarantine
 from tallystar.sources.warehouse import MONTH, Months, Warehouse, in_months, month_of, write_months
@@ -89,3 +90,10 @@ class MonthlySummary:
 
     def read(self) -> DataFrame:
         return self._warehouse.spark.read.schema(self._rows(None).schema).parquet(self._path).drop(MONTH)
+
+
+def merge_export(warehouse: Warehouse, export: Star) -> None:
+    """Merge all six tables of an export, dimensions first, and then renew the monthly summary."""
+    run_together(warehouse.spark, [partial(merge_dimension, warehouse, table, export[table]) for table in DIMENSIONS])
+    merge_facts(warehouse, warehouse.star().replace(FACT, export[FACT]))
+    MonthlySummary(warehouse).refresh()

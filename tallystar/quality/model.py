@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.errors import require_empty
 from tallystar.etl import loading
 from tallystar.etl.facts import DERIVED_COLUMNS, with_amounts
 from tallystar.operators.reshape import aggregate_to_rows, labelled_rows, union_all
-from tallystar.schema import CALENDAR, DIMENSIONS, FACT, LINE_MONEY, TABLES, Table
+from tallystar.schema import CALENDAR, DIMENSIONS, FACT, LINE_MONEY, TABLES, Field, Table
 from tallystar.star import Star
 
 Names = Mapping[Table, str]
@@ -65,11 +65,11 @@ def unique_constraints(star: Star, names: Names = TABLE_NAMES, strict: bool = Fa
 def foreign_keys(star: Star, strict: bool = False) -> DataFrame:
     """One row per exported fact and id that is null or has no row in its dimension."""
     keys = [table.key for table in DIMENSIONS]
-    ids = labelled_rows({key: [F.col(key), F.col(f"{key}_found")] for key in keys}, ["column_name", "key_value", "found"])
+    ids = {key: [F.col(key), F.col(f"{key}_found")] for key in keys}
     findings = (
         loading.with_matches(star[FACT], star)
         .where(" OR ".join(f"{key}_found IS NULL" for key in keys))
-        .select("line_no", "sale_id", ids)
+        .select("line_no", "sale_id", labelled_rows(ids, ["column_name", "key_value", "found"]))
         .where("found IS NULL")
         .select("line_no", "column_name", "sale_id", "key_value")
     )
@@ -78,15 +78,21 @@ def foreign_keys(star: Star, strict: bool = False) -> DataFrame:
     return findings
 
 
+def _violation_counts(field: Field) -> list[Column]:
+    conditions = [
+        f"source.{field.name} IS NULL",
+        f"length({field.name}) > {field.limit}" if field.limit else "false",
+        f"{field.name} IS NULL AND source.{field.name} IS NOT NULL",
+    ]
+    return [F.expr(f"count_if({condition})") for condition in conditions]
+
+
 def column_constraints(star: Star, names: Names = TABLE_NAMES, strict: bool = False) -> DataFrame:
     """Per column of the six tables, the nulls, over-long texts and bad numbers that a load would refuse."""
     columns = ["column_name", "null_count", "too_long", "bad_number"]
 
     def count(table: Table) -> DataFrame:
-        counts = {
-            field.name: [F.expr(f"count_if({condition})") for condition in loading.violations(field).values()]
-            for field in table.fields
-        }
+        counts = {field.name: _violation_counts(field) for field in table.fields}
         per_column = aggregate_to_rows(loading.with_types(star[table], table), counts, columns)
         return per_column.select(F.lit(names[table]).alias("table_name"), "*")
 

@@ -62,4 +62,5 @@ def cube(star: Star, attributes: Sequence[str], measures: Sequence[str]) -> Data
     facts = star.facts(*attributes)
     cell = F.struct(*attributes, "subset").alias("cell")
     customers = _active_customers(facts, attributes).select(cell, "active_customers")
-    return from_totals(_additive_totals(facts, attributes).select("*", cell).join(customers, "cell"), attributes, measures)
+    totals = _additive_totals(facts, attributes).select("*", cell).join(customers, "cell")
+    return from_totals(totals, attributes, measures)

@@ -15,6 +15,9 @@ from tallystar.functions.ratios import difference, money_sum, ratio, relative_ch
 from tallystar.reporting.captions import change_caption, margin_caption
 from tallystar.reporting.periods import CURRENT, PRIOR_MONTH, PRIOR_YEAR, YEAR_TO_DATE
 
+FACT_COUNT = "fact_count"
+"""The column that says how many facts a row stands for."""
+
 
 class Total(NamedTuple):
     """An aggregate of one fact column over one span of days."""
@@ -23,6 +26,10 @@ class Total(NamedTuple):
     column: str
     span: str = CURRENT
 
+    @property
+    def is_additive(self) -> bool:
+        return self.aggregate in (money_sum, F.sum)
+
 
 class Formula(NamedTuple):
     """A measure computed from other measures, whose names are passed to ``compute``."""
@@ -31,10 +38,6 @@ class Formula(NamedTuple):
     inputs: tuple[str, ...]
 
 
-def _count(values: Column) -> Column:
-    return F.nullifzero(F.count(values))
-
-
 def _count_distinct(values: Column) -> Column:
     return F.nullifzero(F.count_distinct(values))
 
@@ -53,7 +56,7 @@ MEASURES: dict[str, Total | Formula] = {
     "gross_profit": Total(money_sum, "gross_profit"),
     "total_cost": Total(money_sum, "total_cost"),
     "units": Total(F.sum, "net_quantity"),
-    "transactions": Total(_count, "date_id"),
+    "transactions": Total(F.sum, FACT_COUNT),
     "active_customers": Total(_count_distinct, "customer_id"),
     "avg_ticket": _of(ratio, "revenue", "transactions"),
     "margin": _of(ratio, "gross_profit", "revenue"),
@@ -68,7 +71,7 @@ MEASURES: dict[str, Total | Formula] = {
     "profit_yoy": _of(relative_change, "gross_profit", "profit_prior_year"),
     "margin_prior_year": _of(ratio, "profit_prior_year", "revenue_prior_year"),
     "margin_yoy": _of(difference, "margin", "margin_prior_year"),
-    "transactions_prior_year": Total(_count, "date_id", PRIOR_YEAR),
+    "transactions_prior_year": Total(F.sum, FACT_COUNT, PRIOR_YEAR),
     "transactions_yoy": _of(relative_change, "transactions", "transactions_prior_year"),
     "revenue_label": Formula(change_caption, ("revenue", "revenue_prior_year")),
     "profit_label": Formula(change_caption, ("gross_profit", "profit_prior_year")),
@@ -110,4 +113,4 @@ def summarize(facts: DataFrame, by: Sequence[str], names: Sequence[str]) -> Data
     if shifted := [name for name in names if name not in BASE_MEASURES]:
         raise ValueError(f"{shifted} need a calendar; use tallystar.reporting.slices.evaluate")
     aggregates = [total.aggregate(F.col(total.column)).alias(name) for name, total in totals.items()]
-    return from_totals(facts.groupBy(*by).agg(*aggregates), by, names)
+    return from_totals(facts.withColumn(FACT_COUNT, F.lit(1)).groupBy(*by).agg(*aggregates), by, names)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_key
-from tallystar.reporting.measures import from_totals, summarize, totals_behind
+from tallystar.reporting.measures import FACT_COUNT, from_totals, summarize, totals_behind
 from tallystar.reporting.periods import CURRENT, YEAR_TO_DATE, Periods
 from tallystar.schema import CALENDAR, FACT
 from tallystar.star import ATTRIBUTES, Filters, Star, apply_filters
@@ -60,6 +60,11 @@ def evaluate(
     member_filters = {name: wanted for name, wanted in where.items() if not _in_calendar(name)}
     periods = Periods(star[CALENDAR], [name for name in by if _in_calendar(name)], grains, calendar_filters)
     facts = star.facts("date", *members, where=member_filters).withColumnRenamed("date", "sale_day")
+    facts = facts.withColumn(FACT_COUNT, F.lit(1))
+    if len(grains) > 1 and all(total.is_additive for total in totals.values()):
+        # Every grain repeats each row for each span, so it pays to make the rows daily totals first.
+        columns = sorted({total.column for total in totals.values()})
+        facts = facts.groupBy(*members, "sale_day").agg(*[F.sum(name).alias(name) for name in columns])
     aggregates = [
         total.aggregate(F.when(F.col(total.span), F.col(total.column))).alias(name) for name, total in totals.items()
     ]

@@ -67,7 +67,8 @@ def seller_totals(star: Star) -> DataFrame:
 def yearly_totals(star: Star) -> DataFrame:
     """Revenue per year and its growth over the nearest earlier year with sales, partial years as they stand."""
     years = _totals_by(star, CALENDAR, "year").withColumn("previous", F.lag("revenue").over(Window.orderBy("year")))
-    return years.select("year", "revenue", rounded_quotient("100 * (revenue - previous)", "previous").alias("yoy_growth_pct"))
+    growth = rounded_quotient("100 * (revenue - previous)", "previous")
+    return years.select("year", "revenue", growth.alias("yoy_growth_pct"))
 
 
 def channel_totals(star: Star) -> DataFrame:

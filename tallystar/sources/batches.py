@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from tallystar.operators.ranking import keep_first
 from tallystar.sources import files
 
+COMPACT_AFTER = 30
+"""After this many batches a keyed table is written whole, so that reading it does not get ever slower."""
+
 _ADDS = "_ADDS"
 _REPLACES = "_REPLACES"
 
@@ -23,10 +26,11 @@ class BatchTable:
     file is ever touched again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = COMPACT_AFTER):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._compact_after = compact_after
         self._schema: StructType | None = None
 
     def live_batches(self, before: int | None = None) -> list[int]:
@@ -39,9 +43,17 @@ class BatchTable:
     def write(self, batch: int, rows: DataFrame, replace: bool = False) -> None:
         """Store a batch, unless an earlier attempt has completed it."""
         self._schema = rows.schema
-        if not self._markers(batch):
-            rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
-            files.write_marker(self.spark, f"{self.path}/batch={batch}/{_REPLACES if replace else _ADDS}")
+        if self.has_batch(batch):
+            return
+        earlier = self.live_batches() if self.key and not replace else []
+        if len(earlier) >= self._compact_after:
+            versions = self._scan(earlier).unionByName(rows.withColumn("batch", F.lit(batch)))
+            rows, replace = self._latest(versions), True
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        files.write_marker(self.spark, f"{self.path}/batch={batch}/{_REPLACES if replace else _ADDS}")
+
+    def has_batch(self, batch: int) -> bool:
+        return bool(self._markers(batch))
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([batch]).drop("batch")
@@ -54,9 +66,10 @@ class BatchTable:
         rows = self._scan(batches)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        if self.key and len(batches) > 1:
-            rows = keep_first(rows, self.key, [F.desc("batch")])
-        return rows.drop("batch")
+        return self._latest(rows) if self.key and len(batches) > 1 else rows.drop("batch")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return keep_first(versions, self.key, [F.desc("batch")]).drop("batch")
 
     def _markers(self, batch: int | str) -> list[str]:
         return files.glob(self.spark, f"{self.path}/batch={batch}/{{{_ADDS},{_REPLACES}}}")

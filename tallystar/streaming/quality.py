@@ -49,7 +49,7 @@ class DeliveryQuality:
         return for_each_batch(counts, self.folder, self._store, interval)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
-        if batch in self._counts.live_batches():
+        if self._counts.has_batch(batch):
             # A repeated batch is already stored, but Spark commits its state only if the rows are consumed.
             changed.write.format("noop").mode("append").save()
         self._counts.write(batch, changed)

@@ -51,7 +51,8 @@ class MonthlyKpis(DeliveryJob):
             F.count_distinct("customer_id").alias("active_customers"),
         )
         margin = F.expr(MONTHLY_MARGIN).alias("margin_pct")
-        return totals.select("year_month", "revenue", "gross_profit", margin, "units", "transactions", "active_customers")
+        counts = ["units", "transactions", "active_customers"]
+        return totals.select("year_month", "revenue", "gross_profit", margin, *counts)
 
     def result(self) -> DataFrame:
         return self._months.read()
