@@ -11,7 +11,7 @@ from tallystar.functions.dates import date_key
 from tallystar.reporting.measures import FACT_COUNT, from_totals, summarize, totals_behind
 from tallystar.reporting.periods import CURRENT, YEAR_TO_DATE, Periods
 from tallystar.schema import CALENDAR, FACT
-from tallystar.star import ATTRIBUTES, Filters, Star, apply_filters
+from tallystar.star import ATTRIBUTES, Filters, Star, apply_filters, day_span
 
 
 def _in_calendar(attribute: str) -> bool:
@@ -22,8 +22,7 @@ def _narrowed(star: Star, calendar_filters: Filters, months_back: int) -> Star:
     """Turn calendar filters into a range of date keys, which the fact scan can use to skip files."""
     if not calendar_filters:
         return star
-    span = apply_filters(star[CALENDAR], calendar_filters).agg(F.min("date"), F.max("date")).first()
-    first, last = (F.lit(day).cast("date") for day in span)
+    first, last = day_span(apply_filters(star[CALENDAR], calendar_filters))
     in_reach = F.col("date_id").between(date_key(F.add_months(first, -months_back)), date_key(last))
     return star.replace(FACT, star[FACT].where(in_reach))
 

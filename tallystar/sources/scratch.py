@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.sources import files
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine may go without, and is given one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -24,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _run_folder(spark: SparkSession) -> str:
-    folder = f"{_shared_folder(spark)}/tallystar-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/tallystar-{uuid.uuid4().hex}"
     files.write_marker(spark, f"{folder}/_APPLICATION", spark.sparkContext.applicationId)
     files.discard_at_exit(spark, folder)
     return folder

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
@@ -38,6 +38,12 @@ def apply_filters(frame: DataFrame, filters: Filters) -> DataFrame:
     return frame
 
 
+def day_span(calendar: DataFrame) -> list[Column]:
+    """The first and last date of a calendar as literals, which a scan can be given; null if it is empty."""
+    # Fetched as text, because PySpark cannot turn a Python date before the year 1000 back into a literal.
+    return [F.lit(day).cast("date") for day in calendar.selectExpr("string(min(date))", "string(max(date))").first()]
+
+
 class Star:
     """Six tables, each opened through ``open_table`` when a job first asks for it."""
 
@@ -74,15 +80,13 @@ class Star:
         return lookup(filtered(FACT, self[FACT]), dimensions, spread_by="sale_id")
 
     @cached_property
-    def _span(self) -> Row:
-        return self[CALENDAR].agg(F.min("date").alias("first_day"), F.max("date").alias("last_day")).first()
+    def _span(self) -> list[Column]:
+        return day_span(self[CALENDAR])
 
     @property
     def first_day(self) -> Column:
-        """The first day of the calendar as a literal, null if the calendar is empty."""
-        return F.lit(self._span.first_day).cast("date")
+        return self._span[0]
 
     @property
     def last_day(self) -> Column:
-        """The last day of the calendar as a literal, null if the calendar is empty."""
-        return F.lit(self._span.last_day).cast("date")
+        return self._span[1]

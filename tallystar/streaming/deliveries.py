@@ -17,6 +17,10 @@ def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int | No
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files.is_file(spark, landing):
+        # The file source takes a folder or a pattern but not a file, so the name is given as a pattern for itself.
+        parent, name = files.qualified(spark, landing).rsplit("/", 1)
+        landing = f"{parent}/{{{name}}}"
     return reader.parquet(landing)
 
 
