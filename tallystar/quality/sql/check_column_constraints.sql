@@ -12,10 +12,12 @@ WITH documents AS (
            ('category', 60), ('subcategory', 60), ('city', 80), ('customer_name', 100), ('seller_name', 100),
            ('product_name', 120)
 )
-SELECT table_name, column_name, count(*) - count(given ->> column_name) AS null_count,
+SELECT table_name, column_name, count(given) - count(given ->> column_name) AS null_count,
        count(*) FILTER (length(given ->> column_name) > most) AS too_long,
        count(given ->> column_name) - count(typed ->> column_name) AS bad_number
-FROM (SELECT *, unnest(json_keys(given)) AS column_name FROM documents)
+FROM (SELECT table_name, column_name FROM information_schema.columns)
+LEFT JOIN documents USING (table_name)
 LEFT JOIN limits USING (column_name)
-WHERE column_name <> 'line_no'
+WHERE table_name IN ('staged_fact', 'staged_customer', 'wh_product', 'wh_seller', 'wh_region', 'wh_date')
+  AND column_name <> 'line_no'
 GROUP BY table_name, column_name

@@ -16,8 +16,9 @@ from tests.builders import calendar, csv_lines, delivered, fact, numbered, raw_s
 FIRST_DAY, LAST_DAY = date(2022, 11, 17), date(2025, 3, 30)
 
 NO_BREAK_SPACE, EM_SPACE, TILDE_ACCENT, EMOJI = chr(0xA0), chr(0x2003), chr(0x303), chr(0x1F600)
+WIDE_A = chr(0xFF21)  # Sorts before an emoji by code point, but after it in UTF-16.
 
-_TEXTS = ["Ana", "ana", " Ana\t", f"{NO_BREAK_SPACE}Bia{EM_SPACE}", "Éva", 'A, "B"', f"{EMOJI}x", chr(0xFF21), " ", None]
+_TEXTS = ["Ana", "ana", " Ana\t", f"{NO_BREAK_SPACE}Bia{EM_SPACE}", "Éva", 'A, "B"', f"{EMOJI}x", WIDE_A, " ", None]
 _INTEGERS = ["3.0", "2.7", "007", " 4 ", "-2", "0", "1e1", "+5", "dois", "1,5", " ", None]
 _DECIMALS = ["0", "1", "1.5", "0.005", "-0.125", ".5", "5.", "1e2", "4e-05", f"{EM_SPACE}2.50", "12,50", "1e11", None]
 _ODD_VALUES = {
@@ -90,7 +91,10 @@ def _staged_facts(random: Random, stored: list[dict]) -> list[dict]:
     repeated = [_fact(random, 1) for _ in range(60)]
     rows = [*random.sample(stored, 30), *repeated, *(_fact(random, random.randint(550, 700)) for _ in range(110))]
     random.shuffle(rows)
-    return [staged(row) | {n: random.choice(odd) for n, odd in faults.items() if random.random() < 0.08} for row in rows]
+    return [
+        staged(row) | {name: random.choice(odd) for name, odd in faults.items() if random.random() < 0.08}
+        for row in rows
+    ]
 
 
 def _csv_files(random: Random) -> dict[str, list[str]]:
@@ -99,12 +103,13 @@ def _csv_files(random: Random) -> dict[str, list[str]]:
 
     files = {f"dirty_{index}.csv": csv_lines(sales(4, 0.06), random.sample(RAW_COLUMNS, 22)) for index in range(25)}
     sound = csv_lines(sales(12, 0))
+    annotated = raw_sale("E", remarks='a,"b"', city="NA", state="null")
     return files | {
         "blank_lines.csv": ["", *sound[:5], "", *sound[5:]],
         "short_line.csv": [*sound, csv_lines([raw_sale("S")])[1].rsplit(",", 2)[0]],
         "surplus.csv": [*sound[:3], sound[3] + ",", sound[4] + ',"x,y"', *sound[5:]],
         "repeated_header.csv": [*sound, sound[0]],
-        "extra_column.csv": csv_lines([raw_sale("E", remarks='a,"b"', city="NA", state="null")], ["remarks", *RAW_COLUMNS]),
+        "extra_column.csv": csv_lines([annotated], ["remarks", *RAW_COLUMNS]),
         "all_quoted.csv": [",".join(f'"{field}"' for field in line.split(",")) for line in sound],
         "miscased.csv": [sound[0].replace("city", "City").replace("channel", " channel"), *sound[1:]],
         "header_only.csv": sound[:1],
@@ -119,8 +124,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         (key, random.choice(["Ana", "NA", " a,\"b\"\r\n", ""]), random.choice(["A", "a", "Unknown"]), "Recife", "PE")
         for key in range(1, 41)
     ]
-    changed = [(key, "Nova", "A", random.choice(["Natal", None]), random.choice(["RN", "Unknown"])) for key in range(35, 50)]
-    exported_customers = random.sample([*customers[1:], *changed, (None, "Sem", "A", "Natal", "RN")], 50) + customers[:1]
+    changed = [
+        (key, "Nova", "A", random.choice(["Natal", None]), random.choice(["RN", "Unknown"])) for key in range(35, 50)
+    ]
+    exported = random.sample([*customers[1:], *changed, (None, "Sem", "A", "Natal", "RN")], 50) + customers[:1]
     deliveries = [
         delivered(3 * number, _raw_sale(random), number // 40, datetime(2024, 2, 27, 23, 30) + timedelta(number // 40))
         for number in range(320)
@@ -130,15 +137,17 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "raw_extract": numbered(_raw_sale(random) for _ in range(700)),
         "raw_deliveries": deliveries,
         "raw_csv_lines": [
-            (name, 50_000 * index, line) for name, lines in _csv_files(random).items() for index, line in enumerate(lines)
+            (name, 50_000 * index, line)
+            for name, lines in _csv_files(random).items()
+            for index, line in enumerate(lines)
         ],
         "staged_fact": numbered(_staged_facts(random, facts)),
-        "staged_customer": [(line_no, *row) for line_no, row in enumerate(exported_customers)],
+        "staged_customer": [(line_no, *row) for line_no, row in enumerate(exported)],
         "wh_fact": facts,
         "wh_customer": customers,
         "wh_product": [(key, f"Produto {key % 14}", "ABa"[key % 3], f"Sub {key % 2}") for key in range(1, 22)],
         "wh_seller": [(key, f"Vendedor {key % 3}", f"Equipe {key % 4 // 3}") for key in range(1, 7)],
-        "wh_region": [(1, "Sudeste", "SP"), (2, "Sudeste", "SP"), (3, "Sul", "RS"), (4, "sul", "RS"), (9, "Norte", "AM")],
+        "wh_region": [(1, "Sul", "RS"), (2, "Sul", "RS"), (3, "Sudeste", "SP"), (4, "sul", "RS"), (9, "Norte", "AM")],
         "wh_date": calendar(FIRST_DAY, LAST_DAY),
     }
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -14,7 +14,8 @@ from tests.awkward import EM_SPACE, EMOJI, NO_BREAK_SPACE, TILDE_ACCENT
 from tests.builders import frame
 
 # Made-up junk that no conversion may accept.
-UNREADABLE = ["", " ", ".", "-", "1-2", "1.2.3", "1e", "e1", "12,50", "10%", "1 2", "NaN", "inf", "0x10", "1d", "٣", None]
+UNREADABLE = ["", " ", ".", "-", "1-2", "1.2.3", "1e", "e1", "12,50", "10%", "1 2", None]
+UNREADABLE += ["NaN", "inf", "0x10", "1d", "٣"]
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])

@@ -1,7 +1,6 @@
 """What the batch jobs write, refuse to write, and do when they are stopped and run again."""
 
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -48,7 +47,8 @@ def test_an_extract_without_a_required_column_is_refused_by_name(spark, tmp_path
 
 
 def test_an_extract_may_have_line_breaks_in_quoted_fields(spark, tmp_path):
-    (tmp_path / "sales.csv").write_text("\n".join(csv_lines([raw_sale("A", city="Rio\nNovo"), raw_sale("B", city="NA")])))
+    sales = [raw_sale("A", city="Rio\nNovo"), raw_sale("B", city="NA")]
+    (tmp_path / "sales.csv").write_text("\n".join(csv_lines(sales)))
     raw = rebuild.read_extract(spark, str(tmp_path), "multiline-csv")
     assert rows_of(raw, "line_no", "sale_id", "city") == [(1, "A", "Rio\nNovo"), (2, "B", None)]
 
@@ -85,7 +85,7 @@ def test_nothing_of_a_refused_file_is_ingested(spark, tmp_path):
         (tmp_path / "in" / name).write_text("\n".join(csv_lines(sales)))
 
     verdicts = branch_files.ingest_strictly(raw_csv.read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
-    assert rows_of(verdicts.drop("file_name")) == [(None, None, 1, Decimal(180)), ("bad_number", "unit_cost", None, None)]
+    assert rows_of(verdicts.drop("file_name")) == [(None, None, 1, 180), ("bad_number", "unit_cost", None, None)]
     written = rows_of(spark.read.parquet(f"{tmp_path}/out/fact_sales"), "file_name", "sale_id")
     assert [(Path(file).name, sale) for file, sale in written] == [("junk_in_a_later_copy.csv", "A")]
 
@@ -108,8 +108,8 @@ def test_loads_and_merges_show_in_the_published_views(spark, tmp_path):
 
     load.load_warehouse(faulty, warehouse)
     assert monthly() == [("2024-02", 1)]
-    refused = spark.read.parquet(f"{warehouse.folder}/quarantine/fact_sales")
-    assert rows_of(refused, "line_no", "reason", "column_name") == [(1, "orphan", "seller_id"), (3, "duplicate", "sale_id")]
+    refused = spark.read.parquet(f"{warehouse.folder}/quarantine/fact_sales").select("line_no", "reason", "column_name")
+    assert rows_of(refused) == [(1, "orphan", "seller_id"), (3, "duplicate", "sale_id")]
 
     upsert.merge_export(warehouse, _export(spark, tmp_path / "third", fact("C", MARCH)))
     assert monthly() == [("2024-02", 1), ("2024-03", 1)]

@@ -22,7 +22,8 @@ def sample(data_dir):
 
 def dated_facts(folder, columns):
     with duck(folder) as connection:
-        facts = connection.sql(crosscheck.statement("dated_facts")).join(connection.view("wh_product"), "product_id", "left")
+        facts = connection.sql(crosscheck.statement("dated_facts"))
+        facts = facts.join(connection.view("wh_product"), "product_id", "left")
         return facts.select(f"{columns}, date > (SELECT max(date) - 180 FROM wh_date) AS held_out").df()
 
 

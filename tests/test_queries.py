@@ -22,7 +22,7 @@ def test_awkward_rows_on_the_paths_for_large_data(spark, awkward_dataset, as_if_
 
 @pytest.mark.parametrize(
     "name",
-    ["scan_raw_csv", "build_fact_sales", "load_reconciliation", "measures_cube", "kpi_card_labels", "drill_through_detail"],
+    ["scan_raw_csv", "build_fact_sales", "load_reconciliation", "measures_cube", "kpi_card_labels", "revenue_ytd"],
 )
 def test_sample_data(spark, data_dir, name):
     folder = f"{data_dir}/sf0.01"

@@ -56,7 +56,7 @@ def test_overlapping_batches_out_of_order_with_restarts(spark, awkward_dataset,
     "job_type, name, last_table",
     [(MonthlyKpis, "stream_monthly_kpis", "customer_months"), (DeliveryQuality, "stream_delivery_quality", "quality")],
 )
-def test_a_stop_in_the_middle_of_a_batch(spark, awkward_dataset, land, tmp_path, monkeypatch, job_type, name, last_table):
+def test_a_stop_within_a_batch(spark, awkward_dataset, land, tmp_path, monkeypatch, job_type, name, last_table):
     write = BatchTable.write
 
     def write_and_die(table, *args, **options):

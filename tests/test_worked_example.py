@@ -1,7 +1,6 @@
 """Eleven made-up rows taken through the whole flow from the command line, against figures worked out by hand."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
@@ -36,7 +35,8 @@ def lines(rows) -> list[str]:
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("worked")
     (folder / "sales.csv").write_text(",".join(RAW_COLUMNS) + SALES, encoding="utf-8")
-    assert main(["run-all", f"{folder}/sales.csv", f"{folder}/export", f"{folder}/warehouse", "--database", "worked"]) == 0
+    locations = [f"{folder}/{name}" for name in ("sales.csv", "export", "warehouse")]
+    assert main(["run-all", *locations, "--database", "worked"]) == 0
     return folder
 
 
