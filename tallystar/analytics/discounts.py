@@ -13,7 +13,8 @@ from tallystar.sources.scratch import stage
 from tallystar.star import Star
 
 SWEEPS = 10
-SWEEPS_PER_STAGE = 2
+SWEEPS_PER_STAGE = 5
+"""Sweeps within one plan share the shuffles of the pairs; cutting it bounds what a lost executor can cost."""
 
 
 def seller_effects(star: Star, sweeps: int = SWEEPS) -> DataFrame:

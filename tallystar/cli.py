@@ -168,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command; the exit status is 1 if an input is missing or the data breaks an enforced rule."""
+    """Run one command; the exit status is 1 if a location is unusable or the data breaks an enforced rule."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
@@ -176,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (DataQualityError, FileNotFoundError) as error:
+    except (DataQualityError, FileNotFoundError, FileExistsError) as error:
         print(f"tallystar: {error}", file=sys.stderr)
         return 1
     if args.save:

@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TINY_BYTES = 64 * 1024
+"""Shuffling the facts to meet a table this small, such as a calendar, is never the better plan."""
+
 HOT_SHARE = 0.001
 """A key with this share of the rows gets salted. Milder skew is left to adaptive execution."""
 
@@ -21,9 +24,9 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the frame is tiny, or within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= max(limit, TINY_BYTES)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

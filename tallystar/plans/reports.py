@@ -22,12 +22,12 @@ from tallystar.star import Star
 def write_report_pack(star: Star, output: str) -> DataFrame:
     """Write each standard report to ``<output>/<report>``, and return an index of all their rows.
 
-    Files have no order that a reader can rely on, so every row carries its ``position`` in the report.
+    The files are in report order. As a reader may take them in any, every row also carries its ``position``.
     """
 
     def write(name: str) -> DataFrame:
         report = REPORTS[name]
-        written = write_table(with_position(report.rows(star), report.order), output, name)
+        written = write_table(with_position(report.rows(star), report.order).orderBy("position"), output, name)
         label = F.col(report.label) if report.label else F.lit(None)
         return written.select(F.lit(name).alias("report"), "position", label.cast("string").alias("label"), "revenue")
 

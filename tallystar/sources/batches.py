@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallystar.operators.ranking import keep_first
 from tallystar.sources import files
+from tallystar.sources.outputs import claim
 
 COMPACT_AFTER = 30
 """After this many batches a keyed table is written whole, so that reading it does not get ever slower."""
@@ -45,6 +46,7 @@ class BatchTable:
         self._schema = rows.schema
         if self.has_batch(batch):
             return
+        claim(self.spark, self.path)
         earlier = self.live_batches() if self.key and not replace else []
         if len(earlier) >= self._compact_after:
             versions = self._scan(earlier).unionByName(rows.withColumn("batch", F.lit(batch)))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
 from tallystar.schema import CALENDAR, ENTITIES, FACT
+from tallystar.sources.outputs import replacing
 from tallystar.star import ATTRIBUTES, Filters, Star, apply_filters
 
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
+_BLOOM_FILTERS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
     **{f"parquet.bloom.filter.enabled#{table.key}": "true" for table in ENTITIES},
 }
@@ -27,7 +27,7 @@ def store_facts(star: Star, path: str) -> None:
     order = ["year", "date_id", "sale_id"]
     facts = lookup(star[FACT].selectExpr(*FACT.columns), {"date_id": years}, spread_by="sale_id", how="left")
     laid_out = facts.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr(*FACT.columns, "year")
-    laid_out.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy("year").parquet(path)
+    replacing(laid_out, path).partitionBy("year").save(**_BLOOM_FILTERS)
 
 
 def find_facts(path: str, calendar: DataFrame, where: Filters) -> DataFrame:

@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def holds_anything(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder that is not empty."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
     file_system, location = _locate(spark, path)

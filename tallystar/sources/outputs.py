@@ -1,13 +1,34 @@
-"""The Parquet tables that a job owns inside its output folder."""
+"""The tables that a job owns inside its output folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tallystar.sources import files
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Note beside ``path`` that this library keeps a table there, or refuse if something else already lies there.
+
+    A mistyped output folder can then never cost anyone their files.
+    """
+    parent, name = files.qualified(spark, path).rsplit("/", 1)
+    note = f"{parent}/_{name}.tallystar"
+    if not files.exists(spark, note):
+        if files.holds_anything(spark, path):
+            raise FileExistsError(f"{path} was not written by tallystar and will not be replaced")
+        files.write_marker(spark, note)
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the library's own table at ``path``; finish with ``save``."""
+    claim(rows.sparkSession, path)
+    return rows.write.mode("overwrite").format("parquet").options(path=path, partitionOverwriteMode="static")
 
 
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Replace the table ``<output>/<name>``, and nothing else in ``output``; return the rows as written."""
-    rows.write.mode("overwrite").parquet(f"{output}/{name}")
+    replacing(rows, f"{output}/{name}").save()
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallystar.schema import FACT, TABLES, Table
 from tallystar.session import run_together
 from tallystar.sources import files
+from tallystar.sources.outputs import replacing
 from tallystar.star import Star
 
 RECORDS_PER_FILE = 2_000_000
@@ -24,7 +25,7 @@ _UNUSED_NULL_MARKER = chr(0xFDD0) + chr(0xFDD1)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").options(maxRecordsPerFile=RECORDS_PER_FILE, **_DIALECT, **_KEEP_PADDING).csv(path)
+    replacing(rows, path).save(format="csv", maxRecordsPerFile=RECORDS_PER_FILE, **_DIALECT, **_KEEP_PADDING)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

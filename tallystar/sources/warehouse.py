@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.schema import FACT, TABLES, Table
 from tallystar.sources import files
+from tallystar.sources.outputs import replacing
 from tallystar.star import Star
 
 MONTH = "sale_month"
@@ -30,7 +31,7 @@ def in_months(rows: DataFrame, months: Months) -> DataFrame:
 def write_months(rows: DataFrame, path: str, months: Months) -> None:
     """Make ``rows`` the content of these months of a table, leaving the files of all other months alone."""
     mode = "static" if months is None else "dynamic"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(MONTH).parquet(path)
+    replacing(rows, path).partitionBy(MONTH).save(partitionOverwriteMode=mode)
     if months:
         # A dynamic overwrite passes over a month that has lost its last row.
         filled = {row[MONTH] for row in rows.select(MONTH).distinct().collect()}
@@ -140,7 +141,7 @@ class Warehouse:
         if table == FACT:
             write_months(rows.selectExpr(*table.columns, MONTH), self.path(table), months)
         else:
-            rows.selectExpr(*table.columns).write.mode("overwrite").parquet(self.path(table))
+            replacing(rows.selectExpr(*table.columns), self.path(table)).save()
         self._refresh(table)
 
     def _refresh(self, table: Table) -> None:

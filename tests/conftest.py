@@ -55,5 +55,6 @@ def configure(spark):
 def as_if_large(configure, monkeypatch):
     """Take the paths meant for large data: nothing is broadcast, hot keys are salted, partitions stay apart."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("tallystar.operators.joins.TINY_BYTES", 0)
     monkeypatch.setattr("tallystar.operators.joins.SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr("tallystar.operators.joins.HOT_SHARE", 0.05)

@@ -13,6 +13,7 @@ from tallystar.reporting.pages import PAGE_TABLES
 from tallystar.schema import CALENDAR, CUSTOMER, FACT, RAW_COLUMNS, SELLER
 from tallystar.sources import dataset, raw_csv, star_csv
 from tallystar.sources import warehouse as warehouse_module
+from tallystar.sources.outputs import claim
 from tallystar.sources.warehouse import Warehouse
 from tests.builders import csv_lines, extract, fact, numbered, raw_sale, small_warehouse, staged, write_dataset
 from tests.comparing import rows_of
@@ -22,7 +23,8 @@ JANUARY, FEBRUARY, MARCH = date(2024, 1, 10), date(2024, 2, 10), date(2024, 3, 1
 
 def test_a_rebuild_replaces_the_export_and_quarantines_whole_rows(spark, tmp_path):
     for stale in (tmp_path / "fact_sales", tmp_path / "quarantine" / "raw"):
-        stale.mkdir(parents=True)
+        claim(spark, str(stale))
+        stale.mkdir()
         (stale / "part-left-by-a-stopped-run.csv").write_text("sale_id\nOLD\n")
     unreadable = raw_sale("B", quantity="dois", city=" Natal ")
 
@@ -170,4 +172,4 @@ def test_a_refresh_writes_every_page_and_has_cards_for_years_without_sales(spark
         (2023, None, None, None),
         (2024, None, 1, None),
     ]
-    assert {folder.name for folder in tmp_path.iterdir()} == {*PAGE_TABLES, "quarantine"}
+    assert {folder.name for folder in tmp_path.iterdir() if folder.is_dir()} == {*PAGE_TABLES, "quarantine"}

@@ -35,9 +35,9 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, skewed, as_if_large):
 
 
 def test_only_tables_within_the_limit_are_broadcast(spark, skewed, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
-    assert "BroadcastHashJoin" in plan_of(lookup(skewed, {"key": spark.range(10).toDF("key")}, "id"))
-    assert "BroadcastHashJoin" not in plan_of(lookup(skewed, {"key": spark.range(1000).toDF("key")}, "id"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    assert "BroadcastHashJoin" in plan_of(lookup(skewed, {"key": spark.range(10**5).toDF("key")}, "id"))
+    assert "BroadcastHashJoin" not in plan_of(lookup(skewed, {"key": spark.range(10**6).toDF("key")}, "id"))
 
 
 def test_keep_first_drops_copies_before_the_shuffle(skewed):

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallystar.schema import CALENDAR, RAW_COLUMNS, TABLES
+from tallystar.schema import CALENDAR, RAW_COLUMNS, SELLER, TABLES
 from tallystar.sources import dataset, fact_store, raw_csv, scratch, star_csv
 from tallystar.sources.batches import BatchTable
 from tests.awkward import EMOJI
@@ -56,8 +56,7 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_an_export_reads_back_row_for_row_and_replaces_only_its_own_tables(spark, awkward_dataset, tmp_path):
     (tmp_path / "notes.csv").write_text("kept")
-    (tmp_path / "dim_seller").mkdir()
-    (tmp_path / "dim_seller" / "stale.csv").write_text("seller_id,seller_name,seller_team\n99,Old,Z\n")
+    star_csv.write_csv(frame(spark, [(99, "Old", "Z")], SELLER.ddl), f"{tmp_path}/dim_seller")
     star = dataset.warehouse(spark, awkward_dataset)
 
     star_csv.write_star(star, str(tmp_path))
@@ -67,6 +66,14 @@ def test_an_export_reads_back_row_for_row_and_replaces_only_its_own_tables(spark
     assert (tmp_path / "notes.csv").read_text() == "kept"
 
 
+def test_a_folder_that_someone_else_filled_is_never_replaced(spark, tmp_path):
+    (tmp_path / "fact_sales").mkdir()
+    (tmp_path / "fact_sales" / "theirs.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        star_csv.write_csv(spark.range(1), f"{tmp_path}/fact_sales")
+    assert (tmp_path / "fact_sales" / "theirs.csv").read_text() == "kept"
+
+
 def test_a_lookup_in_the_fact_store_opens_no_other_year(spark, tmp_path):
     days = [date(2023, 11, 5), date(2023, 12, 31), date(2023, 9, 30), date(2024, 11, 5), date(2030, 1, 1)]
     facts = [fact(number, day, customer_id=number) for number, day in enumerate(days)]
