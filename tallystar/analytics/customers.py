@@ -37,7 +37,10 @@ def activity(star: Star) -> DataFrame:
 
 
 def cohort_retention(star: Star) -> DataFrame:
-    """Customers by the month of their first fact: how many are active in each later month, and their revenue."""
+    """Customers by the month of their first fact: how many are active in each later month, and their revenue.
+
+    Facts are totalled per customer and month first, so no window holds more rows than there are months.
+    """
     customer_months = (
         star.facts("date")
         .groupBy("customer_id", F.trunc("date", "month").alias("month"))
@@ -106,7 +109,8 @@ def running_active(star: Star) -> DataFrame:
     """Per segment and day, the exact distinct customers of that day, the last 30 days and the year to date.
 
     Each day on which a customer buys says on which dates they enter and leave each count. Running sums of those
-    changes give the counts, without repeating a purchase for every day that it covers.
+    changes give the counts, without repeating a purchase for every day that it covers. No window holds more than
+    one row per day.
     """
     day, previous = F.col("date"), F.col("previous")
     visits = (

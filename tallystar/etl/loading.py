@@ -2,6 +2,7 @@
 
 A row is refused for the first of these reasons that applies:
 
+- ``bad_line``: it was read from CSV and has the wrong number of fields;
 - ``bad_column``: a column is null, over its text limit, or cannot take its type;
 - ``orphan``: one of a fact's ids has no acceptable dimension row;
 - ``duplicate``: an acceptable row with the same key has a lower ``line_no``.
@@ -20,7 +21,7 @@ from tallystar.functions.parsing import parse_date, parse_decimal
 from tallystar.functions.ratios import money_sum_or_zero
 from tallystar.operators.joins import lookup
 from tallystar.operators.reshape import aggregate_to_rows
-from tallystar.schema import DIMENSIONS, FACT, Field, Table
+from tallystar.schema import BAD_LINE, DIMENSIONS, FACT, Field, Table
 from tallystar.sources.scratch import stage
 from tallystar.star import Star
 
@@ -65,7 +66,10 @@ def check_columns(rows: DataFrame, table: Table) -> DataFrame:
         too_long = f" OR length({field.name}) > {field.limit}" if field.limit else ""
         return f"WHEN {field.name} IS NULL{too_long} THEN {_refusal(BAD_COLUMN, field.name)}"
 
-    return with_types(rows, table).withColumn("refusal", F.expr(f"CASE {' '.join(map(branch, table.fields))} END"))
+    branches = [branch(field) for field in table.fields]
+    if BAD_LINE in rows.columns:
+        branches.insert(0, f"WHEN {BAD_LINE} IS NOT NULL THEN {_refusal(BAD_LINE, '')}")
+    return with_types(rows, table).withColumn("refusal", F.expr(f"CASE {' '.join(branches)} END"))
 
 
 def with_matches(facts: DataFrame, dimensions: Star) -> DataFrame:
@@ -140,7 +144,7 @@ def reconcile(export: Star) -> DataFrame:
         return [F.zeroifnull(F.sum(F.when(applies, F.expr(rows)))), money_sum_or_zero(F.when(applies, F.expr(revenue)))]
 
     outcomes = {
-        BAD_COLUMN: total(f"reason = '{BAD_COLUMN}'", "row_count", "revenue"),
+        BAD_COLUMN: total(f"reason IN ('{BAD_LINE}', '{BAD_COLUMN}')", "row_count", "revenue"),
         ORPHAN: total(f"reason = '{ORPHAN}'", "row_count", "revenue"),
         DUPLICATE: total("reason IS NULL", "row_count - 1", "revenue - first_revenue"),
         "loaded": total("reason IS NULL", "1", "first_revenue"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +28,23 @@ def _with_rate(rows: DataFrame, base_rate: float, factors: dict[str, DataFrame],
     return lookup(rows, factors, spread_by, how="left").withColumn("rate", F.least(rate, F.lit(1.0)))
 
 
+def _cells(rows: DataFrame, traits: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(*traits).agg(F.sum("facts").alias("facts"), F.sum("returns").alias("returns"))
+    return stage(counts.withColumn("cell", F.xxhash64(*traits)))
+
+
 def _fit(training: DataFrame) -> tuple[float, dict[str, DataFrame]]:
-    """Each factor is observed over expected returns, shrunk toward 1 so that a rare product is not overrated."""
-    counts = training.groupBy(*TRAITS).agg(F.count("*").alias("facts"), F.count_if("is_return").alias("returns"))
-    cells = stage(counts.withColumn("cell", F.xxhash64(*TRAITS)))
-    base_rate = cells.selectExpr("zeroifnull(sum(returns) / sum(facts))").first()[0]
+    """Each factor is observed over expected returns, shrunk toward 1 so that a rare product is not overrated.
+
+    The facts are read once, into counts. All traits but the product are fitted on the few counts without it.
+    """
+    narrow = _cells(training.withColumns({"facts": F.lit(1), "returns": F.col("is_return").cast("int")}), TRAITS)
+    broad = _cells(narrow, TRAITS[:-1])
+    base_rate = broad.selectExpr("zeroifnull(sum(returns) / sum(facts))").first()[0]
     factor = (F.sum("returns") + PRIOR_RETURNS) / (F.sum(F.col("facts") * F.col("rate")) + PRIOR_RETURNS)
     factors: dict[str, DataFrame] = {}
     for trait in TRAITS:
-        so_far = _with_rate(cells, base_rate, factors, spread_by="cell")
+        so_far = _with_rate(broad if trait in broad.columns else narrow, base_rate, factors, spread_by="cell")
         factors[trait] = stage(so_far.groupBy(trait).agg(factor.alias(f"{trait}_factor")))
     return base_rate, factors
 

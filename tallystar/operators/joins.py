@@ -29,6 +29,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= max(limit, TINY_BYTES)
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The at most ``1 / HOT_SHARE`` values of ``key`` that could overload a task, as judged from a sample.
 

@@ -30,11 +30,10 @@ def _judge(export: Star) -> dict[Table, loading.Verdict]:
     return dict(zip(TABLES, run_together(spark, [partial(loading.decide, settled[t], t) for t in TABLES])))
 
 
-def _drop_from_catalog(warehouse: Warehouse) -> None:
+def _withdraw(warehouse: Warehouse) -> None:
+    warehouse.unregister()
     for view in views.VIEWS:
         warehouse.spark.sql(f"DROP VIEW IF EXISTS {warehouse.database}.{view}")
-    for table in TABLES:
-        warehouse.spark.sql(f"DROP TABLE IF EXISTS {warehouse.sql_name(table)}")
 
 
 def publish(warehouse: Warehouse) -> None:
@@ -60,7 +59,7 @@ def load_warehouse(export: Star, warehouse: Warehouse, strict: bool = False) ->
             require_empty(reasons, f"Rows of {table.name} were refused")
 
     if warehouse.database:
-        _drop_from_catalog(warehouse)
+        _withdraw(warehouse)
     run_together(spark, [partial(warehouse.replace, table, verdicts[table].accepted) for table in DIMENSIONS])
     warehouse.replace(FACT, verdicts[FACT].accepted)
     if warehouse.database:

@@ -54,7 +54,7 @@ class Periods:
         if span == CURRENT:
             return [day, day]
         earlier = F.add_months(day, -_MONTHS_BACK[span])
-        by_date = (F.col("grain") == "day") | F.lit("date" in self.keys)
+        by_date = (F.col("grain") == "day") | F.lit("date" in self.keys or "date_id" in self.keys)
         return [earlier, F.when(~by_date & (day == F.last_day(day)), F.last_day(earlier)).otherwise(earlier)]
 
     @cached_property

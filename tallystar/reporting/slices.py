@@ -11,11 +11,11 @@ from tallystar.functions.dates import date_key
 from tallystar.reporting.measures import FACT_COUNT, from_totals, summarize, totals_behind
 from tallystar.reporting.periods import CURRENT, YEAR_TO_DATE, Periods
 from tallystar.schema import CALENDAR, FACT
-from tallystar.star import ATTRIBUTES, Filters, Star, apply_filters, day_span
+from tallystar.star import Filters, Star, apply_filters, day_span
 
 
 def _in_calendar(attribute: str) -> bool:
-    return ATTRIBUTES.get(attribute) == CALENDAR
+    return attribute in CALENDAR.columns
 
 
 def _narrowed(star: Star, calendar_filters: Filters, months_back: int) -> Star:

@@ -1,8 +1,8 @@
 """The four analytical views.
 
 They are Spark SQL text, because only a view made from text reads its tables afresh for every query. Facts are
-totalled per key before they meet a dimension, so a customer or product with most of the sales arrives at the
-join as a single row.
+totalled per key before they meet any dimension but the calendar, so a customer or product with most of the sales
+arrives at the join as a single row.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.ratios import rounded_quotient_sql
-from tallystar.schema import TABLES, TOTAL_MONEY, Table
+from tallystar.operators.joins import broadcast_if_small
+from tallystar.schema import CALENDAR, FACT, TABLES, TOTAL_MONEY, Table
 from tallystar.star import Star
 
 MONTHLY_MARGIN = f"if(revenue = 0, 0, {rounded_quotient_sql('100 * gross_profit', 'revenue')})"
@@ -80,7 +81,9 @@ VIEWS = {
 def evaluate(definition: str, star: Star) -> DataFrame:
     """The rows of one of the view definitions above, over any star and without publishing anything."""
     tables = {table.name: star[table] for table in TABLES if f"{{{table.name}}}" in definition}
-    return tables["fact_sales"].sparkSession.sql(definition, **tables)
+    if CALENDAR.name in tables:
+        tables[CALENDAR.name] = broadcast_if_small(star[CALENDAR])
+    return star[FACT].sparkSession.sql(definition, **tables)
 
 
 def publish(spark: SparkSession, tables: Mapping[Table, str], database: str | None = None) -> None:

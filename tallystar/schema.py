@@ -13,6 +13,9 @@ LINE_MARGIN = "decimal(8,2)"
 # Stands in for a missing segment, and for a dimension attribute that no sale supplies.
 UNKNOWN = "Unknown"
 
+# Where an export that was read from CSV keeps a record with the wrong number of fields.
+BAD_LINE = "bad_line"
+
 # The columns that every raw extract must have, in their usual file order.
 RAW_COLUMNS = (
     "sale_id",

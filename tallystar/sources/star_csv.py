@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.schema import FACT, TABLES, Table
+from tallystar.schema import BAD_LINE, FACT, TABLES, Table
 from tallystar.session import run_together
 from tallystar.sources import files
 from tallystar.sources.outputs import replacing
@@ -16,8 +16,8 @@ from tallystar.star import Star
 RECORDS_PER_FILE = 2_000_000
 """A file whose fields may hold line breaks cannot be split on reading, so each is kept to one task's size."""
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-_KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"header": True, "escape": '"'}
+_WRITE_OPTIONS = {"lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Null is written as an empty field and the empty string as "". The reader tells the two apart only if its
 # null marker is something else, so it gets two Unicode noncharacters, which never occur in exchanged text.
@@ -25,13 +25,14 @@ _UNUSED_NULL_MARKER = chr(0xFDD0) + chr(0xFDD1)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    replacing(rows, path).save(format="csv", maxRecordsPerFile=RECORDS_PER_FILE, **_DIALECT, **_KEEP_PADDING)
+    replacing(rows, path).save(format="csv", maxRecordsPerFile=RECORDS_PER_FILE, **_DIALECT, **_WRITE_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headered CSV, binding the columns of ``schema`` by position."""
     files.require_input(spark, path)
-    return spark.read.schema(schema).options(multiLine=True, nullValue=_UNUSED_NULL_MARKER, **_DIALECT).csv(path)
+    reader = spark.read.options(multiLine=True, nullValue=_UNUSED_NULL_MARKER, columnNameOfCorruptRecord=BAD_LINE)
+    return reader.csv(path, schema, **_DIALECT)
 
 
 def write_star(star: Star, folder: str) -> None:
@@ -48,12 +49,13 @@ def read_star(spark: SparkSession, folder: str) -> Star:
 def read_unchecked(spark: SparkSession, folder: str) -> Star:
     """An export as text, for the load to check; a table may be a folder or a single ``<name>.csv``.
 
-    ``line_no`` is a struct that sorts by file name and then by place in the file.
+    ``line_no`` is a struct that sorts by file name and then by place in the file. ``bad_line`` holds the text of a
+    record with too few or too many fields.
     """
 
     def open_table(table: Table) -> DataFrame:
         path = f"{folder}/{table.name}"
-        as_text = ", ".join(f"{name} string" for name in table.columns)
+        as_text = ", ".join(f"{name} string" for name in [*table.columns, BAD_LINE])
         rows = read_csv(spark, path if files.exists(spark, path) else f"{path}.csv", as_text)
         line_no = F.struct("_metadata.file_name", F.monotonically_increasing_id().alias("place"))
         return rows.select(line_no.alias("line_no"), "*")

@@ -72,18 +72,26 @@ class Warehouse:
     def star(self) -> Star:
         return Star(self.read)
 
+    def _location(self, name: str) -> str:
+        return "LOCATION '" + files.qualified(self.spark, f"{self.folder}/{name}").replace("'", r"\'") + "'"
+
     def register(self) -> None:
         """Create the six typed tables in the database, over the files that are in the folder."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.unregister()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {self._location('_database')}")
         for table in TABLES:
-            partitioning = f"PARTITIONED BY ({MONTH})" if table == FACT else ""
-            location = files.qualified(self.spark, self.path(table)).replace("'", r"\'")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({self._ddl(table)}) "
-                f"USING parquet {partitioning} LOCATION '{location}'"
-            )
+            layout = f"USING parquet PARTITIONED BY ({MONTH})" if table == FACT else "USING parquet"
+            name, columns = self.sql_name(table), self._ddl(table)
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) {layout} {self._location(table.name)}")
         self._refresh(FACT)
 
+    def unregister(self) -> None:
+        """Drop the six tables from the database. They are external, so this removes no files."""
+        for name in filter(self.spark.catalog.tableExists, map(self.sql_name, TABLES)):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"{name} was not created by tallystar and will not be dropped")
+            self.spark.sql(f"DROP TABLE {name}")
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a whole table with rows that do not come from it."""
         self._note_change(table, None)

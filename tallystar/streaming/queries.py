@@ -10,12 +10,13 @@ from tallystar.functions.ratios import money_sum
 from tallystar.schema import CUSTOMER, FACT
 from tallystar.sources import dataset
 from tallystar.sources.scratch import scratch_folder
+from tallystar.streaming.ledger import DeliveryJob
 from tallystar.streaming.quality import DeliveryQuality
 from tallystar.streaming.star import CustomerDimension, FactIngest, StarMerge
 from tallystar.streaming.totals import CustomerMetrics, DailyClose, MonthlyKpis
 
 
-def _drain(job, folder: str) -> DataFrame:
+def _drain(job: DeliveryJob | DeliveryQuality, folder: str) -> DataFrame:
     job.follow(dataset.table_path(folder, "raw_deliveries")).awaitTermination()
     return job.result()
 

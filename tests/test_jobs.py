@@ -7,6 +7,7 @@ import pytest
 
 from tallystar import DataQualityError
 from tallystar.catalog import QUERIES
+from tallystar.etl import loading
 from tallystar.plans import branch_files, load, rebuild, reports, upsert
 from tallystar.quality.model import require_integrity
 from tallystar.reporting.pages import PAGE_TABLES
@@ -92,6 +93,24 @@ def test_nothing_of_a_refused_file_is_ingested(spark, tmp_path):
     assert [(Path(file).name, sale) for file, sale in written] == [("junk_in_a_later_copy.csv", "A")]
 
 
+def test_a_csv_export_is_bound_by_position_and_ranked_in_file_order(spark, tmp_path):
+    lines = ["id,nome,equipe", "1.5,Rui,A", "2,Eva,B", '3,"",A', "4,,A", "5,Ana,A,surplus", "6,Bia"]
+    (tmp_path / "dim_seller.csv").write_text("\r\n".join(lines))
+    checked = loading.check_columns(star_csv.read_unchecked(spark, str(tmp_path))[SELLER], SELLER)
+    accepted, refused = loading.decide(loading.settle(checked), SELLER)
+    assert rows_of(accepted) == [(2, "Rui", "A"), (3, "", "A")]
+    reasons = {"2": "duplicate", "4": "bad_column", "5": "bad_line", "6": "bad_line"}
+    assert dict(rows_of(refused, "seller_id", "reason")) == reasons
+
+
+def test_a_table_that_owns_its_files_is_never_dropped(spark, tmp_path):
+    spark.sql("CREATE DATABASE theirs")
+    spark.range(1).write.saveAsTable("theirs.fact_sales")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path), "theirs").register()
+    assert spark.table("theirs.fact_sales").count() == 1
+
+
 def _export(spark, folder, *facts):
     return dataset.export(spark, write_dataset(folder, **small_warehouse([], staged_fact=numbered(map(staged, facts)))))
 

@@ -26,7 +26,8 @@ def test_salting_never_changes_a_join(spark, skewed, as_if_large, how):
     assert rows_of(lookup(skewed, {"key": table}, "id", how)) == rows_of(skewed.join(table, "key", how))
 
 
-def test_a_hot_key_is_dealt_over_the_tasks(spark, skewed, as_if_large):
+def test_a_hot_key_is_dealt_over_the_tasks(spark, skewed, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
     assert hot_keys(skewed, "key") == [0]
     joined = lookup(skewed, {"key": spark.range(3000).toDF("key")}, "id")
     assert "Broadcast" not in plan_of(joined)
@@ -34,10 +35,11 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, skewed, as_if_large):
     assert max(sizes.values()) < 3000 / 4
 
 
-def test_only_tables_within_the_limit_are_broadcast(spark, skewed, configure):
+def test_only_tables_within_the_limit_are_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
-    assert "BroadcastHashJoin" in plan_of(lookup(skewed, {"key": spark.range(10**5).toDF("key")}, "id"))
-    assert "BroadcastHashJoin" not in plan_of(lookup(skewed, {"key": spark.range(10**6).toDF("key")}, "id"))
+    rows = spark.range(10**6).selectExpr("id", "id AS key")
+    assert "BroadcastHashJoin" in plan_of(lookup(rows, {"key": spark.range(10**5).toDF("key")}, "id"))
+    assert "BroadcastHashJoin" not in plan_of(lookup(rows, {"key": spark.range(10**6).toDF("key")}, "id"))
 
 
 def test_keep_first_drops_copies_before_the_shuffle(skewed):
