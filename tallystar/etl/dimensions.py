@@ -24,13 +24,18 @@ def dimension_label(table: Table) -> str:
     return table.name.removeprefix("dim_")
 
 
+def voting_columns(table: Table) -> list[str]:
+    """The columns of a clean sale that vote on the attributes of a dimension."""
+    return [_SALE_COLUMN.get(name, name) for name in table.attributes]
+
+
 def count_votes(sales: DataFrame, tables: Sequence[Table] = ENTITIES) -> DataFrame:
     """``votes`` per ``dimension``, ``member_id``, ``attribute`` and ``value``; null counts the abstentions."""
     widest = max(len(table.attributes) for table in tables)
     slots = [f"value_{place}" for place in range(widest)]
 
     def ballot(index: int, table: Table) -> str:
-        values = [_SALE_COLUMN.get(name, name) for name in table.attributes]
+        values = voting_columns(table)
         return ", ".join([str(index), table.key, *values, *["NULL"] * (widest - len(values))])
 
     # Most sales repeat a member's description word for word, so whole ballots are counted before they are split.

@@ -20,6 +20,9 @@ DERIVED_COLUMNS = (
     "margin_pct",
 )
 
+INPUT_COLUMNS = ("sale_date", *(name for name in FACT.columns if name not in ("date_id", *DERIVED_COLUMNS)))
+"""The columns of a clean sale that its fact is made from."""
+
 
 def _times_quantity(per_unit: str) -> Column:
     return F.try_multiply(per_unit, "net_quantity").try_cast(LINE_MONEY)

@@ -17,6 +17,7 @@ from tallystar.schema import DIMENSIONS, FACT, Table
 from tallystar.session import run_together
 from tallystar.sources import files
 from tallystar.sources.outputs import write_quarantine
+from tallystar.sources.scratch import stage
 from tallystar.sources.warehouse import MONTH, Months, Warehouse, in_months, month_of, write_months
 from tallystar.star import Star
 
@@ -50,17 +51,25 @@ def merge_dimension(warehouse: Warehouse, table: Table, exported: DataFrame) ->
     return warehouse.rewrite(table, upsert(warehouse.read(table), batch, table), None)
 
 
+def _touched_months(stored: DataFrame, batch: DataFrame) -> list[int]:
+    """The months that hold or receive a sale of the batch; a restated sale may have moved to another.
+
+    Only the stored ids are read, and the batch's range of ids lets the scan skip whole row groups of those.
+    """
+    arriving = stage(batch.select(FACT.key, month_of().alias(MONTH)))
+    in_range = F.col(FACT.key).between(*arriving.agg(F.min(FACT.key), F.max(FACT.key)).first())
+    holding = stored.where(in_range).join(arriving, FACT.key, "left_semi")
+    return [month for (month,) in holding.select(MONTH).union(arriving.select(MONTH)).distinct().collect()]
+
+
 def merge_facts(warehouse: Warehouse, export: Star) -> DataFrame:
     """Merge the acceptable facts of an export, and return the whole merged table with each ``action``.
 
-    Only the months that hold or receive a sale of the batch are read in full and rewritten. Of all the others,
-    just the column of sale ids is read, to find restated sales whose date has moved.
+    Only the months that hold or receive a sale of the batch are read in full and rewritten.
     """
     batch = _accept(warehouse, loading.check_export(export)[FACT], FACT)
     stored = warehouse.read(FACT)
-    holding = stored.join(batch, FACT.key, "left_semi").select(MONTH)
-    months = [row[MONTH] for row in holding.union(batch.select(month_of())).distinct().collect()]
-
+    months = _touched_months(stored, batch)
     rewritten = warehouse.rewrite(FACT, upsert(in_months(stored, months), batch, FACT), months)
     untouched = warehouse.read(FACT).where(~F.col(MONTH).isin(months)).withColumn("action", F.lit("untouched"))
     return untouched.unionByName(rewritten).drop(MONTH)

@@ -7,13 +7,15 @@ table and not in streaming state, which executors would have to hold.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.etl import cleaning
+from tallystar.etl.facts import INPUT_COLUMNS
 from tallystar.schema import RAW_COLUMNS
 from tallystar.sources import files
 from tallystar.sources.batches import BatchTable
@@ -25,70 +27,71 @@ EXTRACT_BATCH = 0
 class Intake(NamedTuple):
     """What one batch means for the tables derived from the ledger.
 
-    Normally ``entries`` are the newly seen rows. If the batch brought an earlier copy of a sale than the recorded
-    one, the history is ``restated``: ``entries`` is then the whole corrected ledger, to be derived afresh.
+    Normally ``entries`` are the newly seen rows. With ``from_scratch`` they are the whole ledger instead. That is so
+    for the first batch, and when deliveries come out of order and one brings an earlier copy of a recorded sale.
     """
 
     batch: int
     entries: DataFrame
-    restated: bool
+    from_scratch: bool
 
     @property
     def sales(self) -> DataFrame:
         return cleaning.sales(self.entries)
 
 
-def _identity() -> Column:
-    """What a repeat has in common with its first copy: the sale id, or without all keys the arrival number."""
+def _screen(rows: DataFrame) -> DataFrame:
+    """Add ``identity``, which a repeat shares with its first copy: the sale id, or without all keys the arrival."""
     by_sale, by_row = F.concat(F.lit("sale "), "sale_id"), F.concat(F.lit("row "), "arrival_no")
-    return F.when(F.isnull("keyless_line_no"), by_sale).otherwise(by_row)
+    return cleaning.screen(rows).withColumn("identity", F.when(F.isnull("keyless_line_no"), by_sale).otherwise(by_row))
 
 
 class Ledger:
-    """One screened row for the deciding copy of every sale, even a cancelled or unreadable one."""
+    """One screened row for the deciding copy of every sale, even a cancelled or unreadable one.
 
-    def __init__(self, spark: SparkSession, path: str):
+    It holds what facts are made from and any ``extra_columns``. The other raw columns are never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, extra_columns: Sequence[str]):
         self._table = BatchTable(spark, path)
+        self._columns = ["identity", "arrival_no", "fault", *INPUT_COLUMNS, *extra_columns]
 
     def last_batch(self) -> int | None:
         return max(self._table.live_batches(), default=None)
 
     def record_extract(self, raw: DataFrame) -> None:
         """Start from an extract, whose rows precede every delivery."""
-        no_arrival = ["bigint(NULL) AS arrival_no", "CAST(NULL AS timestamp_ntz) AS received_at"]
-        entries = cleaning.screen(raw.selectExpr("line_no", *no_arrival, *RAW_COLUMNS))
-        if self._table.live_batches()[:1] not in ([], [EXTRACT_BATCH]):
+        if self.last_batch() is not None and not self._table.has_batch(EXTRACT_BATCH):
             raise ValueError("The extract must be recorded before the first delivery")
-        self._write(EXTRACT_BATCH, entries.withColumn("identity", _identity()), F.lit(None))
+        no_arrival = ["bigint(NULL) AS arrival_no", "CAST(NULL AS timestamp_ntz) AS received_at"]
+        self._write(EXTRACT_BATCH, _screen(raw.selectExpr("line_no", *no_arrival, *RAW_COLUMNS)))
 
     def record_deliveries(self, rows: DataFrame) -> None:
         """Add, as the next batch, the rows that are unseen or arrived earlier than their recorded copy."""
-        firsts = cleaning.screen(rows.selectExpr("arrival_no AS line_no", "arrival_no", "received_at", *RAW_COLUMNS))
-        firsts = firsts.withColumn("identity", _identity())
+        firsts = _screen(rows.selectExpr("arrival_no AS line_no", "arrival_no", "received_at", *RAW_COLUMNS))
         last = self.last_batch()
         if last is None:
-            self._write(EXTRACT_BATCH + 1, firsts, F.lit(None))
+            self._write(EXTRACT_BATCH + 1, firsts)
             return
         # Cutting the history down to this batch's ids first lets a small batch be broadcast to its scan, so
         # that the history is read in two columns and never shuffled.
         history = self._table.read(matching=firsts.select("identity"))
         recorded = history.groupBy("identity").agg(F.min("arrival_no").alias("recorded_no"), F.lit(True).alias("seen"))
         news = firsts.join(recorded, "identity", "left").where("seen IS NULL OR arrival_no < recorded_no")
-        self._write(last + 1, news, F.col("recorded_no"))
+        self._write(last + 1, news, displaced_no="recorded_no")
 
-    def _write(self, batch: int, entries: DataFrame, displaced_no: Column) -> None:
-        marked = entries.withColumn("displaced_no", displaced_no.cast("bigint"))
-        self._table.write(batch, marked.drop("recorded_no", "seen"))
+    def _write(self, batch: int, entries: DataFrame, displaced_no: str = "NULL") -> None:
+        self._table.write(batch, entries.selectExpr(*self._columns, f"bigint({displaced_no}) AS displaced_no"))
 
     def intake(self, batch: int) -> Intake:
         news = self._table.read_batch(batch)
         if not self._table.live_batches(before=batch):
-            return Intake(batch, news, restated=True)
+            return Intake(batch, news, from_scratch=True)
         if news.where("displaced_no IS NOT NULL").isEmpty():
-            return Intake(batch, news, restated=False)
+            return Intake(batch, news, from_scratch=False)
         entries = self._table.read(before=batch + 1)
         displaced = entries.where("displaced_no IS NOT NULL").selectExpr("identity", "displaced_no AS arrival_no")
-        return Intake(batch, entries.join(displaced, displaced.columns, "left_anti"), restated=True)
+        return Intake(batch, entries.join(displaced, displaced.columns, "left_anti"), from_scratch=True)
 
 
 class DeliveryJob(ABC):
@@ -98,10 +101,10 @@ class DeliveryJob(ABC):
     therefore finishes its last batch before it takes another, and rows that come again add an empty batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, extra_columns: Sequence[str] = ()):
         self.spark = spark
         self.folder = folder
-        self._ledger = Ledger(spark, f"{folder}/ledger")
+        self._ledger = Ledger(spark, f"{folder}/ledger", extra_columns)
 
     def table(self, name: str, *key: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", key)

@@ -25,10 +25,11 @@ class StarMerge(DeliveryJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES):
-        super().__init__(spark, folder)
+        self._entities = [table for table in tables if table in ENTITIES]
+        descriptions = {name for table in self._entities for name in dimensions.voting_columns(table)}
+        super().__init__(spark, folder, ["line_no", "source", *sorted(descriptions)])
         self.quarantine = self.table("quarantine")
         self._votes = self.table("votes")
-        self._entities = [table for table in tables if table in ENTITIES]
         self._stored = {t: self.table(t.name, t.key) if t in ENTITIES else self.table(t.name) for t in tables}
 
     def star(self) -> Star:
@@ -65,7 +66,7 @@ class StarMerge(DeliveryJob):
 
     def _update_calendar(self, intake: Intake) -> None:
         stored, days = self._stored[CALENDAR], intake.sales.select("sale_date")
-        if not intake.restated:
+        if not intake.from_scratch:
             days = days.union(stored.read(before=intake.batch).select("date"))
         stored.write(intake.batch, dimensions.calendar(days), replace=True)
 

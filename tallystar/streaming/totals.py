@@ -98,7 +98,7 @@ class DailyClose(DeliveryJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, days_until_close: int = DAYS_UNTIL_CLOSE):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, ["received_at"])
         self.late_facts = self.table("late_facts")
         self._days = self.table("daily_close", "sale_date")
         self._is_late = f"delay_days > {days_until_close:d}"

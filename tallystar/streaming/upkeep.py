@@ -14,12 +14,12 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def append(table: BatchTable, intake: Intake, rows: DataFrame) -> None:
     """Store rows that were derived from the intake alone."""
-    table.write(intake.batch, rows, replace=intake.restated)
+    table.write(intake.batch, rows, replace=intake.from_scratch)
 
 
 def accumulate(table: BatchTable, intake: Intake, rows: DataFrame, combine: Transform) -> None:
     """Upsert running totals, by combining new rows of the same shape with the stored totals of their keys."""
-    if not intake.restated:
+    if not intake.from_scratch:
         rows = rows.unionByName(table.read(before=intake.batch, matching=rows.select(table.key).distinct()))
     append(table, intake, combine(rows))
 
@@ -29,5 +29,5 @@ def rederive(table: BatchTable, intake: Intake, parts: BatchTable, touched: Tran
 
     ``touched`` gives the groups that this batch's parts belong to. Only those are derived again.
     """
-    groups = None if intake.restated else touched(parts.read_batch(intake.batch)).distinct()
+    groups = None if intake.from_scratch else touched(parts.read_batch(intake.batch)).distinct()
     append(table, intake, derive(parts.read(before=intake.batch + 1, matching=groups)))
