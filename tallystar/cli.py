@@ -37,7 +37,7 @@ LEDGER_JOBS = {
 
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
-    return rebuild.read_extract(spark, args.extract, args.format)
+    return rebuild.read_extract(spark, args.extract, args.format, args.date_format)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -130,6 +130,7 @@ _ARGUMENTS = {
     "--grains": {"nargs": "+", "default": [], "choices": GRAINS},
     "--where": {"nargs": "+", "action": "append", "default": [], "metavar": ("ATTRIBUTE", "VALUE")},
     "--format": {"choices": rebuild.EXTRACT_FORMATS, "default": "csv", "help": "of the extract (default: csv)"},
+    "--date-format": {"metavar": "PATTERN", "help": "of the extract's dates if they are not ISO, such as dd/MM/yyyy"},
     "--strict": {"action": "store_true", "help": "stop on a bad row instead of quarantining it"},
     "--database": {"default": "sales", "help": "where SQL finds the tables and views (default: sales)"},
     "--extract": {"help": "raw extract that holds the history"},
@@ -138,17 +139,17 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    "rebuild": (_rebuild, "extract export --format --strict"),
+    "rebuild": (_rebuild, "extract export --format --date-format --strict"),
     "ingest": (_ingest, "files output"),
     "load": (_load, "export warehouse --database --strict"),
-    "run-all": (_run_all, "extract export warehouse --format --database --strict"),
+    "run-all": (_run_all, "extract export warehouse --format --date-format --database --strict"),
     "merge": (_merge, "export warehouse --database"),
     "export": (_export, "warehouse export"),
     "reports": (_reports, "warehouse output"),
-    "pages": (_pages, "extract output --format --strict"),
+    "pages": (_pages, "extract output --format --date-format --strict"),
     "sql": (_sql, "warehouse statement --database --save"),
     "measure": (_measure, "warehouse measures --by --grains --where --save"),
-    "follow": (_follow, "job landing output --extract --format --interval"),
+    "follow": (_follow, "job landing output --extract --format --date-format --interval"),
     "watch": (_watch, "landing output --interval"),
     "query": (_query, "name dataset --save"),
 }

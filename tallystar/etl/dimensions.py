@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_key, each_between, period_label
+from tallystar.operators.reshape import labelled_rows
 from tallystar.schema import ENTITIES, UNKNOWN, Table
 
-_BALLOT = ["dimension", "member_id", "attribute", "value"]
 _SALE_COLUMN = {"segment": "customer_segment"}
 
 
@@ -31,31 +31,18 @@ def voting_columns(table: Table) -> list[str]:
 
 def count_votes(sales: DataFrame, tables: Sequence[Table] = ENTITIES) -> DataFrame:
     """``votes`` per ``dimension``, ``member_id``, ``attribute`` and ``value``; null counts the abstentions."""
-    widest = max(len(table.attributes) for table in tables)
-    slots = [f"value_{place}" for place in range(widest)]
-
-    def ballot(index: int, table: Table) -> str:
-        values = voting_columns(table)
-        return ", ".join([str(index), table.key, *values, *["NULL"] * (widest - len(values))])
-
+    ballots = {dimension_label(table): [F.col(table.key), F.array(*voting_columns(table))] for table in tables}
+    cast = sales.select(labelled_rows(ballots, ["dimension", "member_id", "values"]))
     # Most sales repeat a member's description word for word, so whole ballots are counted before they are split.
-    ballots = ", ".join(ballot(index, table) for index, table in enumerate(tables))
-    cast = sales.selectExpr(f"stack({len(tables)}, {ballots}) AS (table_index, member_id, {', '.join(slots)})")
-    table_index = F.col("table_index")
-    attributes = F.lit([table.attributes for table in tables])[table_index]
-    split = (
-        cast.groupBy(cast.columns)
-        .agg(F.count("*").alias("votes"))
-        .select("*", F.posexplode(attributes).alias("place", "attribute"))
-        .withColumn("dimension", F.lit([dimension_label(table) for table in tables])[table_index])
-        .withColumn("value", F.expr(f"nullif(elt(place + 1, {', '.join(slots)}), '')"))
-    )
-    return add_votes(split)
+    counted = cast.groupBy(cast.columns).agg(F.count("*").alias("votes"))
+    attributes = F.map_from_arrays(F.lit(list(ballots)), F.lit([table.attributes for table in tables]))
+    split = counted.select("*", F.posexplode(attributes[F.col("dimension")]).alias("place", "attribute"))
+    return add_votes(split.withColumn("value", F.expr("nullif(values[place], '')")))
 
 
 def add_votes(counts: DataFrame) -> DataFrame:
     """Combine partial vote counts, such as those of several batches of sales."""
-    return counts.groupBy(_BALLOT).agg(F.sum("votes").alias("votes"))
+    return counts.groupBy("dimension", "member_id", "attribute", "value").agg(F.sum("votes").alias("votes"))
 
 
 def _winner(among: Column) -> Column:

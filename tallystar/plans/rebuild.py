@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallystar.errors import DataQualityError, require_empty
 from tallystar.etl import cleaning, dimensions, facts
 from tallystar.functions.ratios import money_sum
+from tallystar.functions.text import strip
 from tallystar.operators.reshape import union_all
 from tallystar.quality.model import require_integrity
 from tallystar.quality.raw import require_columns, required_columns
@@ -23,11 +24,14 @@ from tallystar.star import Star
 EXTRACT_FORMATS = ("parquet", "csv", "multiline-csv")
 
 
-def read_extract(spark: SparkSession, path: str, extract_format: str = "parquet") -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, extract_format: str = "parquet", date_format: str | None = None
+) -> DataFrame:
     """Open a raw extract, and stop if it, or one of its required columns, is missing.
 
     Parquet must bring its file order in ``line_no``. CSV files are taken in the order of their names; a line with
     more fields than its header stops the run, since it shows that the file is not what it claims to be.
+    Dates written in ``date_format``, a Spark pattern such as ``dd/MM/yyyy``, are accepted besides ISO dates.
     """
     files.require_input(spark, path)
     if extract_format == "parquet":
@@ -43,6 +47,9 @@ def read_extract(spark: SparkSession, path: str, extract_format: str = "parquet"
     else:
         raise ValueError(f"Unknown format {extract_format!r}; choose from {EXTRACT_FORMATS}")
     require_columns(raw)
+    if date_format:
+        as_iso = F.try_to_date(strip("sale_date"), date_format).cast("string")
+        raw = raw.withColumn("sale_date", F.coalesce(as_iso, "sale_date"))
     return raw.selectExpr("line_no", *[f"string({name}) AS {name}" for name in RAW_COLUMNS])
 
 

@@ -10,7 +10,6 @@ All tables here grow with the calendar and not with the sales.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,22 +26,40 @@ PRIOR_MONTH = "in_prior_month"
 YEAR_TO_DATE = "in_year_to_date"
 
 _MONTHS_BACK = {PRIOR_YEAR: 12, PRIOR_MONTH: 1}
+_CELLS_PER_GRAIN = 4_000_000  # More than there are days with a four-digit year.
 
 
 class Periods:
-    """The cells that calendar filters, calendar attributes and time grains divide a calendar into."""
+    """The cells that calendar filters, calendar attributes and time grains divide a calendar into.
+
+    Facts are shuffled with just the number of their ``cell``, which counts up in time within each grain.
+    """
 
     def __init__(self, calendar: DataFrame, attributes: Sequence[str], grains: Sequence[str], where: Filters):
-        labels = {grain: [period_label(F.col("date"), grain)] for grain in grains} or {"all": [F.lit("all")]}
-        self.keys = [*attributes, "grain", "period"]
-        self._calendar = calendar
-        self._shown = apply_filters(calendar, where).select(
-            F.col("date").alias("shown_day"), *attributes, labelled_rows(labels, ["grain", "period"])
+        self._labels = [*attributes, "grain", "period"]
+        self._is_small = fits_broadcast(calendar)
+        periods = {grain: period_label(F.col("date"), grain) for grain in grains} or {"all": F.lit("all")}
+        numbered = {grain: [periods[grain], F.lit(place * _CELLS_PER_GRAIN)] for place, grain in enumerate(periods)}
+        shown = apply_filters(calendar, where).select(
+            F.col("date").alias("shown_day"), *attributes, labelled_rows(numbered, ["grain", "period", "first_cell"])
+        )
+        in_time = Window.partitionBy("grain").orderBy("last_day")
+        self._days = (
+            shown.repartition("grain")
+            .withColumn("last_day", F.max("shown_day").over(Window.partitionBy(*self._labels)))
+            .withColumn("cell", F.col("first_cell") + F.dense_rank().over(in_time) - 1)
+        )
+        self._cells = self._days.where("shown_day = last_day").withColumns(
+            {
+                "day_before": F.lag("last_day").over(in_time),
+                "year_end_cell": F.max("cell").over(Window.partitionBy("grain", F.year("last_day"))),
+                "final_cell": F.max("cell").over(Window.partitionBy("grain")),
+            }
         )
 
     def _beside_facts(self, table: DataFrame) -> DataFrame:
         """Broadcast a table with a few rows per calendar day, provided the calendar itself is small enough."""
-        return F.broadcast(table) if fits_broadcast(self._calendar) else table
+        return F.broadcast(table) if self._is_small else table
 
     def _days_in(self, span: str) -> list[Column]:
         """The first and last day that a shown day brings into a span.
@@ -54,39 +71,23 @@ class Periods:
         if span == CURRENT:
             return [day, day]
         earlier = F.add_months(day, -_MONTHS_BACK[span])
-        by_date = (F.col("grain") == "day") | F.lit("date" in self.keys or "date_id" in self.keys)
+        by_date = (F.col("grain") == "day") | F.lit("date" in self._labels or "date_id" in self._labels)
         return [earlier, F.when(~by_date & (day == F.last_day(day)), F.last_day(earlier)).otherwise(earlier)]
 
-    @cached_property
-    def _cells(self) -> DataFrame:
-        """The cells of each grain, numbered in ``step`` by their last day."""
-        in_order = Window.partitionBy("grain").orderBy("last_day")
-        return (
-            self._shown.groupBy(self.keys)
-            .agg(F.max("shown_day").alias("last_day"))
-            .withColumns({"step": F.row_number().over(in_order), "day_before": F.lag("last_day").over(in_order)})
-            .withColumns(
-                {
-                    "year_end_step": F.max("step").over(Window.partitionBy("grain", F.year("last_day"))),
-                    "final_step": F.max("step").over(Window.partitionBy("grain")),
-                }
-            )
-        )
-
     def bridge(self, spans: Collection[str]) -> DataFrame:
-        """One row per cell and ``sale_day``, with a flag for each span.
+        """One row per ``cell`` and ``sale_day``, with a flag for each span.
 
         For the year to date a cell lists only the days of its year since the cell before it. ``carry_forward``
         adds those up, which spares every fact from being repeated for all later cells.
         """
         ranges = {span: self._days_in(span) for span in sorted({CURRENT, *spans} - {YEAR_TO_DATE})}
-        runs = self._shown.select(*self.keys, labelled_rows(ranges, ["span", "first_day", "last_day"]))
+        runs = self._days.select("grain", "cell", labelled_rows(ranges, ["span", "from_day", "to_day"]))
         if YEAR_TO_DATE in spans:
             since = F.greatest(F.date_add("day_before", 1), F.trunc("last_day", "year"))
-            runs = runs.union(self._cells.select(*self.keys, F.lit(YEAR_TO_DATE), since, "last_day"))
-        days = runs.withColumn("sale_day", each_between(F.col("first_day"), F.col("last_day")))
+            runs = runs.union(self._cells.select("grain", "cell", F.lit(YEAR_TO_DATE), since, "last_day"))
+        days = runs.withColumn("sale_day", each_between(F.col("from_day"), F.col("to_day")))
         flags = [F.bool_or(F.col("span") == span).alias(span) for span in sorted(spans)]
-        return self._beside_facts(days.groupBy(*self.keys, "sale_day").agg(*flags))
+        return self._beside_facts(days.groupBy("grain", "cell", "sale_day").agg(*flags))
 
     def carry_forward(
         self, totals: DataFrame, members: Sequence[str], running: Collection[str], every_period: bool
@@ -96,12 +97,19 @@ class Periods:
         Rows are added up to the end of the year, or with ``every_period`` for all cells. A window here holds
         the cells of one member, so the calendar bounds it.
         """
-        cells = self._beside_facts(self._cells.select(*self.keys, "step", "year_end_step", "final_step"))
-        amounts = [name for name in totals.columns if name not in (*members, *self.keys)]
-        first, last = (F.lit(1), "final_step") if every_period else (F.col("step"), "year_end_step")
-        series = [*members, "grain", "last_step"]
-        steps = totals.join(cells, self.keys).withColumn("last_step", F.col(last)).select(*series, "step", *amounts)
-        filled = fill_gaps(steps, series, "step", first, F.col("last_step")).join(cells, ["grain", "step"])
-        year_so_far = Window.partitionBy(*series, "year_end_step").orderBy("step")
-        carried = filled.withColumns({name: F.sum(name).over(year_so_far).cast(TOTAL_MONEY) for name in running})
+        amounts = [name for name in totals.columns if name not in (*members, "cell")]
+        first, last = ("first_cell", "final_cell") if every_period else ("cell", "year_end_cell")
+        reach = self._beside_facts(self._cells.selectExpr("cell", "first_cell", f"{last} AS last_cell"))
+        series = [*members, "first_cell", "last_cell"]
+        filled = fill_gaps(totals.join(reach, "cell"), series, "cell", F.col(first), F.col("last_cell"))
+
+        years = self._beside_facts(self._cells.select("cell", "year_end_cell"))
+        year_so_far = Window.partitionBy(*series, "year_end_cell").orderBy("cell")
+        carried = filled.join(years, "cell").withColumns(
+            {name: F.sum(name).over(year_so_far).cast(TOTAL_MONEY) for name in running}
+        )
         return carried if every_period else carried.dropna(how="all", subset=amounts)
+
+    def label(self, totals: DataFrame) -> DataFrame:
+        """Add the calendar attributes, ``grain`` and ``period`` of each row's cell."""
+        return totals.join(self._beside_facts(self._cells.select("cell", *self._labels)), "cell")

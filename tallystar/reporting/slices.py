@@ -67,9 +67,9 @@ def evaluate(
     aggregates = [
         total.aggregate(F.when(F.col(total.span), F.col(total.column))).alias(name) for name, total in totals.items()
     ]
-    summed = facts.join(periods.bridge(spans), "sale_day").groupBy(*members, *periods.keys).agg(*aggregates)
+    summed = facts.join(periods.bridge(spans), "sale_day").groupBy(*members, "cell").agg(*aggregates)
 
     running = [name for name, total in totals.items() if total.span == YEAR_TO_DATE]
     if running or every_period:
         summed = periods.carry_forward(summed, members, running, every_period)
-    return from_totals(summed, [*by, "grain", "period"] if grains else by, measures)
+    return from_totals(periods.label(summed), [*by, "grain", "period"] if grains else by, measures)

@@ -24,8 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/tallystar-{uuid.uuid4().hex}"
+def _run_folder(spark: SparkSession, shared: str) -> str:
+    folder = f"{shared}/tallystar-{uuid.uuid4().hex}"
     files.write_marker(spark, f"{folder}/_APPLICATION", spark.sparkContext.applicationId)
     files.discard_at_exit(spark, folder)
     return folder
@@ -33,7 +33,7 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path on shared storage that lasts until the application ends."""
-    return f"{_run_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_run_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 def stage(frame: DataFrame) -> DataFrame:

@@ -46,5 +46,5 @@ def assert_matches_sql(frame, name: str, folder: str) -> None:
         assert_same_rows(frame.collect(), expected.fetchall())
 
 
-def plan_of(frame) -> str:
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+def plan_of(frame, mode: str = "formatted") -> str:
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)

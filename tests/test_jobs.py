@@ -56,6 +56,13 @@ def test_an_extract_may_have_line_breaks_in_quoted_fields(spark, tmp_path):
     assert rows_of(raw, "line_no", "sale_id", "city") == [(1, "A", "Rio\nNovo"), (2, "B", None)]
 
 
+def test_an_extract_may_write_its_dates_in_another_format(spark, tmp_path):
+    texts = [" 03/02/2024", "2024-02-04", "30/02/2024"]
+    write_dataset(tmp_path, raw_extract=numbered(raw_sale("A", sale_date=text) for text in texts))
+    raw = rebuild.read_extract(spark, f"{tmp_path}/raw_extract.parquet", date_format="dd/MM/yyyy")
+    assert rows_of(raw, "line_no", "sale_date") == [(1, "2024-02-03"), (2, "2024-02-04"), (3, "30/02/2024")]
+
+
 def test_a_star_with_a_repeated_or_missing_key_fails_its_check(spark, tmp_path):
     star = dataset.warehouse(spark, write_dataset(tmp_path, **small_warehouse([fact("A", JANUARY)])))
     require_integrity(star)

@@ -1,5 +1,7 @@
 """Every query with an exact result, against its DuckDB statement."""
 
+import re
+
 import pytest
 
 from tallystar import crosscheck
@@ -40,3 +42,12 @@ def test_empty_tables(spark, tmp_path, name):
 
 def test_every_query_says_what_it_returns():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+
+
+@pytest.mark.parametrize("name", ["clean_sales", "build_fact_sales"])
+def test_cleaning_is_one_scan_and_one_shuffle_in_code_that_the_jvm_compiles(spark, awkward_dataset, configure, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    result = QUERIES[name](spark, awkward_dataset)
+    plan = plan_of(result, "simple")
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))) <= 8000
