@@ -1,11 +1,11 @@
 """Exact counts of the item pairs that share two or more baskets, whatever the size of a basket.
 
-A *small* basket lists its pairs, which is a fixed amount of work per item. A *large* one never does, as nearly
-all of its pairs occur nowhere else. Its pairs are found from the cheaper side, in the manner of Chiba and
-Nishizeki's listing of four-cycles ("Arboricity and Subgraph Listing Algorithms", 1985):
+A *small* basket lists its pairs, which is a fixed amount of work per item. Most pairs of a *large* one occur nowhere
+else, so there they are found from the cheaper side, in the manner of Chiba and Nishizeki's listing of four-cycles
+("Arboricity and Subgraph Listing Algorithms", 1985):
 
-- An item is *common* there if it is in at least as many large baskets as this basket has items. The larger the
-  basket, the fewer such items can exist, and only they are paired with its other items.
+- An item is *common* in a large basket if the number of large baskets that hold it comes within a fixed factor of
+  this basket's size. The larger the basket, the fewer such items can exist, and only they are paired with the rest.
 - Two *rare* items matter only if they also meet elsewhere. So the basket is merely asked about the pairs that
   were counted anyway, and about those in its overlap with another large basket.
 """
@@ -62,13 +62,16 @@ def _overlap_pairs(large: DataFrame, rare: DataFrame) -> DataFrame:
     return _pair_up(sized, sized, F.col("item"))
 
 
-def _with_large_baskets(counted: DataFrame, items: DataFrame) -> DataFrame:
+def _with_large_baskets(counted: DataFrame, items: DataFrame, factor: int) -> DataFrame:
     degrees = {"basket": _count_by(items, "basket", "size"), "item": _count_by(items, "item", "support")}
     large = stage(lookup(items, degrees, spread_by=F.struct("basket", "item")))
-    common, rare = large.where("support >= size"), large.where("support < size")
+    is_common = F.col("support") * factor >= F.col("size")
+    common, rare = large.where(is_common), large.where(~is_common)
     counted = stage(_add_up(counted.union(_pair_up(common, large, F.struct("support", "item")))))
 
-    asked = stage(counted.select(PAIR).union(_overlap_pairs(large, rare).select(PAIR)).distinct())
+    rare_items = {side: rare.select(F.col("item").alias(side)).distinct() for side in PAIR}
+    of_rare_items = lookup(counted, rare_items, spread_by=F.struct(*PAIR), how="left_semi")
+    asked = stage(of_rare_items.select(PAIR).union(_overlap_pairs(large, rare).select(PAIR)).distinct())
     holding_a = lookup(asked, {"item_a": rare.selectExpr("item AS item_a", "basket")}, spread_by="item_b")
     holding_both = holding_a.join(rare.selectExpr("item AS item_b", "basket"), ["item_b", "basket"], "left_semi")
     return counted.union(holding_both.select(*PAIR, F.lit(1)))
@@ -78,6 +81,7 @@ class Baskets:
     """Rows of a string ``basket`` and an ``item``; an item that is repeated within a basket counts once."""
 
     def __init__(self, lines: DataFrame, small_basket: int = SMALL_BASKET):
+        self._small_basket = small_basket
         large_ids = stage(_count_by(lines, "basket", "lines").where(F.col("lines") > small_basket).select("basket"))
         self._large_count = large_ids.count()
         small_lines, self._large = lines, lines.limit(0)
@@ -102,5 +106,5 @@ class Baskets:
             "item_a", "explode(slice(items, place + 2, size(items))) AS item_b", "1 AS baskets"
         )
         if self._large_count:
-            pairs = _with_large_baskets(pairs, self._large)
+            pairs = _with_large_baskets(pairs, self._large, self._small_basket)
         return _add_up(pairs).where("baskets > 1")
