@@ -11,7 +11,8 @@ WITH RECURSIVE facts AS (
     )
     GROUP BY sweep, seller_id
 )
-SELECT seller_id, count(*) AS transactions, avg(discount_pct) AS avg_discount, any_value(overall + effect) AS adjusted_discount
+SELECT seller_id, count(*) AS transactions, avg(discount_pct) AS avg_discount,
+       any_value(overall + effect) AS adjusted_discount
 FROM facts JOIN effects USING (seller_id)
 WHERE sweep = 10
 GROUP BY seller_id

@@ -94,12 +94,14 @@ def funnel(raw: DataFrame) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Per repeated sale, how many copies and different versions it has, and its first and last status.
 
-    Rows are compared by a SHA-256 digest of their content, a fraction of their size in the shuffle.
+    Rows are compared by a 128-bit hash of their content, a fraction of their size in the shuffle.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
+    # The hash passes over nulls, so each column's nullness goes into it as well.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in RAW_COLUMNS)
+    hashes = [F.expr(f"xxhash64({seed}, {content})").alias(f"hash_{seed}") for seed in (1, 2)]
     versions = (
         raw.where("sale_id IS NOT NULL")
-        .groupBy("sale_id", "order_status", digest.alias("digest"))
+        .groupBy("sale_id", "order_status", *hashes)
         .agg(
             F.count("*").alias("copies"),
             F.min("line_no").alias("first_line_no"),

@@ -7,7 +7,8 @@ WITH failures AS (
 ), first_failures AS (
     SELECT * FROM failures
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY
-        list_position(['missing_column', 'surplus_fields', 'null_key', 'bad_date', 'bad_integer', 'bad_number'], failed_check),
+        list_position(['missing_column', 'surplus_fields', 'null_key', 'bad_date', 'bad_integer', 'bad_number'],
+                      failed_check),
         list_position(['sale_id', 'customer_id', 'region_id', 'product_id', 'quantity', 'seller_id',
                        'unit_price', 'discount_pct', 'unit_cost'], failed_column)) = 1
 )

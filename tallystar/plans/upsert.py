@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystar.etl import loading
 from tallystar.reporting.standard import monthly_totals
-from tallystar.schema import DIMENSIONS, FACT, Table
+from tallystar.schema import DIMENSIONS, FACT, TOTAL_MONEY, Table
 from tallystar.session import run_together
 from tallystar.sources import files
 from tallystar.sources.outputs import write_quarantine
@@ -78,6 +78,12 @@ def merge_facts(warehouse: Warehouse, export: Star) -> DataFrame:
 class MonthlySummary:
     """The monthly sales view of a warehouse, stored with one partition per month."""
 
+    _SCHEMA = (
+        f"year smallint, month_number smallint, month_name string, year_month string, revenue {TOTAL_MONEY}, "
+        f"gross_profit {TOTAL_MONEY}, margin_pct {TOTAL_MONEY}, units bigint, transactions bigint, "
+        "active_customers bigint"
+    )
+
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._path = f"{warehouse.folder}/sales_monthly"
@@ -100,7 +106,7 @@ class MonthlySummary:
         files.write_marker(spark, f"{self._progress}/{latest}")
 
     def read(self) -> DataFrame:
-        return self._warehouse.spark.read.schema(self._rows(None).schema).parquet(self._path).drop(MONTH)
+        return self._warehouse.spark.read.schema(self._SCHEMA).parquet(self._path).drop(MONTH)
 
 
 def merge_export(warehouse: Warehouse, export: Star) -> None:

@@ -1,5 +1,7 @@
 WITH daily AS (
-    SELECT state, date, sum(net_revenue)::DECIMAL(24, 2) AS total FROM {dated_facts} JOIN wh_region USING (region_id) GROUP BY ALL
+    SELECT state, date, sum(net_revenue)::DECIMAL(24, 2) AS total
+    FROM {dated_facts} JOIN wh_region USING (region_id)
+    GROUP BY ALL
 )
 SELECT s.state, d.date, today.total AS revenue,
        (sum(today.total) OVER (PARTITION BY s.state, d.year ORDER BY d.date))::DECIMAL(24, 2) AS revenue_ytd,

@@ -76,26 +76,25 @@ def channel_totals(star: Star) -> DataFrame:
 
 
 class Report(NamedTuple):
-    """How to compute a report, which column names its rows, and how they are ordered."""
+    """How to compute a report, the column that names its rows, and its sort columns; ``-`` marks descending."""
 
     rows: Callable[[Star], DataFrame]
     label: str | None
-    ascending: tuple[str, ...]
-    revenue_first: bool = False
+    sort_by: tuple[str, ...]
 
     @property
     def order(self) -> list[Column]:
-        return [*([F.desc("revenue")] if self.revenue_first else []), *map(F.asc, self.ascending)]
+        return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.sort_by]
 
     def run(self, star: Star) -> DataFrame:
         return self.rows(star).orderBy(self.order)
 
 
 REPORTS = {
-    "executive_kpis": Report(executive_kpis, None, (), revenue_first=True),
+    "executive_kpis": Report(executive_kpis, None, ("revenue",)),
     "monthly_trend": Report(monthly_totals, "year_month", ("year", "month_number")),
-    "top_products": Report(top_products, "product_name", ("product_name", "category"), revenue_first=True),
-    "seller_ranking": Report(seller_totals, "seller_name", ("seller_name", "seller_team"), revenue_first=True),
+    "top_products": Report(top_products, "product_name", ("-revenue", "product_name", "category")),
+    "seller_ranking": Report(seller_totals, "seller_name", ("-revenue", "seller_name", "seller_team")),
     "yearly_growth": Report(yearly_totals, "year", ("year",)),
-    "channel_margin": Report(channel_totals, "channel", ("channel",), revenue_first=True),
+    "channel_margin": Report(channel_totals, "channel", ("-revenue", "channel")),
 }

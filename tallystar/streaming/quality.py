@@ -34,8 +34,8 @@ def fault_counts(deliveries: DataFrame) -> DataFrame:
 class DeliveryQuality:
     """Upserts ``fault_counts`` into a stored table.
 
-    Spark's state store holds the arrival numbers seen and one row per delivery. On a large feed, choose its
-    RocksDB provider so that this state lives on disk.
+    Spark's state store holds the arrival numbers seen and one row per delivery. A large feed needs its RocksDB
+    provider, which ``build_session`` selects, so that this state lives on disk.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -6,8 +6,8 @@ import pytest
 
 from tallystar import crosscheck
 from tallystar.catalog import QUERIES
-from tests.builders import write_dataset
-from tests.comparing import assert_matches_sql, plan_of
+from tests.builders import numbered, raw_sale, write_dataset
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 EXACT = [name for name in QUERIES if name in crosscheck.names()]
 
@@ -51,3 +51,9 @@ def test_cleaning_is_one_scan_and_one_shuffle_in_code_that_the_jvm_compiles(spar
     plan = plan_of(result, "simple")
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))) <= 8000
+
+
+def test_copies_that_differ_only_in_where_a_value_stands_are_different_versions(spark, tmp_path):
+    places = [("ab", None), (None, "ab"), ("a", "b"), ("ab", ""), ("ab", None)]
+    folder = write_dataset(tmp_path, raw_extract=numbered(raw_sale("A", city=a, state=b) for a, b in places))
+    assert rows_of(QUERIES["duplicate_sale_conflicts"](spark, folder), "copies", "versions") == [(5, 4)]
