@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.parsing import parse_date, parse_decimal
 from tallystar.functions.ratios import money_sum_or_zero
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import flag_matches, lookup
 from tallystar.operators.reshape import aggregate_to_rows
 from tallystar.schema import BAD_LINE, DIMENSIONS, FACT, Field, Table
 from tallystar.sources.scratch import stage
@@ -73,25 +73,21 @@ def check_columns(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def with_matches(facts: DataFrame, dimensions: Star) -> DataFrame:
-    """Add ``<id>_found`` for each of the five ids: true if its dimension has that key, otherwise null."""
-    keys = {
-        table.key: dimensions[table].select(table.key).distinct().withColumn(f"{table.key}_found", F.lit(True))
-        for table in DIMENSIONS
-    }
-    return lookup(facts, keys, spread_by="line_no", how="left")
+    """Add ``<id>_found`` for each of the five ids: whether its dimension has that key."""
+    return flag_matches(facts, {table.key: dimensions[table] for table in DIMENSIONS}, spread_by="line_no")
 
 
 def check_facts(facts: DataFrame, checked_dimensions: Star) -> DataFrame:
     """``check_columns`` for facts, which are also refused if a dimension has no acceptable row for them."""
     acceptable = Star(lambda table: checked_dimensions[table].where("refusal IS NULL"))
-    orphans = [f"WHEN {table.key}_found IS NULL THEN {_refusal(ORPHAN, table.key)}" for table in DIMENSIONS]
+    orphans = [f"WHEN NOT {table.key}_found THEN {_refusal(ORPHAN, table.key)}" for table in DIMENSIONS]
     return with_matches(check_columns(facts, FACT), acceptable).selectExpr(
         "line_no", *FACT.columns, "source", f"coalesce(refusal, CASE {' '.join(orphans)} END) AS refusal"
     )
 
 
 def check_export(export: Star) -> Star:
-    """Every table of an export with its ``refusal`` column, computed lazily."""
+    """Every table of an export with its ``refusal`` column."""
     dimensions = Star(lambda table: check_columns(export[table], table))
     return Star(lambda table: check_facts(export[FACT], dimensions) if table == FACT else dimensions[table])
 

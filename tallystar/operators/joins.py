@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.reshape import union_all
+from tallystar.sources.scratch import stage
+
 TINY_BYTES = 64 * 1024
 """Shuffling the facts to meet a table this small, such as a calendar, is never the better plan."""
 
@@ -79,3 +82,25 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Column |
     for key in large:
         rows = salted_join(rows, tables[key], key, hot[key], spread_by, how)
     return rows
+
+
+def flag_matches(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Column | str) -> DataFrame:
+    """Add ``<key>_found`` for each of ``tables``: whether it has a row with the same value of that column.
+
+    Against a table too large to broadcast, only the distinct keys of ``rows`` are shuffled, to list those that it
+    lacks. That list is normally short, so the rows themselves are flagged where they lie.
+    """
+    listed = {key: table.select(key).distinct() for key, table in tables.items()}
+    large = [key for key in tables if not fits_broadcast(listed[key])]
+    if large:
+        used = rows.unpivot([], large, "key", "value").dropna().distinct()
+        known = union_all(tables[key].unpivot([], [key], "key", "value") for key in large)
+        lacking = stage(used.join(known, used.columns, "left_anti"))
+        listed |= {key: lacking.where(F.col("key") == key).select(F.col("value").alias(key)) for key in large}
+
+    def found(key: str) -> Column:
+        is_listed = F.isnotnull(f"{key}_found")
+        return F.isnotnull(key) & ~is_listed if key in large else is_listed
+
+    marks = {key: keys.withColumn(f"{key}_found", F.lit(True)) for key, keys in listed.items()}
+    return lookup(rows, marks, spread_by, how="left").withColumns({f"{key}_found": found(key) for key in tables})

@@ -68,9 +68,9 @@ def foreign_keys(star: Star, strict: bool = False) -> DataFrame:
     ids = {key: [F.col(key), F.col(f"{key}_found")] for key in keys}
     findings = (
         loading.with_matches(star[FACT], star)
-        .where(" OR ".join(f"{key}_found IS NULL" for key in keys))
+        .where(" OR ".join(f"NOT {key}_found" for key in keys))
         .select("line_no", "sale_id", labelled_rows(ids, ["column_name", "key_value", "found"]))
-        .where("found IS NULL")
+        .where("NOT found")
         .select("line_no", "column_name", "sale_id", "key_value")
     )
     if strict:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import flag_matches, lookup
 from tallystar.schema import CALENDAR, CUSTOMER, DIMENSIONS, FACT, Table
 
 Filters = Mapping[str, Any]
@@ -74,10 +74,12 @@ class Star:
         dimensions = {}
         for table in DIMENSIONS:
             names = {column: _attribute_name(table, column) for column in table.attributes}
-            used = [f"{column} AS {name}" for column, name in names.items() if name in named]
-            if used or table in matching:
+            if used := [f"{column} AS {name}" for column, name in names.items() if name in named]:
                 dimensions[table.key] = filtered(table, self[table].selectExpr(table.key, *used))
-        return lookup(filtered(FACT, self[FACT]), dimensions, spread_by="sale_id")
+        facts = filtered(FACT, self[FACT])
+        for table in matching:
+            facts = flag_matches(facts, {table.key: self[table]}, spread_by="sale_id").where(f"{table.key}_found")
+        return lookup(facts, dimensions, spread_by="sale_id")
 
     @cached_property
     def _span(self) -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.baskets import Baskets
 from tallystar.operators.components import connected_components
-from tallystar.operators.joins import hot_keys, lookup
+from tallystar.operators.joins import flag_matches, hot_keys, lookup
 from tallystar.operators.ranking import keep_first, running_totals
 from tallystar.operators.reshape import fill_gaps
 from tests.builders import frame
@@ -42,6 +42,14 @@ def test_only_tables_within_the_limit_are_broadcast(spark, configure):
     assert "BroadcastHashJoin" not in plan_of(lookup(rows, {"key": spark.range(10**6).toDF("key")}, "id"))
 
 
+def test_rows_are_checked_against_a_large_table_without_being_shuffled(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    flagged = flag_matches(skewed, {"key": spark.range(0, 10**6, 2).toDF("key")}, "id")
+    assert "Exchange hashpartitioning" not in plan_of(flagged, "simple")
+    expected = [(number, key is not None and key % 2 == 0) for number, key in skewed.collect()]
+    assert_same_rows(rows_of(flagged, "id", "key_found"), expected)
+
+
 def test_keep_first_drops_copies_before_the_shuffle(skewed):
     firsts = keep_first(skewed, ["key"], [F.desc("id")])
     assert rows_of(firsts.where("key = 0")) == [(2997, 0)]
