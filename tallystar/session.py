@@ -23,6 +23,10 @@ DEFAULTS = {
     ),
     # The JVM only interprets longer methods, so generate such a stage operator by operator instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job is many small plans with parts in common, so let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

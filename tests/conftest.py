@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests are many tiny jobs, which the optimising compiler would only slow down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # Far from UTC and with daylight saving at midnight, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }
