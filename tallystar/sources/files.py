@@ -63,6 +63,12 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a working folder that this application made and no longer reads."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a working folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, own_folder)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources import files
 
+Stager = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may go without, and is given one."""
@@ -36,13 +42,38 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute the frame once into a scratch table and continue from there.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the table also lets each consumer read only
     its own columns, and gives joins a true size to decide by.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Stager]:
+    """A ``stage`` for the steps of one job, whose tables are removed when the ``with`` block ends.
+
+    The shuffle files of a step are released as soon as its table is written, so the job needs disk for its largest
+    shuffle and not for all of them. Whatever must outlast the block goes through ``stage`` itself.
+    """
+    folder = scratch_folder(spark)
+
+    def stage_step(frame: DataFrame) -> DataFrame:
+        earlier = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            return _written(frame, f"{folder}/{uuid.uuid4().hex}")
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, earlier)
+
+    try:
+        yield stage_step
+    finally:
+        files.discard(spark, folder)
