@@ -137,7 +137,7 @@ def plan_mix(
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(*listed, share) < 0 or max_copies < 1 or block_docs < 2 * _CONSTRAINTS:
-        raise ValueError("Weights and share must not be negative, max_copies must be positive and block_docs at least 4")
+        raise ValueError("Need weights and a share that are not negative, max_copies from 1 and block_docs from 4")
     size = per_text(lambda texts: pa.array(split_words(texts)[1]), "bigint").alias("size")
     # Joins drop null keys, so they go by a name that the null source has too.
     source_key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
@@ -145,7 +145,7 @@ def plan_mix(
         sized = docs.select(row_key("source"), F.col("source").cast("string"), size)
         documents = step(sized.groupBy(sized.columns).agg(F.count("*").alias("rows")))
         blocks = F.ceil(F.count("*") / block_docs).alias("blocks")
-        sources = step(documents.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), blocks))
+        sources = step(documents.groupBy("source").agg(F.expr("sum(size * rows)").alias("source_size"), blocks))
         targets = _with_targets(sources, weights, float(share), max_copies, step)
         targets = step(targets.withColumn("source_key", source_key).drop("source").hint("rebalance"))
         units = lookup(documents.withColumn("source_key", source_key), {"source_key": targets}, spread_by="row_key")

@@ -45,7 +45,8 @@ def _shape(line: Column) -> Column:
 
 def _occurrences(docs: DataFrame, leading_tokens: int) -> DataFrame:
     """Every line that has a token, as its place, its ``shape_id`` and its ``leaf``."""
-    lines = docs.select(row_key(), "text").select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    texts = docs.select(row_key(), "text")
+    lines = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     shaped = lines.where(F.col("line").rlike(r"\S")).withColumn("shape", _shape(F.col("line")))
     spaces = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
     leaf = F.xxhash64(spaces, F.substring_index("shape", " ", leading_tokens))
@@ -78,7 +79,8 @@ def _generalised(shapes: DataFrame, leading_tokens: int, similarity: float, step
     supported = lookup(votes, {"field": shared}, spread_by="shape_id", how="left").fillna({"support": 1})
     best_first = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("fields")
     ranked = supported.groupBy("shape_id").agg(best_first)
-    needed = F.element_at("fields.support", F.ceil(F.size("fields") * F.lit(similarity).cast("decimal(7,6)")).cast("int"))
+    kept_at_least = F.ceil(F.size("fields") * F.lit(similarity).cast("decimal(7,6)")).cast("int")
+    needed = F.element_at("fields.support", kept_at_least)
     constants = _once(needed, lambda least: F.filter("fields", lambda field: field.support >= least))
     masking = ranked.where(F.element_at("fields", -1).support < needed)
     return masking.select("shape_id", F.xxhash64(constants["field"]).alias("template_id"))
