@@ -9,22 +9,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm import cube_mixing, exact_dedup, harmonic_packing, line_templates, warc
+from tallystar.llm import (
+    cube_mixing,
+    deleted_interpolation,
+    divergence_quality,
+    exact_dedup,
+    harmonic_packing,
+    language_id,
+    line_templates,
+    partition_join,
+    toxicity,
+    warc,
+)
 from tallystar.sources.dataset import table_path
 from tallystar.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a row lies in the one of ``folds`` folds that nothing is learned from. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
+
+
 def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where every piece of ``docs`` lies in sequences of 2048 tokens, with a checksum in place of its ids."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -40,6 +57,30 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(read_table(spark, folder))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the corpus."""
+    scores = deleted_interpolation.score_corpus(read_table(spark, folder), ~is_held_out(7), order=3).scores
+    held_out = (~F.col("is_training")).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts, its distances from the nearest language, and whether it is kept."""
+    docs = read_table(spark, folder).select("doc_id", "text", "lang")
+    verdicts = divergence_quality.assess(docs, divergence_quality.fit_references(docs))
+    return verdicts.select("document.doc_id", *verdicts.drop("document").columns)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, and its number of runs of one language, by a tagger that a quarter is kept from."""
+    docs = read_table(spark, folder)
+    predicted = language_id.prediction(language_id.fit(docs.where(~is_held_out(4))))
+    rows = docs.select("doc_id", is_held_out(4), predicted.alias("predicted"))
+    return rows.selectExpr(
+        "doc_id", "held_out", "predicted.lang_pred", "predicted.score", "bigint(size(predicted.spans)) AS n_spans"
+    )
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the smallest id that has the same text.
 
@@ -58,6 +99,16 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     return cleaned.select("document.*", "dropped_lines", F.size("dropped_lines").cast("bigint").alias("n_dropped"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, by a model that a quarter of the labels is kept from."""
+    docs = read_table(spark, folder)
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~is_held_out(4)))
+    rows = docs.select("doc_id", is_held_out(4), toxicity.assessment(model).alias("assessed"))
+    predicted = (F.col("assessed.score") >= TOXIC_FROM).cast("int").alias("predicted")
+    n_hits = F.size("assessed.hits").cast("bigint").alias("n_hits")
+    return rows.select("doc_id", "held_out", "assessed.score", predicted, n_hits)
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it is read back from a WARC archive that stores each payload once."""
     archive = scratch_folder(spark)
@@ -71,3 +122,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     each_row = plan.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
     taken = F.expr("size * ((copies + repeat) DIV rows)").alias("taken")
     return each_row.select("doc_id", "size", "source_size", "target", taken, "source")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the smallest id that it reaches through 4-word shingle sets that agree to 85%."""
+    groups = partition_join.near_duplicate_groups(read_table(spark, folder), shingle_words=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
