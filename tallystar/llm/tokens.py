@@ -31,6 +31,8 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     following = data[spaces + 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[(following > 0x20) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
+    # What follows the last byte of a text belongs to the next text.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return to_binaries(data, np.diff(cuts)).view(pa.string()), np.diff(np.searchsorted(cuts, offsets))
