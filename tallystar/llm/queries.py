@@ -113,7 +113,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it is read back from a WARC archive that stores each payload once."""
     archive = scratch_folder(spark)
     records = warc.read_records(warc.write_archive(read_table(spark, folder, "pages"), archive), archive)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
