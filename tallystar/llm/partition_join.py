@@ -101,7 +101,7 @@ def _own_tiles(members: DataFrame, cut: DataFrame, tile_shingles: int) -> DataFr
 
 
 def _crossing_tiles(members: DataFrame, tile_shingles: int, step: Stager) -> DataFrame:
-    """Chunk each cell again with the strays from its main ``root`` first, and pair their chunks with all others."""
+    """Chunk each cell again with the strays from its main ``root`` first, and pair their chunks with every chunk."""
     loads = members.groupBy("cell", "root").agg(_load().alias("load"))
     divided = loads.groupBy("cell").agg(
         F.max_by("root", "load").alias("main"),
@@ -112,9 +112,9 @@ def _crossing_tiles(members: DataFrame, tile_shingles: int, step: Stager) -> Dat
     is_stray, strays = F.col("root") != F.col("main"), F.col("stray_chunks")
     chunk = F.when(is_stray, _chunk(strays)).otherwise(strays + _chunk("main_chunks"))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("main_chunks")).otherwise(strays) - 1)
-    paired = placed.withColumn("chunk", chunk).withColumn("partner", F.explode(partners)).where("chunk != partner")
+    paired = placed.withColumn("chunk", chunk).withColumn("partner", F.explode(partners))
     tile = F.array("cell", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    return paired.withColumns({"tile": tile, "side": F.expr("if(chunk < partner, -1, 1)")})
+    return paired.withColumns({"tile": tile, "side": F.expr("int(sign(chunk - partner))")})
 
 
 def _roots(blocks: DataFrame, members: DataFrame, scheme: Scheme, tile_shingles: int, step: Stager) -> DataFrame:
