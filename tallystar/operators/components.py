@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import hot_keys, salted_join
-from tallystar.sources.scratch import stage
+from tallystar.sources.scratch import stage, working_tables
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -42,8 +42,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """Map each linked ``node`` to ``root``, the lowest id of its component. Roots themselves have no row."""
     one, other = pairs.columns
     downward = pairs.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("link"))
-    edges = stage(downward.where("node != link").distinct())
-    while not _only_stars(edges):
-        edges = stage(_large_star(edges).distinct())
-        edges = stage(_small_star(edges).distinct())
-    return edges.withColumnRenamed("link", "root")
+    with working_tables(pairs.sparkSession) as step:
+        edges = step(downward.where("node != link").distinct())
+        while not _only_stars(edges):
+            edges = step(_large_star(edges).distinct())
+            edges = step(_small_star(edges).distinct())
+        return stage(edges.withColumnRenamed("link", "root"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.reshape import union_all
-from tallystar.sources.scratch import stage
+from tallystar.sources.scratch import shared_folder, stage
 
 TINY_BYTES = 64 * 1024
 """Shuffling the facts to meet a table this small, such as a calendar, is never the better plan."""
@@ -20,6 +20,9 @@ SAMPLE_FRACTION = 0.01
 MIN_SIGHTINGS = 3
 MAX_SALTS = 1024
 
+FILTER_WORDS = 1 << 20
+"""The most 64-bit words in a Bloom filter. It lets through about 3% of other rows once it lists ten million keys."""
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Catalyst's size estimate, which for a stored table rests on the size of its files."""
@@ -37,14 +40,14 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The at most ``1 / HOT_SHARE`` values of ``key`` that could overload a task, as judged from a sample.
+    """The at most ``1 / HOT_SHARE`` values of ``key``, null among them, that a sample shows could overload a task.
 
     The sample only steers how rows are spread and never what a join returns. There are no hot keys if all
     rows together are small.
     """
     if fits_broadcast(rows):
         return []
-    sample = rows.select(key).dropna().sample(SAMPLE_FRACTION, seed=1)
+    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=1)
     # The grand total of the rollup has a null key and sorts first.
     top = sample.rollup(key).count().orderBy(F.desc("count"), key).take(int(1 / HOT_SHARE) + 1)
     return [value for value, count in top[1:] if count >= max(HOT_SHARE * top[0]["count"], MIN_SIGHTINGS)]
@@ -56,8 +59,14 @@ def salted_join(
     """Join on ``key``, dealing the rows of each hot key over many tasks by the hash of ``spread_by``.
 
     Only the ``table`` rows of the hot keys are replicated. The salt depends on nothing but the row, so a
-    retried task sends every row where the lost one did. ``how`` is an inner or any left join.
+    retried task sends every row where the lost one did. ``how`` is an inner or any left join. If null is hot, its
+    rows, which can match nothing, go around the join.
     """
+    if None in hot:
+        values = [value for value in hot if value is not None]
+        joined = salted_join(rows.where(F.isnotnull(key)), table, key, values, spread_by, how)
+        keeps_unmatched = how not in ("inner", "left_semi")
+        return joined.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True) if keeps_unmatched else joined
     if not hot:
         return rows.join(table, key, how)
     salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -84,23 +93,56 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Column |
     return rows
 
 
+def _lacking_keys(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each table too large to broadcast, the keys of ``rows`` that it lacks; only distinct keys are shuffled."""
+    # Asked for at any size, so that a session without the folder fails at once and not when its tables have grown.
+    shared_folder(rows.sparkSession)
+    large = [key for key, table in tables.items() if not fits_broadcast(table.select(key))]
+    if not large:
+        return {}
+    used = rows.unpivot([], large, "key", "value").dropna().distinct()
+    known = union_all(tables[key].unpivot([], [key], "key", "value") for key in large)
+    lacking = stage(used.join(known, used.columns, "left_anti"))
+    return {key: lacking.where(F.col("key") == key).select(F.col("value").alias(key)) for key in large}
+
+
 def flag_matches(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Column | str) -> DataFrame:
     """Add ``<key>_found`` for each of ``tables``: whether it has a row with the same value of that column.
 
-    Against a table too large to broadcast, only the distinct keys of ``rows`` are shuffled, to list those that it
-    lacks. That list is normally short, so the rows themselves are flagged where they lie.
+    A table too large to broadcast is replaced by the list of keys that it lacks. That list is normally short, so the
+    rows themselves are flagged where they lie.
     """
-    listed = {key: table.select(key).distinct() for key, table in tables.items()}
-    large = [key for key in tables if not fits_broadcast(listed[key])]
-    if large:
-        used = rows.unpivot([], large, "key", "value").dropna().distinct()
-        known = union_all(tables[key].unpivot([], [key], "key", "value") for key in large)
-        lacking = stage(used.join(known, used.columns, "left_anti"))
-        listed |= {key: lacking.where(F.col("key") == key).select(F.col("value").alias(key)) for key in large}
+    lacking = _lacking_keys(rows, tables)
+    listed = {key: table.select(key).distinct() for key, table in tables.items()} | lacking
 
     def found(key: str) -> Column:
         is_listed = F.isnotnull(f"{key}_found")
-        return F.isnotnull(key) & ~is_listed if key in large else is_listed
+        return F.isnotnull(key) & ~is_listed if key in lacking else is_listed
 
     marks = {key: keys.withColumn(f"{key}_found", F.lit(True)) for key, keys in listed.items()}
     return lookup(rows, marks, spread_by, how="left").withColumns({f"{key}_found": found(key) for key in tables})
+
+
+def keep_matching(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Column | str) -> DataFrame:
+    """The rows that ``flag_matches`` would find in all of ``tables``."""
+    lacking = _lacking_keys(rows, tables)
+    small = {key: table.select(key) for key, table in tables.items() if key not in lacking}
+    known = lookup(rows.dropna(subset=list(tables)), lacking, spread_by, how="left_anti")
+    return lookup(known, small, spread_by, how="left_semi")
+
+
+def probably_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``listed`` in its columns, nulls included, and a few more; none is shuffled.
+
+    ``listed`` may be too large to broadcast, but this Bloom filter of it never is.
+    """
+    hashed = f"xxhash64({', '.join(listed.columns)})"
+    word = f"pmod(shiftright({hashed}, 24), {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in range(0, 24, 6))
+    words = listed.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits})").alias("_bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """A semi-join with the far smaller ``listed`` on its columns, in which hardly any other rows are shuffled."""
+    return probably_listed(rows, listed).join(listed.distinct(), listed.columns, "left_semi").select(rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.baskets import Baskets
 from tallystar.operators.components import connected_components
-from tallystar.operators.joins import flag_matches, hot_keys, lookup
+from tallystar.operators.joins import flag_matches, hot_keys, keep_listed, keep_matching, lookup
 from tallystar.operators.ranking import keep_first, running_totals
 from tallystar.operators.reshape import fill_gaps
 from tests.builders import frame
@@ -35,6 +35,32 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, skewed, as_if_large, configure
     assert max(sizes.values()) < 3000 / 4
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_hot_null_key_goes_around_a_shuffled_join(spark, skewed, as_if_large, configure, how):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows, table = skewed.withColumn("key", F.nullifzero("key")), spark.range(0, 3000, 2).selectExpr("id AS key", "1")
+    joined = lookup(rows.repartition(8, "id"), {"key": table}, "id", how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) < 3000 / 8
+
+
+def test_matching_asks_for_the_checkpoint_folder_at_any_size(spark, monkeypatch):
+    def no_folder(_):
+        raise RuntimeError
+
+    monkeypatch.setattr("tallystar.operators.joins.shared_folder", no_folder)
+    with pytest.raises(RuntimeError):
+        flag_matches(spark.range(1), {"id": spark.range(1)}, "id")
+
+
+def test_both_ways_of_filtering_by_a_table_equal_a_semi_join(spark, skewed, as_if_large):
+    table = spark.range(0, 3000, 7).toDF("key")
+    expected = rows_of(skewed.join(table, "key", "left_semi"), "id", "key")
+    assert rows_of(keep_listed(skewed, table)) == expected
+    assert rows_of(keep_matching(skewed, {"key": table}, "id"), "id", "key") == expected
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
     rows = spark.range(10**6).selectExpr("id", "id AS key")
