@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 _NUMERAL_AHEAD = r"(?U)^\s*+(?=[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z)"
 
 # Spark's decimal cast refuses 0e50, and fails the task on 1e-999999999 even as a try_cast. So a zero loses its
-# exponent, and any other exponent is cut to four digits, which still over- or underflows every decimal.
-_WITH_EXPONENT = r"[-+0.]++(?=[eE])|[-+0-9.]++[eE][+-]?0*[0-9]{1,4}"
+# exponent, and any other exponent keeps just so many digits that it still outweighs all the digits before it. The
+# shorter one then over- or underflows every decimal exactly when the whole one does.
+_WITH_EXPONENT = "|".join(
+    rf"[-+0-9.]{{1,{10 ** (digits - 1) - 100}}}+[eE][+-]?0*[0-9]{{1,{digits}}}" for digits in range(4, 10)
+)
+_NUMERAL = rf"{_NUMERAL_AHEAD}([-+0.]++(?=[eE])|{_WITH_EXPONENT}|\S++)"
 
-_DECIMAL = rf"{_NUMERAL_AHEAD}({_WITH_EXPONENT}|\S++)"
-# Only one digit of a fraction is kept, so that a long run of nines cannot round up.
-_INTEGER = rf"{_NUMERAL_AHEAD}({_WITH_EXPONENT}|[-+0-9]*+\.?[0-9]?)"
+# Only a digit after 19 nines can round a fraction up to a whole number, and no bigint has a place for that digit.
+_CARRYING_DIGIT = r"(?<=9{19}|[9.]{20})[0-9]"
 
 _TIME_OF_DAY = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _DATE = rf"(?U)^\s*+(?!0000)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:{_TIME_OF_DAY})?\s*+\z"
@@ -32,13 +35,14 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
     The digits are rounded as written, never through a float. A value beyond the type gives null.
     """
-    numeral = F.when(_made_of(text, "0123456789.-"), text).otherwise(F.regexp_extract(text, _DECIMAL, 1))
+    numeral = F.when(_made_of(text, "0123456789.-"), text).otherwise(F.regexp_extract(text, _NUMERAL, 1))
     return numeral.try_cast(decimal_type)
 
 
 def parse_integer(text: Column) -> Column:
     """Read a numeral as a bigint, cutting toward zero: ``3.0``, ``3.7`` and ``003`` all give 3."""
-    any_numeral = F.regexp_extract(text, _INTEGER, 1).try_cast("decimal(38,19)").try_cast("bigint")
+    numeral = F.regexp_replace(F.regexp_extract(text, _NUMERAL, 1), _CARRYING_DIGIT, "0")
+    any_numeral = numeral.try_cast("decimal(38,19)").try_cast("bigint")
     return F.when(_made_of(text, "0123456789"), text.try_cast("bigint")).otherwise(any_numeral)
 
 

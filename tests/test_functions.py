@@ -36,6 +36,9 @@ def test_integers_are_cut_toward_zero(apply):
         **dict.fromkeys([*UNREADABLE, str(2**63), "1e19", "1e2147483647", "\x013"], None),
         "-3.7": -3,
         "1E3": 1000,
+        **dict.fromkeys(["2." + "9" * 20 + "e0", "2" + "9" * 30 + "e-30", "0.02" + "9" * 30 + "e2"], 2),
+        "9" * 18 + "." + "9" * 30: 10**18 - 1,
+        "0." + "0" * 12_344 + "7e12345": 7,
         str(2**63 - 1): 2**63 - 1,
         f"{-(2**63)}.9": -(2**63),
     }
@@ -53,11 +56,13 @@ def test_decimals_are_rounded_as_written(apply):
         f" +.5{EM_SPACE}": "0.50",
         "5.\n": "5",
         "-0.0e99": "0",
+        "1" + "0" * 1234 + "e-12345": "0",
+        "15" + "0" * 12_344 + "e-12345": "1.5",
         "1e-99999999999": "0",
         "9999999999.994": "9999999999.99",
     }
     expected = {text: Decimal(value) for text, value in readable.items()}
-    expected |= dict.fromkeys([*UNREADABLE, "9999999999.995", "1e2147483647"])
+    expected |= dict.fromkeys([*UNREADABLE, "9999999999.995", "1e2147483647", "0." + "0" * 1233 + "1e12345"])
     assert apply(lambda text: parse_decimal(text, "decimal(12,2)"), expected) == expected
 
 
