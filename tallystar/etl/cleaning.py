@@ -4,6 +4,8 @@ A row without one of the four keys is rejected outright. Of the others, the firs
 decides: if it is unreadable it is rejected, if it is cancelled or has no status it is dropped, and in both
 cases the sale is gone whatever later copies say. "First" means the lowest ``line_no``, which may be of any
 type that sorts in file order.
+
+A record that could not be split into its fields comes with a ``flaw`` and without values, so it too is rejected.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from tallystar.functions.status import is_cancelled, is_return
 from tallystar.functions.text import strip
 from tallystar.operators.ranking import keep_first
 from tallystar.operators.reshape import aggregate_to_rows
-from tallystar.schema import RAW_COLUMNS
+from tallystar.schema import FLAW, FLAW_TYPE, RAW_COLUMNS
 
 FUNNEL_OUTCOMES = ("null_key", "duplicate", "bad_value", "no_status", "cancelled", "returned", "sold")
 
@@ -27,6 +29,8 @@ _COPIES = ("sale_id", "keyless_line_no")
 
 def _inspect(raw: DataFrame) -> DataFrame:
     """Type every row and find its fault, ahead of the shuffle so that less has to cross it."""
+    if FLAW not in raw.columns:
+        raw = raw.withColumn(FLAW, F.lit(None).cast(FLAW_TYPE))
     inspected = fields.with_types(raw).withColumns(
         {
             "fault": fields.first_fault(),
@@ -34,7 +38,7 @@ def _inspect(raw: DataFrame) -> DataFrame:
             "keyless_line_no": F.when(fields.has_fault(fields.NULL_KEY), F.col("line_no")),
         }
     )
-    return inspected.withColumn("source", F.when(F.isnotnull("fault"), F.col("source")))
+    return inspected.withColumn("source", F.when(F.isnotnull("fault"), F.col("source"))).drop(*fields.ABSENCE_FLAGS)
 
 
 def screen(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -59,9 +63,9 @@ def rejects(screened: DataFrame) -> DataFrame:
     """The rejected rows as they came, after their ``reason``, ``column_name`` and ``raw_value``."""
     return screened.where("fault IS NOT NULL").select(
         "line_no",
-        fields.fault_reason().alias("reason"),
-        fields.fault_column().alias("column_name"),
-        fields.fault_value().alias("raw_value"),
+        F.coalesce(f"{FLAW}.reason", fields.fault_reason()).alias("reason"),
+        F.when(F.isnull(FLAW), fields.fault_column()).alias("column_name"),
+        F.coalesce(f"{FLAW}.text", fields.fault_value()).alias("raw_value"),
         "source.*",
     )
 
@@ -71,9 +75,9 @@ def clean(raw: DataFrame) -> DataFrame:
     return sales(screen(raw)).selectExpr(*RAW_COLUMNS)
 
 
-def funnel(raw: DataFrame) -> DataFrame:
-    """How many raw rows meet each of ``FUNNEL_OUTCOMES``; the counts add up to the input."""
-    deciding_outcome = (
+def outcome() -> Column:
+    """The index in ``FUNNEL_OUTCOMES`` of what becomes of a screened row."""
+    return (
         F.when(F.isnotnull("keyless_line_no"), FUNNEL_OUTCOMES.index("null_key"))
         .when(F.isnotnull("fault"), FUNNEL_OUTCOMES.index("bad_value"))
         .when(F.isnull("order_status"), FUNNEL_OUTCOMES.index("no_status"))
@@ -81,10 +85,14 @@ def funnel(raw: DataFrame) -> DataFrame:
         .when(is_return(), FUNNEL_OUTCOMES.index("returned"))
         .otherwise(FUNNEL_OUTCOMES.index("sold"))
     )
+
+
+def funnel(raw: DataFrame) -> DataFrame:
+    """How many raw rows meet each of ``FUNNEL_OUTCOMES``; the counts add up to the input."""
     per_sale = (
         fields.with_clean_text(_inspect(raw))
         .groupBy(*_COPIES)
-        .agg(F.min_by(deciding_outcome, "line_no").alias("outcome"), F.count("*").alias("copies"))
+        .agg(F.min_by(outcome(), "line_no").alias("outcome"), F.count("*").alias("copies"))
     )
     counts = {name: [F.count_if(F.col("outcome") == index)] for index, name in enumerate(FUNNEL_OUTCOMES)}
     counts["duplicate"] = [F.zeroifnull(F.sum(F.col("copies") - 1))]

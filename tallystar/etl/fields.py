@@ -23,21 +23,25 @@ class Fault(NamedTuple):
 
 
 FAULTS = (
-    *(Fault(NULL_KEY, name, f"source.{name} IS NULL") for name in KEY_COLUMNS),
+    *(Fault(NULL_KEY, name, f"{name}_absent") for name in KEY_COLUMNS),
     Fault("bad_date", "sale_date", "sale_date IS NULL"),
     *(Fault("bad_integer", name, f"{name} IS NULL") for name in INTEGER_COLUMNS),
-    *(Fault("bad_number", name, f"{name} IS NULL AND source.{name} IS NOT NULL") for name in DECIMAL_COLUMNS),
+    *(Fault("bad_number", name, f"{name} IS NULL AND NOT {name}_absent") for name in DECIMAL_COLUMNS),
 )
 """In order of precedence. Rows carry an index into this list, which is far cheaper to shuffle than text."""
 
 FAULT_REASONS = tuple(dict.fromkeys(fault.reason for fault in FAULTS))
 
+ABSENCE_FLAGS = {f"{name}_absent": name for name in (*KEY_COLUMNS, *DECIMAL_COLUMNS)}
+"""Faults test these and never ``source``, which would make every scan read all raw columns."""
+
 
 def with_types(raw: DataFrame) -> DataFrame:
     """Type the date, integer and money columns, and keep the untouched row in the struct ``source``."""
     return raw.withColumns(
         {
             "source": F.expr(f"struct({', '.join(RAW_COLUMNS)})"),
+            **{flag: F.isnull(name) for flag, name in ABSENCE_FLAGS.items()},
             "sale_date": parse_date(F.col("sale_date")),
             **{name: parse_integer(F.col(name)) for name in INTEGER_COLUMNS},
             **{name: parse_decimal(F.col(name), kind) for name, kind in DECIMAL_COLUMNS.items()},

@@ -16,6 +16,13 @@ UNKNOWN = "Unknown"
 # Where an export that was read from CSV keeps a record with the wrong number of fields.
 BAD_LINE = "bad_line"
 
+# Where a raw extract that was read from CSV keeps a record whose fields cannot be told apart.
+FLAW = "flaw"
+FLAW_TYPE = "struct<reason: string, text: string>"
+
+# The partition column of stored facts: their month as yyyymm.
+MONTH = "sale_month"
+
 # The columns that every raw extract must have, in their usual file order.
 RAW_COLUMNS = (
     "sale_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -48,3 +49,21 @@ def assert_matches_sql(frame, name: str, folder: str) -> None:
 
 def plan_of(frame, mode: str = "formatted") -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+
+
+def scanned_columns(frame) -> list[set[str]]:
+    """The columns that each file scan of the plan reads."""
+    return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: (.*)", plan_of(frame))]
+
+
+def shuffled_bytes(spark, action) -> int:
+    """How many bytes an action writes to shuffles."""
+
+    def written() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    action()
+    return written() - before
