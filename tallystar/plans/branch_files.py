@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.errors import require_empty
 from tallystar.etl import cleaning, facts, fields
 from tallystar.functions.ratios import money_sum
 from tallystar.operators.joins import lookup
 from tallystar.quality.raw import required_columns
+from tallystar.schema import FACT, FLAW
+from tallystar.session import run_together
 from tallystar.sources.outputs import write_quarantine, write_table
-from tallystar.sources.raw_csv import RawFiles
-from tallystar.sources.scratch import stage
+from tallystar.sources.raw_csv import SURPLUS_FIELDS, UNCLOSED_QUOTE, RawFiles
+from tallystar.sources.scratch import stage, working_tables
+
+MISSING_COLUMN = "missing_column"
 
 
 def scan_files(lines: DataFrame, output: str) -> DataFrame:
-    """The rows of all files, bound by column name and numbered; lines with surplus fields are quarantined."""
+    """The rows of all files, bound by column name and numbered; flawed records are quarantined."""
     raw_files = RawFiles(lines)
-    write_quarantine(raw_files.surplus_lines(), output, "surplus_fields")
+    write_quarantine(raw_files.flawed_records(), output, "flawed_records")
     return raw_files.rows()
 
 
@@ -27,16 +34,18 @@ def _verdicts(raw_files: RawFiles, screened: DataFrame) -> DataFrame:
         facts.with_amounts(screened)
         .groupBy("file_name")
         .agg(
-            F.bool_or("has_surplus").alias("has_surplus"),
+            F.bool_or(F.isnotnull(FLAW)).alias("has_flaw"),
+            F.bool_or(F.col(f"{FLAW}.reason") == SURPLUS_FIELDS).alias("has_surplus"),
             F.min("fault").alias("fault"),
             F.count_if(cleaning.is_sale()).alias("fact_rows"),
             money_sum(F.when(cleaning.is_sale(), F.col("net_revenue"))).alias("revenue"),
         )
     )
-    incomplete, surplus = ~F.col("passed"), F.col("has_surplus")
-    check = F.when(incomplete, "missing_column").when(surplus, "surplus_fields").otherwise(fields.fault_reason())
+    incomplete, flawed = ~F.col("passed"), F.col("has_flaw")
+    flaw = F.when(F.col("has_surplus"), SURPLUS_FIELDS).otherwise(UNCLOSED_QUOTE)
+    check = F.when(incomplete, MISSING_COLUMN).when(flawed, flaw).otherwise(fields.fault_reason())
     first_missing = F.substring_index("missing_columns", ",", 1)
-    column = F.when(incomplete, first_missing).when(surplus, None).otherwise(fields.fault_column())
+    column = F.when(incomplete, first_missing).when(flawed, None).otherwise(fields.fault_column())
     return (
         required_columns(raw_files.headers)
         .join(contents, "file_name", "left")
@@ -57,11 +66,48 @@ def ingest_strictly(lines: DataFrame, output: str) -> DataFrame:
     accepted files, marked with their ``file_name``, and ``<output>/verdicts`` with the verdicts.
     """
     raw_files = RawFiles(lines)
-    # A line with surplus fields is no copy of a sound one, so at least one such line survives to refuse its file.
-    screened = stage(cleaning.screen(raw_files.records(), within=["file_name", "has_surplus"]))
+    screened = stage(cleaning.screen(raw_files.records(), within=["file_name"]))
     verdicts = write_table(_verdicts(raw_files, screened), output, "verdicts")
 
     accepted = verdicts.where("failed_check IS NULL").select("file_name")
     sales = lookup(cleaning.sales(screened), {"file_name": accepted}, spread_by="line_no", how="left_semi")
-    write_table(facts.fact_table(sales, "file_name"), output, "fact_sales")
+    write_table(facts.fact_table(sales, "file_name"), output, FACT.name)
     return verdicts
+
+
+def _outcomes(records: DataFrame, screened: DataFrame, refused: DataFrame) -> DataFrame:
+    place = ["file_name", "record_no"]
+    outcome = F.coalesce(f"{FLAW}.reason", F.lit(list(cleaning.FUNNEL_OUTCOMES))[cleaning.outcome()])
+    shown = ["sale_id", "customer_name", "category", "seller_team", "net_revenue"]
+    decided = facts.with_amounts(screened).select(
+        *place, outcome.alias("outcome"), *[F.when(cleaning.is_sale(), F.col(name)).alias(name) for name in shown]
+    )
+    of_records = records.select(place).join(decided, place, "left").fillna({"outcome": "duplicate"})
+    of_files = refused.selectExpr("file_name", "0 AS record_no", "reason AS outcome")
+    return of_records.unionByName(of_files, allowMissingColumns=True)
+
+
+def ingest_records(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
+    """Take the files, in the order of their names, as one extract, and return what became of every record.
+
+    A file without a header or a required column is refused whole, and shows as record 0. ``output`` gets the facts,
+    these outcomes, and the refused files and rejected records in its quarantine. With ``strict`` anything that would
+    be quarantined stops the run before a table is replaced.
+    """
+    spark, raw_files = lines.sparkSession, RawFiles(lines)
+    incomplete = required_columns(raw_files.headers, strict).where("NOT passed")
+    refused = incomplete.select("file_name", F.lit(MISSING_COLUMN).alias("reason"), "missing_columns")
+    with working_tables(spark) as step:
+        records = step(raw_files.records(numbered=True))
+        records = lookup(records, {"file_name": refused.select("file_name")}, spread_by="record_no", how="left_anti")
+        screened = step(cleaning.screen(records.withColumn("line_no", F.struct("file_name", "record_no"))))
+        rejected = cleaning.rejects(screened).select("line_no.*", "*").drop("line_no")
+        if strict:
+            require_empty(rejected.select("file_name", "record_no", "reason", "raw_value"), "Records were rejected")
+        writes = [
+            partial(write_table, _outcomes(records, screened, refused), output, "outcomes"),
+            partial(write_table, facts.fact_table(cleaning.sales(screened), "file_name"), output, FACT.name),
+            partial(write_quarantine, rejected, output, "records"),
+            partial(write_quarantine, refused, output, "files"),
+        ]
+        return run_together(spark, writes)[0]

@@ -14,7 +14,7 @@ from tallystar.functions.text import strip
 from tallystar.operators.reshape import union_all
 from tallystar.quality.model import require_integrity
 from tallystar.quality.raw import require_columns, required_columns
-from tallystar.schema import CALENDAR, FACT, RAW_COLUMNS, TABLES, TOTAL_MONEY, Table
+from tallystar.schema import CALENDAR, DIMENSIONS, FACT, FLAW, RAW_COLUMNS, TABLES, TOTAL_MONEY, Table
 from tallystar.session import run_together
 from tallystar.sources import files, raw_csv, star_csv
 from tallystar.sources.outputs import write_quarantine
@@ -22,6 +22,7 @@ from tallystar.sources.scratch import stage
 from tallystar.star import Star
 
 EXTRACT_FORMATS = ("parquet", "csv", "multiline-csv")
+"""The last is another name for ``csv``, which reads line breaks inside quotes by itself."""
 
 
 def read_extract(
@@ -29,20 +30,17 @@ def read_extract(
 ) -> DataFrame:
     """Open a raw extract, and stop if it, or one of its required columns, is missing.
 
-    Parquet must bring its file order in ``line_no``. CSV files are taken in the order of their names; a line with
-    more fields than its header stops the run, since it shows that the file is not what it claims to be.
+    Parquet must bring its file order in ``line_no``. CSV files are taken in the order of their names; a record with
+    surplus fields or an unclosed quote gets a ``flaw``, for which the cleaning rejects it.
     Dates written in ``date_format``, a Spark pattern such as ``dd/MM/yyyy``, are accepted besides ISO dates.
     """
     files.require_input(spark, path)
     if extract_format == "parquet":
         raw = spark.read.parquet(path)
-    elif extract_format == "multiline-csv":
-        raw = raw_csv.read_multiline_extract(spark, path)
-    elif extract_format == "csv":
+    elif extract_format in EXTRACT_FORMATS:
         csv_files = raw_csv.RawFiles(raw_csv.read_lines(spark, path, across_files=True))
         if required_columns(csv_files.headers, strict=True).isEmpty():
             raise DataQualityError(f"The extract has no header: {path}")
-        require_empty(csv_files.surplus_lines(), "Lines have more fields than their header")
         raw = csv_files.records()
     else:
         raise ValueError(f"Unknown format {extract_format!r}; choose from {EXTRACT_FORMATS}")
@@ -50,13 +48,19 @@ def read_extract(
     if date_format:
         as_iso = F.try_to_date(strip("sale_date"), date_format).cast("string")
         raw = raw.withColumn("sale_date", F.coalesce(as_iso, "sale_date"))
-    return raw.selectExpr("line_no", *[f"string({name}) AS {name}" for name in RAW_COLUMNS])
+    as_text = [f"string({name}) AS {name}" for name in RAW_COLUMNS]
+    return raw.selectExpr("line_no", *as_text, *([] if extract_format == "parquet" else [FLAW]))
 
 
-def _model(sales: DataFrame, table: Table) -> DataFrame:
-    if table == FACT:
-        return facts.fact_table(sales)
-    return stage(dimensions.calendar(sales) if table == CALENDAR else dimensions.entity_dimension(sales, table))
+def _model(sales: DataFrame) -> Star:
+    """One pass over the sales counts the votes for all four entity dimensions."""
+    votes = stage(dimensions.count_votes(sales))
+
+    def dimension(table: Table) -> DataFrame:
+        return stage(dimensions.calendar(sales) if table == CALENDAR else dimensions.elect(votes, table))
+
+    built = run_together(sales.sparkSession, [partial(dimension, table) for table in DIMENSIONS])
+    return Star({FACT: facts.fact_table(sales), **dict(zip(DIMENSIONS, built))}.get)
 
 
 def build_star(raw: DataFrame, strict: bool = False) -> tuple[Star, DataFrame]:
@@ -69,9 +73,7 @@ def build_star(raw: DataFrame, strict: bool = False) -> tuple[Star, DataFrame]:
     rejected = cleaning.rejects(screened)
     if strict:
         require_empty(rejected.select("line_no", "reason", "column_name", "raw_value"), "Rows were rejected")
-    sales = cleaning.sales(screened)
-    tables = run_together(raw.sparkSession, [partial(_model, sales, table) for table in TABLES])
-    star = Star(dict(zip(TABLES, tables)).get)
+    star = _model(cleaning.sales(screened))
     require_integrity(star)
     return star, rejected
 

@@ -25,6 +25,12 @@ _UNUSED_NULL_MARKER = chr(0xFDD0) + chr(0xFDD1)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
+    """Write headered CSV. The one text that would read back as null fails the write."""
+    refusal = F.raise_error(F.lit("The text U+FDD0 U+FDD1 cannot be exported"))
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    rows = rows.withColumns(
+        {name: F.when(F.col(name) == _UNUSED_NULL_MARKER, refusal).otherwise(F.col(name)) for name in texts}
+    )
     replacing(rows, path).save(format="csv", maxRecordsPerFile=RECORDS_PER_FILE, **_DIALECT, **_WRITE_OPTIONS)
 
 
