@@ -17,10 +17,6 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state that grows with the feed belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # The JVM only interprets longer methods, so generate such a stage operator by operator instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job is many small plans with parts in common, so let them share their compiled code.

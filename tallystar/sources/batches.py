@@ -2,80 +2,172 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallystar.operators.joins import keep_listed
 from tallystar.operators.ranking import keep_first
+from tallystar.operators.reshape import union_all
 from tallystar.sources import files
 from tallystar.sources.outputs import claim
 
 COMPACT_AFTER = 30
-"""After this many batches a keyed table is written whole, so that reading it does not get ever slower."""
+"""The most folders that a read has to open."""
 
-_ADDS = "_ADDS"
-_REPLACES = "_REPLACES"
+_BATCH = "_batch"
+
+
+class _Folder(NamedTuple):
+    """A complete folder, which holds what is left of the batches ``since`` to ``batch``."""
+
+    batch: int
+    since: int
+    has_removals: int
+
+
+def _without(rows: DataFrame, removals: list[DataFrame]) -> DataFrame:
+    if not removals:
+        return rows
+    removed = union_all(removals).alias("removed")
+    same = [F.expr(f"stored.{name} <=> removed.{name}") for name in removed.columns if name != _BATCH]
+    return rows.alias("stored").join(removed, [*same, F.expr(f"stored.{_BATCH} < removed.{_BATCH}")], "left_anti")
 
 
 class BatchTable:
     """The folders ``<path>/batch=<n>``, each of which counts once a marker says that it is complete.
 
-    A batch adds its rows to the earlier ones, or replaces them all. With a ``key`` adding is an upsert: the row
-    of the latest batch holds. A batch thus costs what it changes and not what the table holds, and no finished
-    file is ever touched again.
+    A batch adds rows, and may name earlier rows that no longer count. With a ``key`` adding is an upsert: the row of
+    the latest batch holds. A batch thus costs what it changes and not what the table holds, and no finished file is
+    ever touched again. ``partition_by``, a column with few values, and ``sort_by`` let reads skip files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = COMPACT_AFTER):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        compact_after: int | None = None,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._compact_after = compact_after
-        self._schema: StructType | None = None
+        self._compact_after = compact_after or COMPACT_AFTER
+        self._partitions = [partition_by] if partition_by else []
+        self._order = [*self._partitions, *([sort_by] if sort_by else key)]
 
     def live_batches(self, before: int | None = None) -> list[int]:
-        """The complete batches from the last replacing one on. Folders of earlier batches are never read again."""
-        markers = [path.rsplit("batch=", 1)[1].split("/") for path in self._markers("*")]
-        complete = {int(batch): kind for batch, kind in markers if before is None or int(batch) < before}
-        start = max((batch for batch, kind in complete.items() if kind == _REPLACES), default=0)
-        return sorted(batch for batch in complete if batch >= start)
-
-    def write(self, batch: int, rows: DataFrame, replace: bool = False) -> None:
-        """Store a batch, unless an earlier attempt has completed it."""
-        self._schema = rows.schema
+        """The batches whose folders make up the table. All other folders are merged into these."""
+        return [folder.batch for folder in self._live(before)]
+
+    def has_batch(self, batch: int) -> bool:
+        return bool(self._complete(batch))
+
+    def write(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Store a batch, unless an earlier attempt has completed it.
+
+        Earlier rows that agree with a row of ``removed`` in its columns, which must always be the same, stop counting.
+        """
         if self.has_batch(batch):
             return
         claim(self.spark, self.path)
-        earlier = self.live_batches() if self.key and not replace else []
-        if len(earlier) >= self._compact_after:
-            versions = self._scan(earlier).unionByName(rows.withColumn("batch", F.lit(batch)))
-            rows, replace = self._latest(versions), True
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
-        files.write_marker(self.spark, f"{self.path}/batch={batch}/{_REPLACES if replace else _ADDS}")
-
-    def has_batch(self, batch: int) -> bool:
-        return bool(self._markers(batch))
+        stamp = F.lit(batch).cast("bigint")
+        rows = rows.withColumn(_BATCH, stamp)
+        removals = [] if removed is None else [removed.withColumn(_BATCH, stamp)]
+        live = self._live()
+        if not live:
+            files.write_marker(self.spark, f"{self.path}/_SCHEMA", rows.schema.json())
+        if merged := self._due_for_merging(live):
+            all_removals = removals + self._removals(merged)
+            rows = self._latest(_without(self._scan(merged), all_removals).unionByName(rows))
+            removals = removals if merged == live else all_removals
+        if removals:
+            union_all(removals).write.mode("overwrite").parquet(self._removals_path(batch))
+        laid_out = rows.sortWithinPartitions(self._order) if self._order else rows
+        writer = laid_out.write.option("partitionOverwriteMode", "static").partitionBy(self._partitions)
+        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
+        since = merged[0].since if merged else batch
+        files.write_marker(self.spark, f"{self.path}/batch={batch}/_COMPLETE-{batch}-{since}-{len(removals[:1])}")
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._scan([batch]).drop("batch")
+        """The rows that one batch added."""
+        return self._scan(self._complete(batch)).where(F.col(_BATCH) == batch).drop(_BATCH)
+
+    def removed_by(self, batch: int) -> DataFrame | None:
+        """What one batch was given as ``removed``."""
+        removals = self._removals(self._complete(batch))
+        return removals[0].where(F.col(_BATCH) == batch).drop(_BATCH) if removals else None
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now or was ``before`` a batch; ``matching`` keeps the rows with those column values."""
-        batches = self.live_batches(before)
-        if not batches:
+        """The table as it is now or was ``before`` a batch.
+
+        ``matching``, which should be cheap to read again, keeps the rows with its column values. The rest of the table
+        is skipped by range where the layout allows, and is never shuffled.
+        """
+        live = self._live(before)
+        if not live:
             raise FileNotFoundError(f"No complete batch in {self.path}")
-        rows = self._scan(batches)
+        rows = self._scan(live)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return self._latest(rows) if self.key and len(batches) > 1 else rows.drop("batch")
+            rows = keep_listed(rows.where(self._within_reach(matching)), matching)
+        rows = _without(rows, self._removals(live))
+        return (self._latest(rows) if len(live) > 1 else rows).drop(_BATCH)
+
+    def _within_reach(self, wanted: DataFrame) -> Column:
+        """A condition for the scan: the partitions of ``wanted``, each with the range of its other columns."""
+        partitions = [name for name in wanted.columns if name in self._partitions]
+        ranged = dict(wanted.drop(*partitions).dtypes)
+        if not ranged:
+            return F.col(partitions[0]).isin([value for (value,) in wanted.distinct().collect()])
+
+        def covers(row: Row) -> Column:
+            ranges = [F.col(name).between(*(F.lit(end).cast(ranged[name]) for end in row[name])) for name in ranged]
+            return reduce(and_, [F.col(name) == row[name] for name in partitions] + ranges)
+
+        ends = [F.expr(f"array(string(min({name})), string(max({name}))) AS {name}") for name in ranged]
+        return reduce(or_, map(covers, wanted.groupBy(partitions).agg(*ends).collect()), F.lit(False))
+
+    def _due_for_merging(self, live: list[_Folder]) -> list[_Folder]:
+        """At the limit, the latest folders back to the first that is no larger than all after it, new batch included.
+
+        Folders thus shrink geometrically with their age, and a large history is seldom written again.
+        """
+        if len(live) < self._compact_after:
+            return []
+        sizes = [files.size(self.spark, f"{self.path}/batch={folder.batch}") for folder in live]
+        return next(live[place:] for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]) + sizes[-1])
+
+    def _complete(self, batch: int | str) -> list[_Folder]:
+        markers = files.glob(self.spark, f"{self.path}/batch={batch}/_COMPLETE-*")
+        return sorted(_Folder(*map(int, marker.rsplit("-", 3)[1:])) for marker in markers)
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        live: list[_Folder] = []
+        for folder in reversed(self._complete("*")):
+            if before is None or folder.batch < before:
+                live.insert(0, folder)
+                before = folder.since
+        return live
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return keep_first(versions, self.key, [F.desc("batch")]).drop("batch")
+        return keep_first(versions, self.key, [F.desc(_BATCH)]) if self.key else versions
+
+    def _removals_path(self, batch: int) -> str:
+        return f"{self.path}/_removed/{batch}"
 
-    def _markers(self, batch: int | str) -> list[str]:
-        return files.glob(self.spark, f"{self.path}/batch={batch}/{{{_ADDS},{_REPLACES}}}")
+    def _removals(self, folders: list[_Folder]) -> list[DataFrame]:
+        paths = [self._removals_path(folder.batch) for folder in folders if folder.has_removals]
+        return [self.spark.read.parquet(*paths)] if paths else []
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.option("basePath", self.path).parquet(*[f"{self.path}/batch={batch}" for batch in batches])
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(files.read_marker(self.spark, f"{self.path}/_SCHEMA")))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/batch={folder.batch}" for folder in folders]).select(schema.names)

@@ -26,6 +26,12 @@ def holds_anything(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and len(file_system.listStatus(location)) > 0
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
     file_system, location = _locate(spark, path)

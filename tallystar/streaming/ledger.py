@@ -7,43 +7,64 @@ table and not in streaming state, which executors would have to hold.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.etl import cleaning
 from tallystar.etl.facts import INPUT_COLUMNS
-from tallystar.schema import RAW_COLUMNS
+from tallystar.operators.joins import keep_listed
 from tallystar.sources import files
 from tallystar.sources.batches import BatchTable
+from tallystar.sources.scratch import working_tables
 from tallystar.streaming.deliveries import for_each_batch, read_deliveries
 
 EXTRACT_BATCH = 0
 
+# What a repeat shares with its first copy: the sale id, or for a row without all keys its arrival number.
+_IDENTITY = ["kind", "identity"]
+
 
 class Intake(NamedTuple):
     """What one batch means for the tables derived from the ledger.
 
-    Normally ``entries`` are the newly seen rows. With ``from_scratch`` they are the whole ledger instead. That is so
-    for the first batch, and when deliveries come out of order and one brings an earlier copy of a recorded sale.
+    ``entries`` are the rows that now decide their sale. When deliveries come out of order, some of them are earlier
+    copies of recorded sales, and the entries that they displace are ``retracted``.
     """
 
     batch: int
+    is_first: bool
     entries: DataFrame
-    from_scratch: bool
+    retracted: DataFrame | None
+    ledger: BatchTable
 
     @property
     def sales(self) -> DataFrame:
         return cleaning.sales(self.entries)
 
+    @property
+    def retracted_sales(self) -> DataFrame:
+        return cleaning.sales(self.retracted)
+
+    @property
+    def all_sales(self) -> DataFrame:
+        """Every sale that counts once this batch is in."""
+        return cleaning.sales(self.ledger.read(before=self.batch + 1))
 
-def _screen(rows: DataFrame) -> DataFrame:
-    """Add ``identity``, which a repeat shares with its first copy: the sale id, or without all keys the arrival."""
-    by_sale, by_row = F.concat(F.lit("sale "), "sale_id"), F.concat(F.lit("row "), "arrival_no")
-    return cleaning.screen(rows).withColumn("identity", F.when(F.isnull("keyless_line_no"), by_sale).otherwise(by_row))
+    def restated(self, group: Mapping[str, Column]) -> tuple[DataFrame, DataFrame | None]:
+        """The sales to total, with their ``group`` columns, and the groups whose stored totals no longer hold.
+
+        A sale cannot be taken out of a minimum, so a group that loses one is totalled again from all that it has left.
+        """
+        new = self.sales.withColumns(group)
+        if self.retracted is None:
+            return new, None
+        groups = self.retracted_sales.withColumns(group).select(*group).distinct()
+        remaining = keep_listed(self.all_sales.withColumns(group), groups)
+        return remaining.unionByName(new.join(groups, list(group), "left_anti")), groups
 
 
 class Ledger:
@@ -53,8 +74,8 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, path: str, extra_columns: Sequence[str]):
-        self._table = BatchTable(spark, path)
-        self._columns = ["identity", "arrival_no", "fault", *INPUT_COLUMNS, *extra_columns]
+        self._table = BatchTable(spark, path, partition_by="kind", sort_by="identity")
+        self._columns = ["arrival_no", "fault", *INPUT_COLUMNS, *extra_columns]
 
     def last_batch(self) -> int | None:
         return max(self._table.live_batches(), default=None)
@@ -63,35 +84,38 @@ class Ledger:
         """Start from an extract, whose rows precede every delivery."""
         if self.last_batch() is not None and not self._table.has_batch(EXTRACT_BATCH):
             raise ValueError("The extract must be recorded before the first delivery")
-        no_arrival = ["bigint(NULL) AS arrival_no", "CAST(NULL AS timestamp_ntz) AS received_at"]
-        self._write(EXTRACT_BATCH, _screen(raw.selectExpr("line_no", *no_arrival, *RAW_COLUMNS)))
+        no_arrival = {"arrival_no": F.lit(None).cast("bigint"), "received_at": F.lit(None).cast("timestamp_ntz")}
+        self._table.write(EXTRACT_BATCH, self._entries(raw.withColumns(no_arrival)))
 
     def record_deliveries(self, rows: DataFrame) -> None:
-        """Add, as the next batch, the rows that are unseen or arrived earlier than their recorded copy."""
-        firsts = _screen(rows.selectExpr("arrival_no AS line_no", "arrival_no", "received_at", *RAW_COLUMNS))
-        last = self.last_batch()
+        """Add, as the next batch, the rows that are unseen or arrived earlier than their recorded copy.
+
+        Of the history only the ids within this batch's range are read, and only those that it repeats are shuffled.
+        """
+        firsts, last = self._entries(rows.withColumn("line_no", F.col("arrival_no"))), self.last_batch()
         if last is None:
-            self._write(EXTRACT_BATCH + 1, firsts)
+            self._table.write(EXTRACT_BATCH + 1, firsts)
             return
-        # Cutting the history down to this batch's ids first lets a small batch be broadcast to its scan, so
-        # that the history is read in two columns and never shuffled.
-        history = self._table.read(matching=firsts.select("identity"))
-        recorded = history.groupBy("identity").agg(F.min("arrival_no").alias("recorded_no"), F.lit(True).alias("seen"))
-        news = firsts.join(recorded, "identity", "left").where("seen IS NULL OR arrival_no < recorded_no")
-        self._write(last + 1, news, displaced_no="recorded_no")
-
-    def _write(self, batch: int, entries: DataFrame, displaced_no: str = "NULL") -> None:
-        self._table.write(batch, entries.selectExpr(*self._columns, f"bigint({displaced_no}) AS displaced_no"))
+        with working_tables(self._table.spark) as step:
+            firsts = step(firsts)
+            history = self._table.read(matching=firsts.select(_IDENTITY))
+            recorded = history.selectExpr(*_IDENTITY, "arrival_no AS recorded_no", "true AS seen")
+            news = step(firsts.join(recorded, _IDENTITY, "left").where("seen IS NULL OR arrival_no < recorded_no"))
+            displaced = news.where("seen").select(_IDENTITY)
+            self._table.write(last + 1, news.select(firsts.columns), None if displaced.isEmpty() else displaced)
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return cleaning.screen(rows).selectExpr(
+            "if(keyless_line_no IS NULL, 'sale', 'row') AS kind",
+            "if(keyless_line_no IS NULL, sale_id, string(arrival_no)) AS identity",
+            *self._columns,
+        )
 
     def intake(self, batch: int) -> Intake:
-        news = self._table.read_batch(batch)
-        if not self._table.live_batches(before=batch):
-            return Intake(batch, news, from_scratch=True)
-        if news.where("displaced_no IS NOT NULL").isEmpty():
-            return Intake(batch, news, from_scratch=False)
-        entries = self._table.read(before=batch + 1)
-        displaced = entries.where("displaced_no IS NOT NULL").selectExpr("identity", "displaced_no AS arrival_no")
-        return Intake(batch, entries.join(displaced, displaced.columns, "left_anti"), from_scratch=True)
+        displaced = self._table.removed_by(batch)
+        retracted = None if displaced is None else self._table.read(before=batch, matching=displaced)
+        is_first = not self._table.live_batches(before=batch)
+        return Intake(batch, is_first, self._table.read_batch(batch), retracted, self._table)
 
 
 class DeliveryJob(ABC):
@@ -106,8 +130,8 @@ class DeliveryJob(ABC):
         self.folder = folder
         self._ledger = Ledger(spark, f"{folder}/ledger", extra_columns)
 
-    def table(self, name: str, *key: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", key)
+    def table(self, name: str, *key: str, **layout: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", key, **layout)
 
     @abstractmethod
     def update(self, intake: Intake) -> None:
@@ -133,5 +157,7 @@ class DeliveryJob(ABC):
         batch = self._ledger.last_batch()
         marker = f"{self.folder}/_finished/{batch}"
         if batch is not None and not files.exists(self.spark, marker):
-            self.update(self._ledger.intake(batch))
+            intake = self._ledger.intake(batch)
+            with working_tables(self.spark) as step:
+                self.update(intake if intake.retracted is None else intake._replace(retracted=step(intake.retracted)))
             files.write_marker(self.spark, marker)

@@ -11,16 +11,16 @@ from tallystar.sources.batches import BatchTable
 from tallystar.streaming.deliveries import for_each_batch, read_deliveries
 
 
-def fault_counts(deliveries: DataFrame) -> DataFrame:
-    """Per delivery, its rows with each kind of fault and with none. Works on a stream and on a table alike.
-
-    A row that is sent again counts once. Rows are reduced to four flags before that shuffle.
-    """
+def flag_faults(deliveries: DataFrame) -> DataFrame:
+    """Each delivered row reduced to where it came from and a flag for each kind of fault."""
     flags = [has_fault(reason).alias(reason) for reason in FAULT_REASONS]
+    return with_types(deliveries).select("arrival_no", "delivery_id", "received_at", *flags)
+
+
+def fault_counts(flagged: DataFrame) -> DataFrame:
+    """Per delivery, its rows with each kind of fault and with none. A row that was sent again counts once."""
     return (
-        with_types(deliveries)
-        .select("arrival_no", "delivery_id", "received_at", *flags)
-        .dropDuplicates(["arrival_no"])
+        flagged.dropDuplicates(["arrival_no"])
         .groupBy("delivery_id")
         .agg(
             F.min("received_at").alias("received_at"),
@@ -34,25 +34,25 @@ def fault_counts(deliveries: DataFrame) -> DataFrame:
 class DeliveryQuality:
     """Upserts ``fault_counts`` into a stored table.
 
-    Spark's state store holds the arrival numbers seen and one row per delivery. A large feed needs its RocksDB
-    provider, which ``build_session`` selects, so that this state lives on disk.
+    The stream has no state. Flagged rows are stored by delivery, and a batch recounts the deliveries that it touches.
+    A row that is sent again names its first delivery, so it is recognised there however late it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._flagged = BatchTable(spark, f"{folder}/flagged_rows", sort_by="delivery_id")
         self._counts = BatchTable(spark, f"{folder}/delivery_quality", ["delivery_id"])
 
     def follow(self, landing: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Check the files of a landing folder as they arrive; without an ``interval``, those that are there now."""
-        counts = fault_counts(read_deliveries(self.spark, landing, files_per_batch))
-        return for_each_batch(counts, self.folder, self._store, interval)
-
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        if self._counts.has_batch(batch):
-            # A repeated batch is already stored, but Spark commits its state only if the rows are consumed.
-            changed.write.format("noop").mode("append").save()
-        self._counts.write(batch, changed)
+        flagged = flag_faults(read_deliveries(self.spark, landing, files_per_batch))
+        return for_each_batch(flagged, self.folder, self._store, interval)
+
+    def _store(self, flagged: DataFrame, batch: int) -> None:
+        self._flagged.write(batch, flagged)
+        touched = self._flagged.read_batch(batch).select("delivery_id") if batch else None
+        self._counts.write(batch, fault_counts(self._flagged.read(before=batch + 1, matching=touched)))
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallystar.etl import cleaning, dimensions
 from tallystar.etl.facts import fact_table
-from tallystar.schema import CALENDAR, CUSTOMER, ENTITIES, FACT, TABLES, Table
+from tallystar.schema import CALENDAR, CUSTOMER, ENTITIES, FACT, FLAW, TABLES, Table
 from tallystar.session import run_together
 from tallystar.star import Star
 from tallystar.streaming.ledger import DeliveryJob, Intake
@@ -27,9 +27,9 @@ class StarMerge(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES):
         self._entities = [table for table in tables if table in ENTITIES]
         descriptions = {name for table in self._entities for name in dimensions.voting_columns(table)}
-        super().__init__(spark, folder, ["line_no", "source", *sorted(descriptions)])
+        super().__init__(spark, folder, ["line_no", "source", FLAW, *sorted(descriptions)])
         self.quarantine = self.table("quarantine")
-        self._votes = self.table("votes")
+        self._votes = self.table("votes", partition_by="dimension", sort_by="member_id")
         self._stored = {t: self.table(t.name, t.key) if t in ENTITIES else self.table(t.name) for t in tables}
 
     def star(self) -> Star:
@@ -46,29 +46,38 @@ class StarMerge(DeliveryJob):
         run_together(self.spark, [partial(step, intake) for step in steps])
 
     def _update_quarantine(self, intake: Intake) -> None:
-        append(self.quarantine, intake, cleaning.rejects(intake.entries))
+        append(self.quarantine, intake, cleaning.rejects, "sale_id", "line_no", "reason")
 
     def _update_facts(self, intake: Intake) -> None:
-        append(self._stored[FACT], intake, fact_table(intake.sales, "arrival_no"))
+        append(self._stored[FACT], intake, lambda entries: fact_table(cleaning.sales(entries), "arrival_no"), "sale_id")
 
     def _update_entities(self, intake: Intake) -> None:
         def elect_again(table: Table) -> None:
-            def touched(votes: DataFrame) -> DataFrame:
-                return votes.where(F.col("dimension") == dimensions.dimension_label(table)).select("member_id")
-
             def derive(votes: DataFrame) -> DataFrame:
-                return dimensions.elect(dimensions.add_votes(votes), table)
+                return dimensions.elect(dimensions.add_votes(votes).where("votes > 0"), table)
 
-            rederive(self._stored[table], intake, self._votes, touched, derive)
+            member = {"dimension": F.lit(dimensions.dimension_label(table)), "member_id": F.col(table.key)}
+            rederive(self._stored[table], intake, self._votes, member, derive)
 
-        append(self._votes, intake, dimensions.count_votes(intake.sales, self._entities))
+        votes = dimensions.count_votes(intake.sales, self._entities)
+        if intake.retracted is not None:
+            withdrawn = dimensions.count_votes(intake.retracted_sales, self._entities)
+            votes = votes.union(withdrawn.withColumn("votes", -F.col("votes")))
+        self._votes.write(intake.batch, votes)
         run_together(self.spark, [partial(elect_again, table) for table in self._entities])
 
     def _update_calendar(self, intake: Intake) -> None:
-        stored, days = self._stored[CALENDAR], intake.sales.select("sale_date")
-        if not intake.from_scratch:
-            days = days.union(stored.read(before=intake.batch).select("date"))
-        stored.write(intake.batch, dimensions.calendar(days), replace=True)
+        stored = self._stored[CALENDAR]
+        if intake.is_first:
+            stored.write(intake.batch, dimensions.calendar(intake.sales))
+            return
+        earlier = stored.read(before=intake.batch)
+        if intake.retracted is None:
+            days, removed = dimensions.calendar(intake.sales.select("sale_date").union(earlier.select("date"))), None
+        else:
+            days = dimensions.calendar(intake.all_sales)
+            removed = earlier.select("date_id").join(days, "date_id", "left_anti")
+        stored.write(intake.batch, days.join(earlier, "date_id", "left_anti"), removed)
 
 
 class FactIngest(StarMerge):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.etl import cleaning
 from tallystar.etl.facts import fact_table
 from tallystar.functions.dates import period_label
 from tallystar.functions.ratios import money_sum, money_sum_or_zero
@@ -23,14 +24,15 @@ class MonthlyKpis(DeliveryJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._parts = self.table("customer_months")
+        self._parts = self.table("customer_months", partition_by="year_month")
         self._months = self.table("monthly_kpis", "year_month")
 
     def update(self, intake: Intake) -> None:
-        month = period_label(F.col("sale_date"), "month").alias("year_month")
+        month = {"year_month": period_label(F.col("sale_date"), "month")}
+        sales, restated = intake.restated(month | {"customer_id": F.col("customer_id")})
         parts = (
-            fact_table(intake.sales, "sale_date")
-            .groupBy(month, "customer_id")
+            fact_table(sales, "year_month")
+            .groupBy("year_month", "customer_id")
             .agg(
                 F.sum("net_revenue").alias("revenue"),
                 F.sum("gross_profit").alias("gross_profit"),
@@ -38,8 +40,8 @@ class MonthlyKpis(DeliveryJob):
                 F.count("*").alias("transactions"),
             )
         )
-        append(self._parts, intake, parts)
-        rederive(self._months, intake, self._parts, lambda new: new.select("year_month"), self._summarize)
+        self._parts.write(intake.batch, parts.hint("rebalance", "year_month"), restated)
+        rederive(self._months, intake, self._parts, month, self._summarize)
 
     @staticmethod
     def _summarize(parts: DataFrame) -> DataFrame:
@@ -66,7 +68,11 @@ class CustomerMetrics(DeliveryJob):
         self._customers = self.table("customer_metrics", "customer_id")
 
     def update(self, intake: Intake) -> None:
-        single_sales = fact_table(intake.sales, "sale_date").selectExpr(
+        accumulate(self._customers, intake, self._of_one_sale, self._combine)
+
+    @staticmethod
+    def _of_one_sale(sales: DataFrame) -> DataFrame:
+        return fact_table(sales, "sale_date").selectExpr(
             "customer_id",
             "net_revenue AS lifetime_revenue",
             "gross_profit AS lifetime_profit",
@@ -74,7 +80,6 @@ class CustomerMetrics(DeliveryJob):
             "sale_date AS first_purchase",
             "sale_date AS last_purchase",
         )
-        accumulate(self._customers, intake, single_sales, self._combine)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -104,11 +109,20 @@ class DailyClose(DeliveryJob):
         self._is_late = f"delay_days > {days_until_close:d}"
 
     def update(self, intake: Intake) -> None:
-        facts = fact_table(intake.sales, "sale_date", "received_at").withColumn(
-            "delay_days", F.datediff(F.col("received_at").cast("date"), "sale_date")
-        )
-        append(self.late_facts, intake, facts.where(self._is_late))
-        single_sales = facts.withColumn("late", F.expr(self._is_late)).selectExpr(
+        def late_facts(entries: DataFrame) -> DataFrame:
+            return self._delayed_facts(cleaning.sales(entries)).where(self._is_late)
+
+        append(self.late_facts, intake, late_facts, "sale_id")
+        accumulate(self._days, intake, self._of_one_sale, self._combine)
+
+    @staticmethod
+    def _delayed_facts(sales: DataFrame) -> DataFrame:
+        delay = F.datediff(F.col("received_at").cast("date"), "sale_date")
+        return fact_table(sales, "sale_date", "received_at").withColumn("delay_days", delay)
+
+    def _of_one_sale(self, sales: DataFrame) -> DataFrame:
+        facts = self._delayed_facts(sales).withColumn("late", F.expr(self._is_late))
+        return facts.selectExpr(
             "sale_date",
             "if(late, 0, 1) AS on_time_transactions",
             "if(late, 1, 0) AS late_transactions",
@@ -116,7 +130,6 @@ class DailyClose(DeliveryJob):
             "if(late, net_revenue, NULL) AS late_revenue",
             "delay_days AS max_delay_days",
         )
-        accumulate(self._days, intake, single_sales, self._combine)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The three ways in which a stored table follows the ledger."""
+"""The three ways in which a stored table follows the ledger. Each writes only the rows that a batch affects."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.sources.batches import BatchTable
 from tallystar.streaming.ledger import Intake
@@ -12,22 +13,34 @@ from tallystar.streaming.ledger import Intake
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def append(table: BatchTable, intake: Intake, rows: DataFrame) -> None:
-    """Store rows that were derived from the intake alone."""
-    table.write(intake.batch, rows, replace=intake.from_scratch)
+def append(table: BatchTable, intake: Intake, derive: Transform, *identity: str) -> None:
+    """Store the rows that ``derive`` makes of single entries, and take back those of retracted entries."""
+    removed = None if intake.retracted is None else derive(intake.retracted).select(*identity)
+    table.write(intake.batch, derive(intake.entries), removed)
 
 
-def accumulate(table: BatchTable, intake: Intake, rows: DataFrame, combine: Transform) -> None:
-    """Upsert running totals, by combining new rows of the same shape with the stored totals of their keys."""
-    if not intake.from_scratch:
-        rows = rows.unionByName(table.read(before=intake.batch, matching=rows.select(table.key).distinct()))
-    append(table, intake, combine(rows))
+def accumulate(table: BatchTable, intake: Intake, of_one_sale: Transform, combine: Transform) -> None:
+    """Upsert running totals, by combining those of the new sales with the stored totals of their keys."""
+    sales, restated = intake.restated({name: F.col(name) for name in table.key})
+    rows = of_one_sale(sales)
+    if not intake.is_first:
+        stored = table.read(before=intake.batch, matching=intake.sales.select(table.key))
+        rows = rows.unionByName(stored if restated is None else stored.join(restated, table.key, "left_anti"))
+    table.write(intake.batch, combine(rows), restated)
 
 
-def rederive(table: BatchTable, intake: Intake, parts: BatchTable, touched: Transform, derive: Transform) -> None:
+def rederive(
+    table: BatchTable, intake: Intake, parts: BatchTable, group: Mapping[str, Column], derive: Transform
+) -> None:
     """Upsert results that do not add up, such as winners and distinct counts, from stored parts that do.
 
-    ``touched`` gives the groups that this batch's parts belong to. Only those are derived again.
+    ``group`` says which parts a sale belongs to, and its last column is the key of ``table``. Only the groups of this
+    batch's new and retracted sales are derived again.
     """
-    groups = None if intake.from_scratch else touched(parts.read_batch(intake.batch)).distinct()
-    append(table, intake, derive(parts.read(before=intake.batch + 1, matching=groups)))
+    columns = [column.alias(name) for name, column in group.items()]
+    touched, removed = intake.sales.select(columns), None
+    if intake.retracted is not None:
+        touched = touched.union(intake.retracted_sales.select(columns))
+        removed = intake.retracted_sales.select(columns[-1]).toDF(*table.key).distinct()
+    current = parts.read(before=intake.batch + 1, matching=None if intake.is_first else touched)
+    table.write(intake.batch, derive(current), removed)

@@ -1,11 +1,14 @@
+import csv
 from datetime import date
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallystar.schema import CALENDAR, RAW_COLUMNS, SELLER, TABLES
-from tallystar.sources import dataset, fact_store, raw_csv, scratch, star_csv
+from tallystar.sources import dataset, fact_store, files, raw_csv, scratch, star_csv
 from tallystar.sources.batches import BatchTable
 from tests.awkward import EMOJI
 from tests.builders import csv_lines, fact, frame, raw_sale, small_warehouse, write_dataset
@@ -31,14 +34,37 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\r\n".join(first), encoding="utf-8-sig")
     (tmp_path / "b.csv").write_text("\n" + "\n\n".join(second))
 
-    raw_files = raw_csv.RawFiles(raw_csv.read_lines(spark, str(tmp_path)))
-    assert rows_of(raw_files.rows(lines_per_block=2), "sale_id", "row_no", "city", "state") == [
+    raw_files = raw_csv.RawFiles(raw_csv.read_lines(spark, str(tmp_path)), lines_per_block=2)
+    assert rows_of(raw_files.rows(), "sale_id", "row_no", "city", "state") == [
         ("A1", 1, 'São "Zé", PE', "PE"),
         ("A2", 2, None, "PE"),
         ("A3", 3, " NA", "PE"),
         ("B1", 1, "Recife", None),
     ]
-    assert rows_of(raw_files.surplus_lines(), "line_no", "line_text") == [(3, first[2])]
+    assert rows_of(raw_files.flawed_records(), "line_no", "line_text") == [(3, first[2])]
+
+
+def test_quoted_line_breaks_are_kept_across_splits_and_blocks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"})
+    random, expected = Random(1), []
+    for name, line_end in {"a.csv": "\n", "b.csv": "\r\n", "c.csv": "\r"}.items():
+        texts = [["".join(random.choices(['"', ",", "\n", "\r\n", "é"], k=4)) for _ in range(2)] for _ in range(150)]
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL)
+            writer.writerows([["city", "sale_id", "state"], *((city, name, state) for city, state in texts)])
+        expected += [(name, number, *values) for number, values in enumerate(texts, 1)]
+
+    raw_files = raw_csv.RawFiles(raw_csv.read_lines(spark, str(tmp_path)), lines_per_block=3)
+    assert_same_rows(rows_of(raw_files.rows(), "sale_id", "row_no", "city", "state"), expected)
+
+
+def test_a_quote_that_never_closes_is_reported_and_swallows_nothing(spark, tmp_path):
+    lines = ["sale_id,city", 'A,15" wide', 'B,"open', "C,plain", 'D,"quoted"', 'E,"two', 'lines"', 'F,"open', "G,last"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    raw_files = raw_csv.RawFiles(raw_csv.read_lines(spark, str(tmp_path)))
+    sound = {"A": '15" wide', "C": "plain", "D": "quoted", "E": "two\nlines", "G": "last"}
+    assert dict(rows_of(raw_files.rows(), "sale_id", "city")) == sound
+    assert rows_of(raw_files.flawed_records(), "line_no", "reason") == [(3, "unclosed_quote"), (8, "unclosed_quote")]
 
 
 def test_missing_input_stops_a_read(spark, tmp_path):
@@ -54,6 +80,11 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(star_csv.read_csv(spark, str(tmp_path / "out"), ddl).collect(), rows)
 
 
+def test_the_one_text_that_would_read_back_as_null_is_not_exported(spark, tmp_path):
+    with pytest.raises(PySparkException, match="cannot be exported"):
+        star_csv.write_csv(frame(spark, [(chr(0xFDD0) + chr(0xFDD1),)], "text string"), str(tmp_path / "out"))
+
+
 def test_an_export_reads_back_row_for_row_and_replaces_only_its_own_tables(spark, awkward_dataset, tmp_path):
     (tmp_path / "notes.csv").write_text("kept")
     star_csv.write_csv(frame(spark, [(99, "Old", "Z")], SELLER.ddl), f"{tmp_path}/dim_seller")
@@ -109,6 +140,23 @@ def test_batches_upsert_once_and_are_compacted(spark, tmp_path):
     assert rows_of(table.read(before=10)) == [("a", 1), ("b", 1)]
 
 
+def test_removed_rows_stay_gone_while_folders_are_merged_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), compact_after=3)
+    table.write(0, spark.range(100_000))
+    for batch in range(1, 7):
+        table.write(batch, spark.range(batch, batch + 1, 1, 1), removed=spark.range(batch - 1, batch + 1, 1, 1))
+        assert len(table.live_batches()) <= 3 and table.live_batches()[0] == 0
+    assert rows_of(table.read().where("id < 9")) == [(6,), (7,), (8,)]
+    assert (rows_of(table.read_batch(5)), rows_of(table.removed_by(5))) == ([(5,)], [(4,), (5,)])
+
+
+def test_working_tables_are_removed_when_their_job_ends(spark):
+    with scratch.working_tables(spark) as step:
+        [working] = step(spark.range(0, 3, 1, 1)).inputFiles()
+        lasting = scratch.stage(spark.read.parquet(working))
+    assert not files.exists(spark, working) and lasting.count() == 3
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark):
     staged = scratch.stage(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallystar.plans.rebuild import build_star
-from tallystar.schema import TABLES
+from tallystar.schema import TABLES, TEXT_COLUMNS
 from tallystar.sources import dataset
 from tallystar.sources.batches import BatchTable
 from tallystar.streaming.quality import DeliveryQuality
@@ -15,7 +15,7 @@ from tallystar.streaming.star import CustomerDimension, FactIngest, StarMerge
 from tallystar.streaming.totals import CustomerMetrics, DailyClose, MonthlyKpis
 from tests.awkward import awkward_tables
 from tests.builders import arrow_table, delivered, extract, frame, raw_sale
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, scanned_columns, shuffled_bytes
 
 DELIVERIES = sorted(awkward_tables()["raw_deliveries"], key=lambda row: row["arrival_no"])
 
@@ -97,6 +97,58 @@ def test_a_merged_star_equals_a_full_rebuild(spark, tmp_path):
     assert rows_of(job.quarantine.read()) == rows_of(rejected)
 
 
+def test_an_earlier_copy_rewrites_only_what_it_affects_and_still_equals_a_rebuild(spark, tmp_path):
+    others = [raw_sale(f"S{number}", customer_id=str(number % 5)) for number in range(50)]
+    displaced = [raw_sale("A", customer_id="99", product_id="11", sale_date="2024-01-20"), raw_sale("B", quantity="x")]
+    earlier = [raw_sale("A", city="Natal", sale_date="2024-01-16"), raw_sale("B")]
+    rows = [delivered(number, sale) for number, sale in enumerate([*earlier, *others, *displaced], 1)]
+    job = StarMerge(spark, str(tmp_path))
+    for batch in (rows[2:], rows[:2]):
+        job.merge(frame(spark, batch, dataset.DELIVERY_SCHEMA))
+
+    written = {table.name: job.table(table.name).read_batch(2).count() for table in TABLES}
+    assert written == dict.fromkeys(written, 1) | {"fact_sales": 2, "dim_date": 0}
+    rebuilt, _ = build_star(extract(spark, *earlier, *others, *displaced))
+    for table in TABLES:
+        assert rows_of(job.star()[table], *table.columns) == rows_of(rebuilt[table])
+    assert rows_of(job.quarantine.read()) == []
+
+
+def test_a_ledger_reads_no_description_and_a_batch_does_not_shuffle_it(spark, tmp_path, configure, monkeypatch):
+    sale = extract(spark, raw_sale("A")).drop("line_no", "sale_id")
+    history = sale.selectExpr("explode(sequence(1L, 50000L)) AS line_no", "*")
+    history.selectExpr("*", "md5(string(line_no)) AS sale_id").write.parquet(f"{tmp_path}/extract")
+    job, scans, write = MonthlyKpis(spark, f"{tmp_path}/out"), [], BatchTable.write
+
+    def note_scans_and_write(table, batch, rows, *removed):
+        scans.extend(scanned_columns(rows))
+        write(table, batch, rows, *removed)
+
+    monkeypatch.setattr(BatchTable, "write", note_scans_and_write)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    seeding = shuffled_bytes(spark, lambda: job.seed(spark.read.parquet(f"{tmp_path}/extract")))
+    assert scans[0] & set(TEXT_COLUMNS) == {"channel", "order_status"}
+
+    both_ends = frame(spark, [delivered(1, raw_sale("0")), delivered(2, raw_sale("z"))], dataset.DELIVERY_SCHEMA)
+    assert shuffled_bytes(spark, lambda: job.merge(both_ends)) < seeding / 100
+    assert rows_of(job.result(), "transactions") == [(50_002,)]
+
+
+def test_many_batches_leave_few_folders_no_state_and_a_late_repeat_counted_once(spark, land, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallystar.sources.batches.COMPACT_AFTER", 2)
+    rows = [delivered(number, raw_sale(str(number)), delivery_id=number) for number in range(4)]
+    for row in [*rows, rows[0]]:
+        landing = land([row])
+    quality, ingest = DeliveryQuality(spark, f"{tmp_path}/quality"), FactIngest(spark, f"{tmp_path}/ingest")
+    for query in [job.follow(landing, files_per_batch=1) for job in (quality, ingest)]:
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+    assert rows_of(quality.result(), "delivery_id", "row_count") == [(number, 1) for number in range(4)]
+    assert rows_of(ingest.result(), "sale_id") == [(str(number),) for number in range(4)]
+    tables = [BatchTable(spark, str(schema.parent)) for schema in tmp_path.glob("*/*/_SCHEMA")]
+    assert len(tables) == 5 and all(len(table.live_batches()) <= 2 for table in tables)
+
+
 def test_facts_received_after_the_close_go_to_the_side_output(spark, tmp_path):
     job = DailyClose(spark, str(tmp_path))
     just_in_time = delivered(1, raw_sale("A"), received_at=datetime(2024, 1, 18, 23, 59))
