@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.status import is_return
 from tallystar.operators.joins import lookup
+from tallystar.schema import CALENDAR, CUSTOMER, FACT, PRODUCT, Table
+from tallystar.session import run_together
 from tallystar.sources.scratch import stage
 from tallystar.star import Star
 
@@ -21,11 +24,11 @@ PRIOR_RETURNS = 4.0
 """How many returns' worth of evidence it takes to move a factor halfway from 1 to what was observed."""
 
 
-def _with_rate(rows: DataFrame, base_rate: float, factors: dict[str, DataFrame], spread_by: str) -> DataFrame:
+def _rate(base_rate: float, traits: Iterable[str]) -> Column:
     rate = F.lit(base_rate)
-    for trait in factors:
+    for trait in traits:
         rate = rate * F.coalesce(f"{trait}_factor", F.lit(1.0))
-    return lookup(rows, factors, spread_by, how="left").withColumn("rate", F.least(rate, F.lit(1.0)))
+    return F.least(rate, F.lit(1.0))
 
 
 def _cells(rows: DataFrame, traits: Sequence[str]) -> DataFrame:
@@ -44,20 +47,38 @@ def _fit(training: DataFrame) -> tuple[float, dict[str, DataFrame]]:
     factor = (F.sum("returns") + PRIOR_RETURNS) / (F.sum(F.col("facts") * F.col("rate")) + PRIOR_RETURNS)
     factors: dict[str, DataFrame] = {}
     for trait in TRAITS:
-        so_far = _with_rate(broad if trait in broad.columns else narrow, base_rate, factors, spread_by="cell")
+        cells = lookup(broad if trait in broad.columns else narrow, factors, spread_by="cell", how="left")
+        so_far = cells.withColumn("rate", _rate(base_rate, factors))
         factors[trait] = stage(so_far.groupBy(trait).agg(factor.alias(f"{trait}_factor")))
     return base_rate, factors
 
 
+def _with_traits(facts: DataFrame) -> DataFrame:
+    traits = {"sales_channel": F.lower("channel"), "discount_band": F.floor(F.col("discount_pct") * 20)}
+    return facts.withColumns({"is_return": is_return(), **traits})
+
+
 def score_return_risk(star: Star, scored_days: int = SCORED_DAYS) -> DataFrame:
-    """Score the facts of the calendar's last days with a model fitted on all earlier ones."""
-    facts = star.facts("date", "category", "segment").withColumns(
-        {
-            "is_return": is_return(),
-            "sales_channel": F.lower("channel"),
-            "discount_band": F.floor(F.col("discount_pct") * 20),
-        }
-    )
-    is_scored = F.col("date") > star.last_day - scored_days
-    scored = _with_rate(facts.where(is_scored), *_fit(facts.where(~is_scored)), spread_by="sale_id")
-    return scored.select("sale_id", "is_return", F.col("rate").alias("return_probability"))
+    """Score the facts of the calendar's last days with a model fitted on all earlier ones.
+
+    Each part reads only its own days. Factors are attached to products and customers before those meet the facts.
+    """
+    last_trained = star.last_day - scored_days
+    training = star.between(star.first_day, last_trained).facts("date", "category", "segment")
+    base_rate, factors = _fit(_with_traits(training))
+
+    def with_factors(table: Table, *traits: str) -> DataFrame:
+        members = star[table].select(*dict.fromkeys([table.key, *traits]), F.lit(True).alias(f"{table.key}_found"))
+        return lookup(members, {trait: factors[trait] for trait in traits}, spread_by=table.key, how="left")
+
+    tables = {
+        "date_id": with_factors(CALENDAR),
+        "product_id": with_factors(PRODUCT, "category", "product_id"),
+        "customer_id": with_factors(CUSTOMER, "segment"),
+    }
+    tables = dict(zip(tables, run_together(training.sparkSession, [partial(stage, rows) for rows in tables.values()])))
+    of_facts = {trait: factors[trait] for trait in ("sales_channel", "discount_band")}
+    latest = _with_traits(star.between(last_trained + 1, star.last_day)[FACT])
+    scored = lookup(latest, tables | of_facts, spread_by="sale_id", how="left")
+    matched = scored.where(" AND ".join(f"{key}_found" for key in tables))
+    return matched.select("sale_id", "is_return", _rate(base_rate, factors).alias("return_probability"))

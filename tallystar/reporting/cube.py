@@ -11,56 +11,45 @@ from tallystar.functions.ratios import money_sum, ratio
 from tallystar.reporting.measures import from_totals
 from tallystar.star import Star
 
-_MONEY = {
-    "revenue": "net_revenue",
-    "gross_revenue": "gross_revenue",
-    "gross_profit": "gross_profit",
-    "total_cost": "total_cost",
+_MONEY = ("revenue", "gross_revenue", "gross_profit", "total_cost")
+_SUMS = {
+    "revenue": "sum(net_revenue)",
+    "gross_revenue": "sum(gross_revenue)",
+    "gross_profit": "sum(gross_profit)",
+    "total_cost": "sum(total_cost)",
+    "units": "sum(net_quantity)",
+    "transactions": "count(*)",
+    "discount_sum": "sum(discount_pct)",
+    "discount_count": "count(discount_pct)",
 }
 
 
-def _additive_totals(facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Sums roll up, so only the finest cells, and not the facts, are repeated for every subset."""
-    finest = facts.groupBy(*attributes).agg(
-        *[F.sum(column).alias(name) for name, column in _MONEY.items()],
-        F.sum("net_quantity").alias("units"),
-        F.count("*").alias("transactions"),
-        F.sum("discount_pct").alias("discount_sum"),
-        F.count("discount_pct").alias("discount_count"),
-    )
-    return finest.cube(*attributes).agg(
-        F.grouping_id().alias("subset"),
-        *[money_sum(name).alias(name) for name in _MONEY],
-        F.sum("units").alias("units"),
-        F.sum("transactions").alias("transactions"),
-        ratio(F.sum("discount_sum"), F.sum("discount_count")).alias("avg_discount"),
-    )
-
-
-def _active_customers(facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Distinct counts do not roll up, but sets do. Here a set is a 64-bit mask per 64 neighbouring ids.
+def cube(star: Star, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Base measures for every subset of the attributes; those outside a row's subset are null.
 
-    The count stays exact, and up to 64 times fewer rows are repeated and shuffled than with one per customer.
+    The facts are read once, into the finest cells, and only those are repeated for every subset. Sums roll up.
+    Distinct counts do not, but sets do: here a set of customers is a 64-bit mask per 64 neighbouring ids.
     """
-    masks = facts.groupBy(*attributes, F.shiftright("customer_id", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(customer_id & 63)))").alias("mask")
+    finest = (
+        star.facts(*attributes)
+        .groupBy(*attributes, F.shiftright("customer_id", 6).alias("word"))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, int(customer_id & 63)))").alias("mask"),
+            *[F.expr(total).alias(name) for name, total in _SUMS.items()],
+        )
     )
-    names = ", ".join(attributes)
-    merged = facts.sparkSession.sql(
+    names, sums = ", ".join(attributes), ", ".join(f"sum({name}) AS {name}" for name in _SUMS)
+    by_word = finest.sparkSession.sql(
         f"""
-        SELECT {names}, grouping_id() AS subset, bit_count(bit_or(mask)) AS customers
-        FROM {{masks}}
+        SELECT {names}, grouping_id() AS subset, bit_count(bit_or(mask)) AS active_customers, {sums}
+        FROM {{finest}}
         GROUP BY word, CUBE({names})
         """,
-        masks=masks,
+        finest=finest,
+    )
+    totals = by_word.groupBy(*attributes, "subset").agg(
+        *[money_sum(name).alias(name) for name in _MONEY],
+        *[F.sum(name).alias(name) for name in ("units", "transactions", "active_customers")],
+        ratio(F.sum("discount_sum"), F.sum("discount_count")).alias("avg_discount"),
     )
-    return merged.groupBy(*attributes, "subset").agg(F.sum("customers").alias("active_customers"))
-
-
-def cube(star: Star, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Base measures for every subset of the attributes; those outside a row's subset are null."""
-    facts = star.facts(*attributes)
-    cell = F.struct(*attributes, "subset").alias("cell")
-    customers = _active_customers(facts, attributes).select(cell, "active_customers")
-    totals = _additive_totals(facts, attributes).select("*", cell).join(customers, "cell")
     return from_totals(totals, attributes, measures)

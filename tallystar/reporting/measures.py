@@ -108,9 +108,10 @@ def from_totals(totals: DataFrame, keys: Sequence[str], names: Sequence[str]) ->
 
 
 def summarize(facts: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Base measures for each group of facts."""
+    """Base measures for each group of facts, or of rows that each total ``FACT_COUNT`` facts."""
     totals = totals_behind(names)
     if shifted := [name for name in names if name not in BASE_MEASURES]:
         raise ValueError(f"{shifted} need a calendar; use tallystar.reporting.slices.evaluate")
     aggregates = [total.aggregate(F.col(total.column)).alias(name) for name, total in totals.items()]
-    return from_totals(facts.withColumn(FACT_COUNT, F.lit(1)).groupBy(*by).agg(*aggregates), by, names)
+    counted = facts if FACT_COUNT in facts.columns else facts.withColumn(FACT_COUNT, F.lit(1))
+    return from_totals(counted.groupBy(*by).agg(*aggregates), by, names)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.ratios import money_sum, ratio
-from tallystar.reporting.measures import summarize
+from tallystar.operators.reshape import labelled_rows, union_all
+from tallystar.reporting.measures import FACT_COUNT, summarize
 from tallystar.reporting.slices import evaluate
-from tallystar.schema import FACT, PRODUCT
-from tallystar.star import Star
+from tallystar.schema import CUSTOMER, FACT, PRODUCT
+from tallystar.star import ATTRIBUTES, Star
 
 HEADLINES = ("revenue", "gross_profit", "margin", "transactions")
 CHANGES = ("revenue_yoy", "profit_yoy", "margin_yoy", "transactions_yoy")
@@ -50,13 +51,29 @@ def cards(star: Star, by: Sequence[str] = (), measures: Sequence[str] = HEADLINE
     return evaluate(star, measures, by, CARD_GRAINS)
 
 
-def breakdowns(facts: DataFrame, members: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
-    """Measures by several dimensions at once, each given as a SQL expression, from one scan of the facts."""
-    axes = {f"by_{dimension}": F.expr(f"string({member})") for dimension, member in members.items()}
-    labelled = [F.col(axis).alias(dimension) for axis, dimension in zip(axes, members)]
-    amounts = [name for name in FACT.columns if name not in members]
-    stacked = facts.withColumns(axes).unpivot(amounts, labelled, "dimension", "member")
-    return summarize(stacked, ["dimension", "member"], measures)
+def _totalled(facts: DataFrame, *by: str) -> DataFrame:
+    amounts = [F.sum(name).alias(name) for name in ("net_revenue", "gross_profit")]
+    return facts.groupBy(*by).agg(*amounts, F.count("*").alias(FACT_COUNT))
+
+
+def breakdowns(star: Star, members: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
+    """Measures of revenue, profit and transactions by several attributes, over the facts that have them all.
+
+    One pass totals the facts by each id where they lie. Only those totals are shuffled and given their names.
+    """
+    tables = {label: ATTRIBUTES[name] for label, name in members.items() if ATTRIBUTES[name] != FACT}
+    axes = {table.key: [F.col(table.key), F.lit(None).cast("string")] for table in tables.values()}
+    axes |= {label: [F.lit(0).cast("bigint"), F.col(name)] for label, name in members.items() if label not in tables}
+    facts = star.facts(matching=list(tables.values()))
+    totals = _totalled(facts.select("*", labelled_rows(axes, ["axis", "id", "value"])), "axis", "id", "value")
+    names = union_all(
+        star[table].select(F.lit(table.key), table.key, F.lit(label), members[label]).toDF("axis", "id", "of", "name")
+        for label, table in tables.items()
+    )
+    named = totals.join(names, ["axis", "id"], "left").withColumns(
+        {"dimension": F.coalesce("of", "axis"), "member": F.coalesce("name", "value")}
+    )
+    return summarize(named, ["dimension", "member"], measures)
 
 
 def overview_breakdowns(star: Star) -> DataFrame:
@@ -67,7 +84,7 @@ def overview_breakdowns(star: Star) -> DataFrame:
         "region": "region",
         "seller": "seller_name",
     }
-    return breakdowns(star.facts(*members.values()), members, HEADLINES)
+    return breakdowns(star, members, HEADLINES)
 
 
 def sales_breakdowns(star: Star) -> DataFrame:
@@ -78,7 +95,7 @@ def sales_breakdowns(star: Star) -> DataFrame:
         "channel": "channel",
         "month": "year_month",
     }
-    return breakdowns(star.facts(*members.values()), members, ["revenue", "gross_profit", "margin"])
+    return breakdowns(star, members, ["revenue", "gross_profit", "margin"])
 
 
 def discount_vs_revenue(star: Star) -> DataFrame:
@@ -86,14 +103,17 @@ def discount_vs_revenue(star: Star) -> DataFrame:
 
 
 def customer_product_breakdowns(star: Star) -> DataFrame:
+    """Facts are totalled per customer and month before they meet the customers, and products need no join at all."""
+    facts, keys = star.facts("year_month", matching=[CUSTOMER, PRODUCT]), ["dimension", "member"]
+    months = _totalled(facts, "customer_id", "year_month").join(star[CUSTOMER], "customer_id")
     members = {
-        "customer": "customer_id",
-        "segment": "segment",
-        "product": "product_id",
-        "segment_month": "concat(segment, '|', year_month)",
+        "customer": [F.expr("string(customer_id)")],
+        "segment": [F.col("segment")],
+        "segment_month": [F.expr("concat(segment, '|', year_month)")],
     }
-    facts = star.facts("segment", "year_month", matching=[PRODUCT])
-    return breakdowns(facts, members, ["revenue", "gross_profit", "transactions", "active_customers"])
+    measures = ["revenue", "gross_profit", "transactions", "active_customers"]
+    products = summarize(facts, ["product_id"], measures).selectExpr("'product'", "string(product_id)", *measures)
+    return summarize(months.select("*", labelled_rows(members, keys)), keys, measures).union(products)
 
 
 def price_vs_profit(star: Star) -> DataFrame:

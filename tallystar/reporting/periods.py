@@ -25,6 +25,9 @@ PRIOR_YEAR = "in_prior_year"
 PRIOR_MONTH = "in_prior_month"
 YEAR_TO_DATE = "in_year_to_date"
 
+MAX_BROADCAST_ROWS = 500_000
+"""The largest bridge that is broadcast: some 85 years of days at all four grains."""
+
 _MONTHS_BACK = {PRIOR_YEAR: 12, PRIOR_MONTH: 1}
 _CELLS_PER_GRAIN = 4_000_000  # More than there are days with a four-digit year.
 
@@ -37,16 +40,20 @@ class Periods:
 
     def __init__(self, calendar: DataFrame, attributes: Sequence[str], grains: Sequence[str], where: Filters):
         self._labels = [*attributes, "grain", "period"]
-        self._is_small = fits_broadcast(calendar)
+        # In each grain a day is needed by its own cell, by about one more for each comparison, and by a year to date.
+        rows_per_day = max(len(grains), 1) * (len(_MONTHS_BACK) + 2)
+        self.is_small = fits_broadcast(calendar) and calendar.count() * rows_per_day <= MAX_BROADCAST_ROWS
         periods = {grain: period_label(F.col("date"), grain) for grain in grains} or {"all": F.lit("all")}
         numbered = {grain: [periods[grain], F.lit(place * _CELLS_PER_GRAIN)] for place, grain in enumerate(periods)}
         shown = apply_filters(calendar, where).select(
             F.col("date").alias("shown_day"), *attributes, labelled_rows(numbered, ["grain", "period", "first_cell"])
         )
         in_time = Window.partitionBy("grain").orderBy("last_day")
+        same_cell = Window.partitionBy(*self._labels)
         self._days = (
             shown.repartition("grain")
-            .withColumn("last_day", F.max("shown_day").over(Window.partitionBy(*self._labels)))
+            .withColumn("first_day", F.min("shown_day").over(same_cell))
+            .withColumn("last_day", F.max("shown_day").over(same_cell))
             .withColumn("cell", F.col("first_cell") + F.dense_rank().over(in_time) - 1)
         )
         self._cells = self._days.where("shown_day = last_day").withColumns(
@@ -58,8 +65,8 @@ class Periods:
         )
 
     def _beside_facts(self, table: DataFrame) -> DataFrame:
-        """Broadcast a table with a few rows per calendar day, provided the calendar itself is small enough."""
-        return F.broadcast(table) if self._is_small else table
+        """Broadcast a table no larger than the bridge if that is small. If not, forbid it: Spark would try."""
+        return F.broadcast(table) if self.is_small else table.hint("merge")
 
     def _days_in(self, span: str) -> list[Column]:
         """The first and last day that a shown day brings into a span.
@@ -71,8 +78,8 @@ class Periods:
         if span == CURRENT:
             return [day, day]
         earlier = F.add_months(day, -_MONTHS_BACK[span])
-        by_date = (F.col("grain") == "day") | F.lit("date" in self._labels or "date_id" in self._labels)
-        return [earlier, F.when(~by_date & (day == F.last_day(day)), F.last_day(earlier)).otherwise(earlier)]
+        is_extended = (F.col("first_day") < F.col("last_day")) & (day == F.last_day(day))
+        return [earlier, F.when(is_extended, F.last_day(earlier)).otherwise(earlier)]
 
     def bridge(self, spans: Collection[str]) -> DataFrame:
         """One row per ``cell`` and ``sale_day``, with a flag for each span.

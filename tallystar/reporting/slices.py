@@ -7,24 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import date_key
 from tallystar.reporting.measures import FACT_COUNT, from_totals, summarize, totals_behind
 from tallystar.reporting.periods import CURRENT, YEAR_TO_DATE, Periods
-from tallystar.schema import CALENDAR, FACT
-from tallystar.star import Filters, Star, apply_filters, day_span
+from tallystar.schema import CALENDAR
+from tallystar.star import Filters, Star
 
 
 def _in_calendar(attribute: str) -> bool:
     return attribute in CALENDAR.columns
 
 
-def _narrowed(star: Star, calendar_filters: Filters, months_back: int) -> Star:
-    """Turn calendar filters into a range of date keys, which the fact scan can use to skip files."""
-    if not calendar_filters:
-        return star
-    first, last = day_span(apply_filters(star[CALENDAR], calendar_filters))
-    in_reach = F.col("date_id").between(date_key(F.add_months(first, -months_back)), date_key(last))
-    return star.replace(FACT, star[FACT].where(in_reach))
+def _key(attribute: str) -> str:
+    """Facts are grouped by copies of their attributes, since the original may be summed or be a measure's namesake."""
+    return attribute if _in_calendar(attribute) else f"by_{attribute}"
+
+
+def _with_keys(facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return facts.withColumns({_key(name): F.col(name) for name in attributes})
+
+
+def _over_time(
+    star: Star, measures: Sequence[str], by: Sequence[str], grains: Sequence[str], where: Filters, every_period: bool
+) -> DataFrame:
+    totals = totals_behind(measures)
+    spans = {total.span for total in totals.values()}
+    calendar_filters = {name: wanted for name, wanted in where.items() if _in_calendar(name)}
+    member_filters = {name: wanted for name, wanted in where.items() if not _in_calendar(name)}
+    periods = Periods(star[CALENDAR], [name for name in by if _in_calendar(name)], grains, calendar_filters)
+
+    attributes = [name for name in by if not _in_calendar(name)]
+    members = list(map(_key, attributes))
+    in_reach = star.around(calendar_filters, months_back=0 if spans == {CURRENT} else 12)
+    facts = _with_keys(in_reach.facts("date", *attributes, where=member_filters), attributes)
+    facts = facts.withColumnRenamed("date", "sale_day").withColumn(FACT_COUNT, F.lit(1))
+    if (len(grains) > 1 or not periods.is_small) and all(total.is_additive for total in totals.values()):
+        # Daily totals are far fewer rows to repeat for every grain, and a busy day cannot overload a shuffled join.
+        columns = sorted({total.column for total in totals.values()})
+        facts = facts.groupBy(*members, "sale_day").agg(*[F.sum(name).alias(name) for name in columns])
+    aggregates = [
+        total.aggregate(F.when(F.col(total.span), F.col(total.column))).alias(name) for name, total in totals.items()
+    ]
+    summed = facts.join(periods.bridge(spans), "sale_day").groupBy(*members, "cell").agg(*aggregates)
+
+    running = [name for name, total in totals.items() if total.span == YEAR_TO_DATE]
+    if running or every_period:
+        summed = periods.carry_forward(summed, members, running, every_period)
+    return from_totals(periods.label(summed), [*map(_key, by), *(["grain", "period"] if grains else [])], measures)
 
 
 def evaluate(
@@ -38,7 +66,7 @@ def evaluate(
     """Answer a request against the semantic model in a single pass over the facts.
 
     :param measures: names from ``measures.MEASURES``.
-    :param by: names from ``star.ATTRIBUTES``.
+    :param by: names from ``star.ATTRIBUTES``. One that is also asked for as a measure comes out as ``by_<name>``.
     :param grains: any of day, month, quarter and year. They add the columns ``grain`` and ``period``.
     :param where: filters on any attributes. Those on the calendar choose the days that are shown, and never
         hide the earlier days that a comparison or a year to date needs.
@@ -47,29 +75,9 @@ def evaluate(
     A partial period is compared with the same dates of the earlier one. There is a row wherever a member has
     facts in the period itself or in a span that one of the measures looks at.
     """
-    where = where or {}
-    totals = totals_behind(measures)
-    spans = {total.span for total in totals.values()}
-    calendar_filters = {name: wanted for name, wanted in where.items() if _in_calendar(name)}
-    star = _narrowed(star, calendar_filters, months_back=0 if spans == {CURRENT} else 12)
-    if spans == {CURRENT} and not grains and not every_period:
-        return summarize(star.facts(*by, where=where), by, measures)
-
-    members = [name for name in by if not _in_calendar(name)]
-    member_filters = {name: wanted for name, wanted in where.items() if not _in_calendar(name)}
-    periods = Periods(star[CALENDAR], [name for name in by if _in_calendar(name)], grains, calendar_filters)
-    facts = star.facts("date", *members, where=member_filters).withColumnRenamed("date", "sale_day")
-    facts = facts.withColumn(FACT_COUNT, F.lit(1))
-    if len(grains) > 1 and all(total.is_additive for total in totals.values()):
-        # Every grain repeats each row for each span, so it pays to make the rows daily totals first.
-        columns = sorted({total.column for total in totals.values()})
-        facts = facts.groupBy(*members, "sale_day").agg(*[F.sum(name).alias(name) for name in columns])
-    aggregates = [
-        total.aggregate(F.when(F.col(total.span), F.col(total.column))).alias(name) for name, total in totals.items()
-    ]
-    summed = facts.join(periods.bridge(spans), "sale_day").groupBy(*members, "cell").agg(*aggregates)
-
-    running = [name for name, total in totals.items() if total.span == YEAR_TO_DATE]
-    if running or every_period:
-        summed = periods.carry_forward(summed, members, running, every_period)
-    return from_totals(periods.label(summed), [*by, "grain", "period"] if grains else by, measures)
+    where, by = where or {}, list(dict.fromkeys(by))
+    if grains or every_period or any(total.span != CURRENT for total in totals_behind(measures).values()):
+        answer = _over_time(star, measures, by, grains, where, every_period)
+    else:
+        answer = summarize(_with_keys(star.facts(*by, where=where), by), list(map(_key, by)), measures)
+    return answer.withColumnsRenamed({_key(name): name for name in by if name not in measures})

@@ -13,12 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.ratios import rounded_quotient_sql
 from tallystar.operators.joins import broadcast_if_small
-from tallystar.schema import CALENDAR, FACT, TABLES, TOTAL_MONEY, Table
+from tallystar.schema import CALENDAR, FACT, MONTH, TABLES, TOTAL_MONEY, Table
 from tallystar.star import Star
 
 MONTHLY_MARGIN = f"if(revenue = 0, 0, {rounded_quotient_sql('100 * gross_profit', 'revenue')})"
 """Margin in percent. Unlike in the standard reports, a month without revenue shows 0 and not null."""
 
+_DATED_FACTS = "{fact_sales} JOIN {dim_date} USING (date_id)"
+
+# The same rows from facts stored by month. Joining on what the partition says of the month, too, turns a filter on
+# these calendar columns into one on the partitions.
+_DATED_STORED_FACTS = f"""(
+        SELECT *, smallint({MONTH} DIV 100) AS year, smallint({MONTH} % 100) AS month_number,
+               overlay(lpad({MONTH}, 6, '0') PLACING '-' FROM 5 FOR 0) AS year_month
+        FROM {{fact_sales}}
+    ) JOIN {{dim_date}} USING (date_id, year, month_number, year_month)"""
+
 SALES_MONTHLY = f"""
 SELECT year, month_number, month_name, year_month, revenue, gross_profit, {MONTHLY_MARGIN} AS margin_pct,
        units, transactions, active_customers
@@ -26,7 +36,7 @@ FROM (
     SELECT year, month_number, month_name, year_month, sum(net_revenue) AS revenue,
            sum(gross_profit) AS gross_profit, sum(net_quantity) AS units, count(*) AS transactions,
            count(DISTINCT customer_id) AS active_customers
-    FROM {{fact_sales}} JOIN {{dim_date}} USING (date_id)
+    FROM {_DATED_FACTS}
     GROUP BY ALL
 )
 """
@@ -92,7 +102,10 @@ def publish(spark: SparkSession, tables: Mapping[Table, str], database: str | No
     The views are stored in ``database``. Without one they are temporary views of the session.
     """
     names = {table.name: name for table, name in tables.items()}
-    for view, definition in VIEWS.items():
+    definitions = dict(VIEWS)
+    if MONTH in spark.table(tables[FACT]).columns:
+        definitions["vw_sales_monthly"] = SALES_MONTHLY.replace(_DATED_FACTS, _DATED_STORED_FACTS)
+    for view, definition in definitions.items():
         target = f"VIEW {database}.{view}" if database else f"TEMPORARY VIEW {view}"
         spark.sql(f"CREATE OR REPLACE {target} AS {definition.format(**names)}")
 

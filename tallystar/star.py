@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import flag_matches, lookup
-from tallystar.schema import CALENDAR, CUSTOMER, DIMENSIONS, FACT, Table
+from tallystar.functions.dates import date_key
+from tallystar.operators.joins import keep_matching, lookup
+from tallystar.schema import CALENDAR, CUSTOMER, DIMENSIONS, FACT, MONTH, Table
 
 Filters = Mapping[str, Any]
 """Attribute names, each with a value, a list of values or a function from the column to a condition."""
@@ -27,14 +28,18 @@ ATTRIBUTES = {name: FACT for name in FACT.columns} | {
 """Everything that facts can be grouped or filtered by, with the table that holds it."""
 
 
+def _listed(wanted: Any) -> list:
+    return list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
+
+
+def _month(date_id: Column) -> Column:
+    return F.floor(date_id / 100).cast("int")
+
+
 def apply_filters(frame: DataFrame, filters: Filters) -> DataFrame:
     """Keep the rows that pass every filter."""
     for name, wanted in filters.items():
-        if callable(wanted):
-            frame = frame.where(wanted(F.col(name)))
-        else:
-            values = list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
-            frame = frame.where(F.col(name).isin(values))
+        frame = frame.where(wanted(F.col(name)) if callable(wanted) else F.col(name).isin(_listed(wanted)))
     return frame
 
 
@@ -61,7 +66,7 @@ class Star:
         """The facts that pass the filters, with the named dimension attributes beside their own columns.
 
         Only the dimensions that are named, filtered on or listed in ``matching`` are joined. A fact without a
-        row in one of those is left out.
+        row in one of those is left out. Filters on the calendar also bound the scan of the facts.
         """
         where = where or {}
         named = {*attributes, *where}
@@ -76,11 +81,28 @@ class Star:
             names = {column: _attribute_name(table, column) for column in table.attributes}
             if used := [f"{column} AS {name}" for column, name in names.items() if name in named]:
                 dimensions[table.key] = filtered(table, self[table].selectExpr(table.key, *used))
-        facts = filtered(FACT, self[FACT])
-        for table in matching:
-            facts = flag_matches(facts, {table.key: self[table]}, spread_by="sale_id").where(f"{table.key}_found")
+        facts = filtered(FACT, self.around({name: where[name] for name in where if ATTRIBUTES[name] == CALENDAR})[FACT])
+        if MONTH in facts.columns and "date_id" in where and not callable(where["date_id"]):
+            months = [_month(F.lit(day).cast("bigint")) for day in _listed(where["date_id"])]
+            facts = facts.where(F.col(MONTH).isin(months))
+        if matching:
+            facts = keep_matching(facts, {table.key: self[table] for table in matching}, spread_by="sale_id")
         return lookup(facts, dimensions, spread_by="sale_id")
 
+    def between(self, first: Column, last: Column) -> Star:
+        """The same star with only the facts from one constant date to another, which a scan can skip to."""
+        facts = self[FACT].where(F.col("date_id").between(date_key(first), date_key(last)))
+        if MONTH in facts.columns:
+            facts = facts.where(F.col(MONTH).between(_month(date_key(first)), _month(date_key(last))))
+        return self.replace(FACT, facts)
+
+    def around(self, calendar_filters: Filters, months_back: int = 0) -> Star:
+        """``between`` the first and the last day that pass the filters, starting some months earlier."""
+        if not calendar_filters:
+            return self
+        first, last = day_span(apply_filters(self[CALENDAR], calendar_filters))
+        return self.between(F.add_months(first, -months_back), last)
+
     @cached_property
     def _span(self) -> list[Column]:
         return day_span(self[CALENDAR])

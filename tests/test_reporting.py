@@ -6,12 +6,17 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.catalog import QUERIES
+from tallystar.etl import dimensions
+from tallystar.functions.dates import key_to_date
 from tallystar.reporting.measures import BASE_MEASURES, MEASURES
+from tallystar.reporting.periods import CURRENT, Periods
 from tallystar.reporting.slices import evaluate
-from tallystar.schema import CALENDAR
+from tallystar.schema import CALENDAR, FACT
 from tallystar.sources import dataset
+from tallystar.sources.scratch import stage
 from tests.awkward import awkward_tables
 from tests.builders import fact, small_warehouse, write_dataset
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -31,16 +36,16 @@ def _moved_back(days: set[date], months: int) -> set[date]:
 
 def _by_brute_force(attributes, where):
     tables = awkward_tables()
-    calendar = {row[0]: dict(zip(CALENDAR.columns, row)) for row in tables["wh_date"]}
+    dates = {row[0]: dict(zip(CALENDAR.columns, row)) for row in tables["wh_date"]}
     cells, sales = defaultdict(set), defaultdict(list)
-    for day in calendar.values():
+    for day in dates.values():
         if all(day[name] in values for name, values in where.items()):
             cells[tuple(day[name] for name in attributes)].add(day["date"])
     for row in tables["wh_fact"]:
-        if row["date_id"] in calendar:
-            sales[row["channel"]].append((calendar[row["date_id"]]["date"], row["net_revenue"]))
+        if row["date_id"] in dates:
+            sales[row["channel"]].append((dates[row["date_id"]]["date"], row["net_revenue"]))
     for cell, days in cells.items():
-        to_date = {d["date"] for d in calendar.values() if date(max(days).year, 1, 1) <= d["date"] <= max(days)}
+        to_date = {d["date"] for d in dates.values() if date(max(days).year, 1, 1) <= d["date"] <= max(days)}
         spans = (days, _moved_back(days, 1), _moved_back(days, 12), to_date)
         for channel, sold in sales.items():
             amounts = [[amount for day, amount in sold if day in span] for span in spans]
@@ -65,6 +70,58 @@ def test_time_measures_under_any_calendar_slice(spark, awkward_dataset, attribut
     assert_same_rows(result.collect(), _by_brute_force(attributes, where))
 
 
+@pytest.mark.parametrize(
+    "asked",
+    [
+        {"by": ["date"]},
+        {"grains": ["day"]},
+        {"by": ["year_month", "day"]},
+        {"where": {"date": date(2025, 2, 28)}},
+        {"by": ["year_month"], "where": {"day": 28}},
+    ],
+)
+def test_a_month_end_has_the_same_prior_values_however_the_day_is_named(spark, tmp_path, asked):
+    sold = {"2025-02-28": 1, "2025-01-28": 2, "2025-01-31": 4, "2024-02-28": 8, "2024-02-29": 16}
+    facts = [fact(day, date.fromisoformat(day), revenue) for day, revenue in sold.items()]
+    star = dataset.warehouse(spark, write_dataset(tmp_path, **small_warehouse(facts, last=date(2025, 3, 31))))
+    result = evaluate(star, TIME_MEASURES[:3], **asked).where("revenue = 1")
+    assert rows_of(result, *TIME_MEASURES[:3]) == [(1, 2, 8)]
+
+
+def test_a_fact_column_may_be_both_summed_and_grouped_by(spark, tmp_path):
+    facts = [fact(number, date(2024, 1, 1), profit=profit) for number, profit in enumerate(["40", "40", "5"])]
+    star = dataset.warehouse(spark, write_dataset(tmp_path, **small_warehouse(facts)))
+    units = evaluate(star, ["units"], ["net_quantity"], ["month", "year"])
+    assert rows_of(units, "net_quantity", "period", "units") == [(1, "2024", 3), (1, "2024-01", 3)]
+    profits = evaluate(star, ["gross_profit"], ["gross_profit"])
+    assert rows_of(profits, "by_gross_profit", "gross_profit") == [(40, 80), (5, 5)]
+    assert rows_of(evaluate(star, ["margin"], ["gross_profit"]), "gross_profit", "margin") == [(40, 0.4), (5, 0.05)]
+
+
+def test_the_bridge_of_a_thousand_years_is_not_broadcast(spark, tmp_path):
+    star = dataset.warehouse(spark, write_dataset(tmp_path, **small_warehouse([fact("A", date(2024, 1, 1))])))
+    mistyped = spark.sql("SELECT explode(array(DATE '1024-01-01', DATE '2024-01-01')) AS sale_date")
+    periods = Periods(stage(dimensions.calendar(mistyped).select("date")), [], ["month", "year"], {})
+    facts = star[FACT].withColumn("sale_day", key_to_date(F.col("date_id")))
+    assert "Broadcast" not in plan_of(facts.join(periods.bridge([CURRENT]), "sale_day"))
+    assert Periods(star[CALENDAR], [], ["month", "year"], {}).is_small
+
+
+@pytest.mark.parametrize("name", ["overview_breakdowns", "sales_breakdowns", "customer_product_breakdowns"])
+def test_breakdowns_total_the_facts_before_they_meet_a_large_dimension(spark, tmp_path, configure, name):
+    members = {
+        "wh_customer": [(key, "Ana", "Varejo", "Recife", "PE") for key in range(100_000)],
+        "wh_product": [(key, "Mouse", "Tech", "Wired") for key in range(100_000)],
+        "wh_seller": [(key, "Rui", "A") for key in range(100_000)],
+    }
+    folder = write_dataset(tmp_path, **small_warehouse([fact("A", date(2024, 1, 1))], **members))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(QUERIES[name](spark, folder))
+    as_scanned = re.findall(r"Scan parquet \nOutput .*(net_revenue#\d+)", plan)
+    as_shuffled = re.findall(r"\) Exchange\nInput .*(net_revenue#\d+)", plan)
+    assert "SortMergeJoin" in plan and as_scanned and not set(as_scanned) & set(as_shuffled)
+
+
 def test_the_model_has_all_its_measures():
     assert (len(MEASURES), len(BASE_MEASURES)) == (26, 11)
 
@@ -87,7 +144,9 @@ def test_margin_without_revenue_is_zero_by_month_and_null_elsewhere(spark, tmp_p
     assert [QUERIES[name](spark, folder).first().margin_pct for name in names] == [0, None, None]
 
 
-@pytest.mark.parametrize("name", ["kpi_cards", "daily_revenue_comparison", "overview_breakdowns", "revenue_yoy"])
+@pytest.mark.parametrize(
+    "name", ["kpi_cards", "daily_revenue_comparison", "overview_breakdowns", "revenue_yoy", "measures_cube"]
+)
 def test_the_facts_are_scanned_once_and_without_their_ids(spark, awkward_dataset, name):
     scans = re.findall(r"ReadSchema: (.*net_revenue.*)", plan_of(QUERIES[name](spark, awkward_dataset)))
     assert len(scans) == 1 and "sale_id" not in scans[0]
