@@ -30,7 +30,8 @@ def _judge(export: Star) -> dict[Table, loading.Verdict]:
     return dict(zip(TABLES, run_together(spark, [partial(loading.decide, settled[t], t) for t in TABLES])))
 
 
-def _withdraw(warehouse: Warehouse) -> None:
+def withdraw(warehouse: Warehouse) -> None:
+    """Take the tables and views out of the warehouse's database again. Their files stay."""
     warehouse.unregister()
     for view in views.VIEWS:
         warehouse.spark.sql(f"DROP VIEW IF EXISTS {warehouse.database}.{view}")
@@ -59,7 +60,7 @@ def load_warehouse(export: Star, warehouse: Warehouse, strict: bool = False) ->
             require_empty(reasons, f"Rows of {table.name} were refused")
 
     if warehouse.database:
-        _withdraw(warehouse)
+        withdraw(warehouse)
     run_together(spark, [partial(warehouse.replace, table, verdicts[table].accepted) for table in DIMENSIONS])
     warehouse.replace(FACT, verdicts[FACT].accepted)
     if warehouse.database:

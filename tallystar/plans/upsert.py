@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.etl import loading
+from tallystar.operators.joins import keep_listed
+from tallystar.operators.reshape import union_all
 from tallystar.reporting.standard import monthly_totals
-from tallystar.schema import DIMENSIONS, FACT, TOTAL_MONEY, Table
+from tallystar.schema import DIMENSIONS, FACT, MONTH, TOTAL_MONEY, Table
 from tallystar.session import run_together
 from tallystar.sources import files
 from tallystar.sources.outputs import write_quarantine
-from tallystar.sources.scratch import stage
-from tallystar.sources.warehouse import MONTH, Months, Warehouse, in_months, month_of, write_months
+from tallystar.sources.scratch import stage, working_tables
+from tallystar.sources.warehouse import Months, Warehouse, in_months, month_of, write_months
 from tallystar.star import Star
 
 
@@ -51,28 +53,35 @@ def merge_dimension(warehouse: Warehouse, table: Table, exported: DataFrame) ->
     return warehouse.rewrite(table, upsert(warehouse.read(table), batch, table), None)
 
 
-def _touched_months(stored: DataFrame, batch: DataFrame) -> list[int]:
-    """The months that hold or receive a sale of the batch; a restated sale may have moved to another.
+def _months_of(*tables: DataFrame) -> list[int]:
+    return [month for (month,) in union_all(rows.select(MONTH) for rows in tables).distinct().collect()]
 
-    Only the stored ids are read, and the batch's range of ids lets the scan skip whole row groups of those.
-    """
-    arriving = stage(batch.select(FACT.key, month_of().alias(MONTH)))
-    in_range = F.col(FACT.key).between(*arriving.agg(F.min(FACT.key), F.max(FACT.key)).first())
-    holding = stored.where(in_range).join(arriving, FACT.key, "left_semi")
-    return [month for (month,) in holding.select(MONTH).union(arriving.select(MONTH)).distinct().collect()]
+
+def _stored_versions(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows of these sales. Their months are found from ids alone, skipping row groups outside the range."""
+    in_range = stored.where(F.col(FACT.key).between(*ids.agg(F.min(FACT.key), F.max(FACT.key)).first()))
+    return keep_listed(in_months(in_range, _months_of(keep_listed(in_range, ids))), ids)
 
 
 def merge_facts(warehouse: Warehouse, export: Star) -> DataFrame:
     """Merge the acceptable facts of an export, and return the whole merged table with each ``action``.
 
-    Only the months that hold or receive a sale of the batch are read in full and rewritten.
+    The batch is classified first. Only the months that an inserted or updated row enters or leaves are rewritten.
     """
-    batch = _accept(warehouse, loading.check_export(export)[FACT], FACT)
-    stored = warehouse.read(FACT)
-    months = _touched_months(stored, batch)
-    rewritten = warehouse.rewrite(FACT, upsert(in_months(stored, months), batch, FACT), months)
-    untouched = warehouse.read(FACT).where(~F.col(MONTH).isin(months)).withColumn("action", F.lit("untouched"))
-    return untouched.unionByName(rewritten).drop(MONTH)
+    with working_tables(warehouse.spark) as step:
+        batch = step(_accept(warehouse, loading.check_export(export)[FACT], FACT))
+        stored = warehouse.read(FACT)
+        replaced = step(_stored_versions(stored, batch.select(FACT.key)))
+        classified = stage(upsert(replaced, batch, FACT).withColumn(MONTH, month_of()))
+        changes = classified.where("action != 'unchanged'").drop("action")
+        if months := _months_of(changes, replaced.join(changes, FACT.key, "left_semi")):
+            staying = in_months(stored, months).join(changes, FACT.key, "left_anti")
+            warehouse.rewrite(FACT, staying.unionByName(changes), months)
+
+    merged, has_batch_rows = warehouse.read(FACT), F.col(MONTH).isin(_months_of(classified))
+    beside_batch = merged.where(has_batch_rows).join(classified, FACT.key, "left_anti")
+    untouched = merged.where(~has_batch_rows).unionByName(beside_batch).withColumn("action", F.lit("untouched"))
+    return untouched.unionByName(classified).drop(MONTH)
 
 
 class MonthlySummary:

@@ -10,15 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
-from tallystar.schema import CALENDAR, ENTITIES, FACT
+from tallystar.schema import CALENDAR, FACT
 from tallystar.sources.outputs import replacing
+from tallystar.sources.warehouse import BLOOM_FILTERS
 from tallystar.star import ATTRIBUTES, Filters, Star, apply_filters
 
-_BLOOM_FILTERS = {
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    **{f"parquet.bloom.filter.enabled#{table.key}": "true" for table in ENTITIES},
-}
-
 
 def store_facts(star: Star, path: str) -> None:
     """Replace the table at ``path`` with all facts, by the year of their calendar row (null without one)."""
@@ -27,7 +23,7 @@ def store_facts(star: Star, path: str) -> None:
     order = ["year", "date_id", "sale_id"]
     facts = lookup(star[FACT].selectExpr(*FACT.columns), {"date_id": years}, spread_by="sale_id", how="left")
     laid_out = facts.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr(*FACT.columns, "year")
-    replacing(laid_out, path).partitionBy("year").save(**_BLOOM_FILTERS)
+    replacing(laid_out, path).partitionBy("year").save(**BLOOM_FILTERS)
 
 
 def find_facts(path: str, calendar: DataFrame, where: Filters) -> DataFrame:

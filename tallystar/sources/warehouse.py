@@ -1,4 +1,4 @@
-"""A warehouse folder: six plain Parquet tables, with the facts partitioned by month."""
+"""A warehouse folder: six plain Parquet tables, with the facts partitioned by month and in order of their days."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.schema import FACT, TABLES, Table
+from tallystar.schema import ENTITIES, FACT, MONTH, TABLES, Table
 from tallystar.sources import files
 from tallystar.sources.outputs import replacing
 from tallystar.star import Star
 
-MONTH = "sale_month"
+BLOOM_FILTERS = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    **{f"parquet.bloom.filter.enabled#{table.key}": "true" for table in (FACT, *ENTITIES)},
+}
+"""Write options with which a lookup by sale or entity key skips the row groups that lack its value."""
 
 Months = Collection[int] | None
 """Months as yyyymm; ``None`` stands for the whole table."""
@@ -31,7 +35,7 @@ def in_months(rows: DataFrame, months: Months) -> DataFrame:
 def write_months(rows: DataFrame, path: str, months: Months) -> None:
     """Make ``rows`` the content of these months of a table, leaving the files of all other months alone."""
     mode = "static" if months is None else "dynamic"
-    replacing(rows, path).partitionBy(MONTH).save(partitionOverwriteMode=mode)
+    replacing(rows, path).partitionBy(MONTH).save(partitionOverwriteMode=mode, **BLOOM_FILTERS)
     if months:
         # A dynamic overwrite passes over a month that has lost its last row.
         filled = {row[MONTH] for row in rows.select(MONTH).distinct().collect()}
