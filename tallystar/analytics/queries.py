@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.analytics import anomalies, customers, discounts, products, sketches
+from tallystar.analytics import anomalies, customers, discounts, products, returns, sketches
 from tallystar.etl import cleaning
 from tallystar.sources.dataset import raw_extract, warehouse
 from tallystar.sources.outputs import write_table
@@ -41,6 +41,11 @@ def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     return products.return_rates(warehouse(spark, folder))
 
 
+def return_sale_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Each return with the customer's latest purchase of that product: who sold it, and how soon it came back."""
+    return returns.match_returns(warehouse(spark, folder))
+
+
 def top_products_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of every state and month."""
     return products.top_by_state_month(warehouse(spark, folder))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.catalog import QUERIES
 from tallystar.errors import DataQualityError
 from tallystar.functions.dates import GRAINS
-from tallystar.plans import branch_files, load, rebuild, reports, upsert
+from tallystar.plans import branch_files, history, load, rebuild, reports, upsert
 from tallystar.reporting.measures import MEASURES
 from tallystar.reporting.slices import evaluate
 from tallystar.session import build_session
@@ -50,6 +50,17 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return branch_files.ingest_strictly(raw_csv.read_lines(spark, args.files), args.output)
 
 
+def _ingest_records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn a folder of raw CSV files into facts, and account for every record."""
+    outcomes = branch_files.ingest_records(raw_csv.read_lines(spark, args.files), args.output, args.strict)
+    return outcomes.groupBy("outcome").count().orderBy("outcome")
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write every version of every customer, and the facts with the version of their day."""
+    return history.write_customer_history(_extract(spark, args), args.output)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Recreate the warehouse from a CSV export."""
     export = star_csv.read_unchecked(spark, args.export)
@@ -96,6 +107,11 @@ def _measure(spark: SparkSession, args: Namespace) -> DataFrame:
     return evaluate(Warehouse(spark, args.warehouse).star(), args.measures, args.by, args.grains, where)
 
 
+def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the warehouse's facts by sale, day, month, entity key or any other attribute."""
+    return Warehouse(spark, args.warehouse).star().facts(where={args.attribute: args.values})
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep stored tables current from a landing folder of Parquet deliveries."""
     job = LEDGER_JOBS[args.job](spark, args.output)
@@ -126,6 +142,8 @@ _ARGUMENTS = {
     "job": {"choices": list(LEDGER_JOBS)},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the list command"},
     "measures": {"nargs": "+", "choices": list(MEASURES), "metavar": "measure", "help": "%(choices)s"},
+    "attribute": {"choices": list(ATTRIBUTES), "metavar": "attribute", "help": "%(choices)s"},
+    "values": {"nargs": "+", "metavar": "value"},
     "--by": {"nargs": "+", "default": [], "choices": list(ATTRIBUTES), "metavar": "ATTRIBUTE", "help": "%(choices)s"},
     "--grains": {"nargs": "+", "default": [], "choices": GRAINS},
     "--where": {"nargs": "+", "action": "append", "default": [], "metavar": ("ATTRIBUTE", "VALUE")},
@@ -141,6 +159,8 @@ _ARGUMENTS = {
 _COMMANDS = {
     "rebuild": (_rebuild, "extract export --format --date-format --strict"),
     "ingest": (_ingest, "files output"),
+    "ingest-records": (_ingest_records, "files output --strict"),
+    "history": (_history, "extract output --format --date-format"),
     "load": (_load, "export warehouse --database --strict"),
     "run-all": (_run_all, "extract export warehouse --format --date-format --database --strict"),
     "merge": (_merge, "export warehouse --database"),
@@ -149,6 +169,7 @@ _COMMANDS = {
     "pages": (_pages, "extract output --format --date-format --strict"),
     "sql": (_sql, "warehouse statement --database --save"),
     "measure": (_measure, "warehouse measures --by --grains --where --save"),
+    "lookup": (_lookup, "warehouse attribute values --save"),
     "follow": (_follow, "job landing output --extract --format --date-format --interval"),
     "watch": (_watch, "landing output --interval"),
     "query": (_query, "name dataset --save"),

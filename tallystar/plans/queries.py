@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +13,28 @@ from pyspark.sql import functions as F
 from tallystar.etl import cleaning
 from tallystar.functions.ratios import money_sum
 from tallystar.operators.reshape import union_all
-from tallystar.plans import branch_files, load, rebuild, reports, upsert
-from tallystar.schema import CALENDAR, CUSTOMER, ENTITIES, FACT, TABLES, TOTAL_MONEY, Table
+from tallystar.plans import branch_files, history, load, rebuild, reports, upsert
+from tallystar.schema import CALENDAR, CUSTOMER, ENTITIES, FACT, MONTH, TABLES, TOTAL_MONEY, Table
 from tallystar.session import run_together
 from tallystar.sources import dataset, fact_store, star_csv
 from tallystar.sources.outputs import write_quarantine
 from tallystar.sources.scratch import scratch_folder, stage
-from tallystar.sources.warehouse import MONTH, Warehouse
+from tallystar.sources.warehouse import Warehouse
 
 
 def _extract(spark: SparkSession, folder: str) -> DataFrame:
     return rebuild.read_extract(spark, dataset.table_path(folder, "raw_extract"))
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark), database=f"sales_{uuid.uuid4().hex}")
+@contextmanager
+def _passing_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A warehouse in a database of its own, which is dropped again, since the catalog may outlast scratch files."""
+    warehouse = Warehouse(spark, scratch_folder(spark), database=f"sales_{uuid.uuid4().hex}")
+    try:
+        yield warehouse
+    finally:
+        load.withdraw(warehouse)
+        spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database}")
 
 
 def _working_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
@@ -59,14 +68,16 @@ def star_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staged export into six new typed tables, and return the facts that were accepted."""
-    warehouse = _new_warehouse(spark)
-    load.load_warehouse(dataset.export(spark, folder), warehouse)
-    return spark.table(warehouse.sql_name(FACT)).drop(MONTH)
+    with _passing_warehouse(spark) as warehouse:
+        load.load_warehouse(dataset.export(spark, folder), warehouse)
+    return warehouse.read(FACT).drop(MONTH)
 
 
 def extract_to_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole flow from raw extract through export, load and views, and return the monthly trend."""
-    return load.extract_to_warehouse(_extract(spark, folder), scratch_folder(spark), _new_warehouse(spark))
+    with _passing_warehouse(spark) as warehouse:
+        trend = stage(load.extract_to_warehouse(_extract(spark, folder), scratch_folder(spark), warehouse))
+    return trend.orderBy("year", "month_number")
 
 
 def sql_report_pack(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,3 +139,24 @@ def monthly_view_refresh(spark: SparkSession, folder: str) -> DataFrame:
     after = summary.read()
     change = (F.col("revenue") - F.zeroifnull("revenue_before")).cast(TOTAL_MONEY)
     return after.join(before, "year_month", "left").select(*after.columns, change.alias("revenue_change"))
+
+
+def warehouse_key_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the staged export, and look up the facts that share each key, or the month, with the last stored sale."""
+    warehouse, export = _working_copy(spark, folder, *TABLES), dataset.export(spark, folder)
+    last_sale = warehouse.read(FACT).orderBy(F.desc(FACT.key)).limit(1)
+    sought = last_sale.join(warehouse.read(CALENDAR), "date_id", "left").first()
+    merges = [partial(upsert.merge_dimension, warehouse, CUSTOMER, export[CUSTOMER])]
+    run_together(spark, [*merges, partial(upsert.merge_facts, warehouse, export)])
+
+    star, keys = warehouse.star(), [table.key for table in (FACT, CALENDAR, *ENTITIES)]
+    shown = [*keys, "order_status", "net_quantity", "net_revenue"]
+    return union_all(
+        star.facts(where={name: sought[name] if sought else []}).select(F.lit(name).alias("lookup"), *shown)
+        for name in (*keys, "year_month")
+    )
+
+
+def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version that each customer's description went through, and total the sales booked on each."""
+    return history.write_customer_history(_extract(spark, folder), scratch_folder(spark))

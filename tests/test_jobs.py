@@ -1,8 +1,10 @@
 """What the batch jobs write, refuse to write, and do when they are stopped and run again."""
 
+import re
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from tallystar import DataQualityError
@@ -11,13 +13,14 @@ from tallystar.etl import loading
 from tallystar.plans import branch_files, load, rebuild, reports, upsert
 from tallystar.quality.model import require_integrity
 from tallystar.reporting.pages import PAGE_TABLES
+from tallystar.reporting.slices import evaluate
 from tallystar.schema import CALENDAR, CUSTOMER, FACT, RAW_COLUMNS, SELLER
 from tallystar.sources import dataset, raw_csv, star_csv
 from tallystar.sources import warehouse as warehouse_module
 from tallystar.sources.outputs import claim
 from tallystar.sources.warehouse import Warehouse
 from tests.builders import csv_lines, extract, fact, numbered, raw_sale, small_warehouse, staged, write_dataset
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 10), date(2024, 2, 10), date(2024, 3, 10)
 
@@ -49,11 +52,52 @@ def test_an_extract_without_a_required_column_is_refused_by_name(spark, tmp_path
         rebuild.read_extract(spark, str(tmp_path), extract_format)
 
 
-def test_an_extract_may_have_line_breaks_in_quoted_fields(spark, tmp_path):
+@pytest.mark.parametrize("extract_format", ["csv", "multiline-csv"])
+def test_an_extract_may_have_line_breaks_in_quoted_fields(spark, tmp_path, extract_format):
     sales = [raw_sale("A", city="Rio\nNovo"), raw_sale("B", city="NA")]
     (tmp_path / "sales.csv").write_text("\n".join(csv_lines(sales)))
-    raw = rebuild.read_extract(spark, str(tmp_path), "multiline-csv")
-    assert rows_of(raw, "line_no", "sale_id", "city") == [(1, "A", "Rio\nNovo"), (2, "B", None)]
+    raw = rebuild.read_extract(spark, str(tmp_path), extract_format)
+    assert rows_of(raw, "line_no", "sale_id", "city") == [(2, "A", "Rio\nNovo"), (4, "B", None)]
+
+
+@pytest.mark.parametrize("extract_format", ["csv", "multiline-csv"])
+def test_a_record_with_a_surplus_field_is_quarantined_or_stops_a_strict_run(spark, tmp_path, extract_format):
+    lines = csv_lines([raw_sale("A"), raw_sale("B", order_status="Centro")])
+    (tmp_path / "sales.csv").write_text("\n".join(lines) + ",Cancelado")
+    raw = rebuild.read_extract(spark, str(tmp_path), extract_format)
+    star, rejected = rebuild.build_star(raw)
+    assert rows_of(star[FACT], "sale_id") == [("A",)]
+    assert rows_of(rejected, "line_no", "reason", "raw_value") == [(3, "surplus_fields", lines[2] + ",Cancelado")]
+    with pytest.raises(DataQualityError, match="surplus_fields"):
+        rebuild.build_star(raw, strict=True)
+
+
+def test_every_record_of_a_folder_is_accounted_for(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    contents = {
+        "a.csv": csv_lines([raw_sale("A", seller_team="Equipe\nSul"), raw_sale("B", quantity="dois")]) + ["," * 22],
+        "b.csv": csv_lines([raw_sale("A"), raw_sale("C", order_status="Devolvido")], RAW_COLUMNS[::-1]) + ['"D,'],
+        "c.csv": [],
+    }
+    for name, lines in contents.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    lines, output = raw_csv.read_lines(spark, f"{tmp_path}/in"), tmp_path / "out"
+    with pytest.raises(DataQualityError, match="c.csv"):
+        branch_files.ingest_records(lines, str(output), strict=True)
+    assert not output.exists()
+
+    outcomes = branch_files.ingest_records(lines, str(output)).drop("sale_id", "customer_name", "category")
+    assert [(Path(row[0]).name, *row[1:]) for row in rows_of(outcomes)] == [
+        ("a.csv", 1, "sold", "Equipe\nSul", 180),
+        ("a.csv", 2, "bad_value", None, None),
+        ("a.csv", 3, "surplus_fields", None, None),
+        ("b.csv", 1, "duplicate", None, None),
+        ("b.csv", 2, "returned", "A", -180),
+        ("b.csv", 3, "unclosed_quote", None, None),
+        ("c.csv", 0, "missing_column", None, None),
+    ]
+    sizes = {"fact_sales": 2, "quarantine/records": 3, "quarantine/files": 1}
+    assert {name: spark.read.parquet(f"{output}/{name}").count() for name in sizes} == sizes
 
 
 def test_an_extract_may_write_its_dates_in_another_format(spark, tmp_path):
@@ -93,9 +137,11 @@ def test_nothing_of_a_refused_file_is_ingested(spark, tmp_path):
     }
     for name, sales in contents.items():
         (tmp_path / "in" / name).write_text("\n".join(csv_lines(sales)))
+    (tmp_path / "in" / "cut off.csv").touch()
 
     verdicts = branch_files.ingest_strictly(raw_csv.read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
-    assert rows_of(verdicts.drop("file_name")) == [(None, None, 1, 180), ("bad_number", "unit_cost", None, None)]
+    refusals = [("bad_number", "unit_cost", None, None), ("missing_column", "sale_id", None, None)]
+    assert rows_of(verdicts.drop("file_name")) == [(None, None, 1, 180), *refusals]
     written = rows_of(spark.read.parquet(f"{tmp_path}/out/fact_sales"), "file_name", "sale_id")
     assert [(Path(file).name, sale) for file, sale in written] == [("junk_in_a_later_copy.csv", "A")]
 
@@ -172,6 +218,42 @@ def test_a_merge_rewrites_only_the_months_that_a_sale_leaves_and_enters(spark, l
     assert len(untouched) == 2 and january_files() == untouched
 
 
+def test_merging_the_same_batch_again_leaves_every_file_as_it_was(spark, loaded, tmp_path):
+    def merge_and_list_files():
+        upsert.merge_facts(loaded, _export(spark, tmp_path / "batch", fact("A", JANUARY), fact("D", MARCH)))
+        upsert.MonthlySummary(loaded).refresh()
+        return {file: file.stat().st_mtime_ns for file in Path(loaded.folder).glob("*/sale_month=*/*.parquet")}
+
+    assert merge_and_list_files() == merge_and_list_files()
+
+
+def test_requests_views_and_lookups_of_one_month_open_no_other(spark, tmp_path, as_if_large):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", "pruned")
+    load.load_warehouse(_export(spark, tmp_path / "in", fact("A", JANUARY), fact("B", FEBRUARY)), warehouse)
+    upsert.merge_facts(warehouse, _export(spark, tmp_path / "batch", fact("C", FEBRUARY)))
+    for file in Path(warehouse.path(FACT)).glob("sale_month=202401/*.parquet"):
+        file.write_text("deliberately corrupted, so that opening it fails")
+
+    results = [
+        evaluate(warehouse.star(), ["transactions"], where={"year_month": "2024-02"}),
+        spark.sql("SELECT transactions FROM pruned.vw_sales_monthly WHERE year_month = '2024-02'"),
+        spark.sql("SELECT transactions FROM pruned.vw_sales_monthly WHERE year = 2024 AND month_number > 1"),
+        warehouse.star().facts(where={"date_id": 20240210}).groupBy().count(),
+    ]
+    for result in results:
+        assert re.search(r"PartitionFilters: \[.*sale_month", plan_of(result))
+        assert rows_of(result) == [(2,)]
+    merged = f"{warehouse.path(FACT)}/sale_month=202402/*.parquet"
+    filtered = duckdb.sql(f"SELECT path_in_schema FROM parquet_metadata('{merged}') WHERE bloom_filter_length > 0")
+    assert ("sale_id",) in filtered.fetchall()
+
+
+def test_a_ready_made_load_leaves_no_database_behind(spark, tmp_path):
+    before = spark.catalog.listDatabases()
+    assert QUERIES["warehouse_load"](spark, write_dataset(tmp_path)).collect() == []
+    assert spark.catalog.listDatabases() == before
+
+
 def test_a_merge_that_dies_while_swapping_files_loses_nothing(spark, loaded, tmp_path, monkeypatch):
     write_months = warehouse_module.write_months
 
