@@ -1,16 +1,19 @@
 """Every query with an exact result, against its DuckDB statement."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tallystar import crosscheck
 from tallystar.catalog import QUERIES
 from tests.builders import numbered, raw_sale, write_dataset
-from tests.comparing import assert_matches_sql, plan_of, rows_of
+from tests.comparing import assert_matches_sql, plan_of, rows_of, scanned_columns
 
 EXACT = [name for name in QUERIES if name in crosscheck.names()]
 
+RESULT_TYPES = dict(line.split(": ") for line in Path(__file__).with_name("result_types.txt").read_text().splitlines())
+
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
@@ -18,6 +21,7 @@ UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 def test_awkward_rows_on_the_paths_for_large_data(spark, awkward_dataset, as_if_large, name):
     result = QUERIES[name](spark, awkward_dataset)
     assert_matches_sql(result, name, awkward_dataset)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_TYPES[name]
     plan = plan_of(result)
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
 
@@ -53,6 +57,22 @@ def test_cleaning_is_one_scan_and_one_shuffle_in_code_that_the_jvm_compiles(spar
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))) <= 8000
 
 
+@pytest.mark.parametrize(
+    "name, columns",
+    [
+        ("parse_typed_fields", 10),
+        ("build_dim_date", 12),
+        ("build_fact_sales", 13),
+        ("build_dim_region", 14),
+        ("build_dim_seller", 14),
+        ("build_dim_product", 15),
+        ("build_dim_customer", 16),
+    ],
+)
+def test_cleaning_reads_only_the_raw_columns_that_a_query_needs(spark, awkward_dataset, name, columns):
+    assert list(map(len, scanned_columns(QUERIES[name](spark, awkward_dataset)))) == [columns]
+
+
 def test_copies_that_differ_only_in_where_a_value_stands_are_different_versions(spark, tmp_path):
     places = [("ab", None), (None, "ab"), ("a", "b"), ("ab", ""), ("ab", None)]
     folder = write_dataset(tmp_path, raw_extract=numbered(raw_sale("A", city=a, state=b) for a, b in places))
