@@ -57,7 +57,8 @@ def _model(sales: DataFrame) -> Star:
     votes = stage(dimensions.count_votes(sales))
 
     def dimension(table: Table) -> DataFrame:
-        return stage(dimensions.calendar(sales) if table == CALENDAR else dimensions.elect(votes, table))
+        rows = dimensions.calendar(sales) if table == CALENDAR else dimensions.elect(votes, table)
+        return stage(rows.select(table.columns))
 
     built = run_together(sales.sparkSession, [partial(dimension, table) for table in DIMENSIONS])
     return Star({FACT: facts.fact_table(sales), **dict(zip(DIMENSIONS, built))}.get)
