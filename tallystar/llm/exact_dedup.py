@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallystar.llm.arrays import from_binaries
 from tallystar.llm.documents import doc_id, whole_text
 from tallystar.llm.perfect_hash import build_levels, slots_of
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, probably_listed
 from tallystar.sources.scratch import Stager, stage, working_tables
 
 INDEX_SCHEMA = "shard bigint, shards bigint, levels array<binary>, digests binary, winners binary"
@@ -104,7 +104,8 @@ def _refuted(groups: DataFrame, history: DataFrame, docs: DataFrame, rows: DataF
     repeats = lookup(rows, {"text_sha256": hits}, spread_by="doc_id").where("NOT doc_id <=> winner")
 
     def texts_of(table: DataFrame, claims: DataFrame) -> DataFrame:
-        return table.select(doc_id(), "text").join(claims, F.col("doc_id").eqNullSafe(F.col("wanted")))
+        likely = probably_listed(table.select(doc_id(), "text"), claims.selectExpr("wanted AS doc_id"))
+        return likely.join(claims, F.col("doc_id").eqNullSafe(F.col("wanted")))
 
     claims = step(repeats.selectExpr("doc_id AS wanted").distinct())
     claimed = texts_of(docs, claims).select(_normalised().alias("text")).distinct()
