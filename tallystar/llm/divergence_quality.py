@@ -79,8 +79,8 @@ def class_counts(texts: pa.Array) -> np.ndarray:
     present = [*range(128), *np.unique(points[points >= 128]).tolist()]
     table = np.zeros(max(present) + 1, np.uint8)
     table[present] = [_class_of(chr(point)) for point in present]
-    classes = np.split(table.take(points), np.cumsum(lengths)[:-1])
-    return np.array([np.bincount(text, minlength=len(CLASSES)) for text in classes])
+    by_text = np.split(points, np.cumsum(lengths)[:-1])
+    return np.array([np.bincount(table.take(text), minlength=len(CLASSES)) for text in by_text])
 
 
 def divergence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -141,11 +141,12 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int =
     texts = docs.select(F.col("lang").cast("string"), whole_text())
     counts = texts.mapInArrow(_count_partition, "lang string, table bigint, item string, count bigint")
     totals = counts.groupBy("lang", "table", "item").agg(F.sum("count").alias("count"))
-    ranked = top_per_group(totals, ["lang", "table"], [F.desc("count"), "item"], max(_LEVELS + 1, common_words), "rank")
+    # Only words compete. Each of the few items of the other tables is a contest of its own.
+    contests = totals.withColumn("contest", F.when(F.col("table") != _WORDS, F.col("item")))
+    ranked = top_per_group(contests, ["lang", "table", "contest"], [F.desc("count"), "item"], common_words, "rank")
     languages: dict = defaultdict(lambda: defaultdict(dict))
-    for lang, table, item, count, rank in sorted(ranked.collect(), key=lambda row: (str(row.lang), row.rank)):
-        if table != _WORDS or rank <= common_words:
-            languages[lang][table][item] = count
+    for lang, table, item, count, *_ in sorted(ranked.collect(), key=lambda row: (str(row.lang), row.rank)):
+        languages[lang][table][item] = count
     supported = [lang for lang, tables in languages.items() if tables[_TOTAL]["documents"] >= max(min_documents, 1)]
     return [_reference(lang, languages[lang]) for lang in supported]
 
