@@ -41,11 +41,16 @@ class Chains:
         self._total = np.ones((len(transitions), 1), potentials.dtype)
 
         starts = offsets_of(self._active).tolist()
-        steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(starts, starts[1:], starts[2:])]
+        positions = range(1, len(self._active))
+
+        def step(position: int) -> tuple[slice, slice]:
+            previous, start, end = starts[position - 1 : position + 2]
+            return slice(previous, previous + end - start), slice(start, end)
+
         self._forward, self._backward = self._potentials.copy(), np.ones_like(self._potentials)
-        for before, here in steps:
+        for before, here in map(step, positions):
             self._forward[here] = self._normalised(self._potentials[here] * (self._forward[before] @ self._moves))
-        for before, here in reversed(steps):
+        for before, here in map(step, reversed(positions)):
             self._backward[before] = self._normalised((self._potentials[here] * self._backward[here]) @ self._moves.T)
 
     def _normalised(self, rows: np.ndarray) -> np.ndarray:

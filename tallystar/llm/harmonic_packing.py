@@ -22,6 +22,7 @@ from tallystar.llm.arrays import offsets_of, owners, ranges, to_binaries
 from tallystar.llm.documents import doc_id, whole_text
 from tallystar.llm.tokens import TokenEncoder
 from tallystar.llm.words import chunks
+from tallystar.sources.scratch import stage
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -144,10 +145,14 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One row per sequence: its ``n_tokens``, its ``ids`` padded to ``capacity``, and where its pieces begin."""
+    """One row per sequence: its ``n_tokens``, its ``ids`` padded to ``capacity``, and where its pieces begin.
+
+    The pieces are written down first. A task that is run again may get its rows in another order and pack them
+    otherwise, and a shuffle must not mix the two attempts.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(ordered["ids"], F.lit(b""), lambda before, ids: F.concat(before, ids))
-    return pieces.groupBy("sequence_id").agg(
+    return stage(pieces).groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.call_function("rpad", joined, F.lit(4 * capacity), F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
         ordered["offset"].alias("piece_offsets"),
