@@ -10,7 +10,7 @@ from tallystar import crosscheck
 from tallystar.models import queries
 from tests.awkward import LAST_DAY, awkward_tables
 from tests.builders import date_id, fact, small_warehouse, write_dataset
-from tests.comparing import assert_matches_sql, assert_same_rows, duck, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, duck, plan_of, rows_of
 
 EARLY = date(2023, 6, 1)
 
@@ -78,6 +78,13 @@ def test_return_scores_ignore_the_status_and_signs_of_scored_facts(spark, awkwar
     assert before and all(0 <= probability <= 1 for _, probability in before)
 
 
+def test_return_scores_sample_no_join_and_read_only_the_scored_days(spark, awkward_dataset, as_if_large, monkeypatch):
+    sampled = []
+    monkeypatch.setattr("tallystar.operators.joins.hot_keys", lambda rows, key: sampled.append(plan_of(rows)) or [])
+    assert "GreaterThanOrEqual(date_id,20241002)" in plan_of(queries.return_risk_scores(spark, awkward_dataset))
+    assert sampled and not any("Join" in plan for plan in sampled)
+
+
 def test_segments_are_recovered_for_most_labelled_customers(spark, sample):
     customers = queries.missing_segment_prediction(spark, sample).toPandas()
     labelled = customers[customers.segment != "Unknown"]
