@@ -26,7 +26,7 @@ from tallystar.operators.ranking import running_totals, with_position
 from tallystar.operators.reshape import union_all
 from tallystar.sources.scratch import Stager, stage, working_tables
 
-BLOCK_DOCS = 20_000
+BLOCK_DOCS = 2000
 """Documents that fly together in one task."""
 
 _CONSTRAINTS = 2
