@@ -7,7 +7,7 @@
    is shipped about once, and never once per pair.
 4. Cells are verified in *tiles* of bounded size. A cell too large for one is cut into chunks, each first verified by
    itself. Then only those outside its largest component are held against the other chunks.
-5. Links are closed transitively.
+5. Links are closed transitively. On request they are also counted, for which every chunk meets every other.
 
 Nothing is capped, so no link is lost. Shingles are compared by their 64-bit hashes.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tallystar.llm.arrays import offsets_of, ranges, to_binaries
 from tallystar.llm.blocks import Block, corpus_counts, each_block, encode_blocks, totals_in
 from tallystar.llm.documents import doc_id, keyed, row_key, whole_text
-from tallystar.llm.segments import Scheme, Segments, link_tile, shingle_sets
+from tallystar.llm.segments import Scheme, Segments, count_tile, link_tile, shingle_sets
 from tallystar.operators.components import connected_components
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import Stager, stage, working_tables
@@ -100,6 +101,13 @@ def _own_tiles(members: DataFrame, cut: DataFrame, tile_shingles: int) -> DataFr
     return lookup(members, {"cell": cut}, spread_by="node", how="left").withColumns({"tile": tile, "side": F.lit(0)})
 
 
+def _paired(members: DataFrame, chunk: Column, partners: Column) -> DataFrame:
+    """Send each member to the tiles that its ``chunk`` shares with the first ``partners`` chunks of its cell."""
+    paired = members.withColumn("chunk", chunk).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    tile = F.array("cell", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
+    return paired.withColumns({"tile": tile, "side": F.expr("int(sign(chunk - partner))")})
+
+
 def _crossing_tiles(members: DataFrame, tile_shingles: int, step: Stager) -> DataFrame:
     """Chunk each cell again with the strays from its main ``root`` first, and pair their chunks with every chunk."""
     loads = members.groupBy("cell", "root").agg(_load().alias("load"))
@@ -111,16 +119,28 @@ def _crossing_tiles(members: DataFrame, tile_shingles: int, step: Stager) -> Dat
     placed = lookup(members, {"cell": step(divided.where("stray_chunks > 0"))}, spread_by="node")
     is_stray, strays = F.col("root") != F.col("main"), F.col("stray_chunks")
     chunk = F.when(is_stray, _chunk(strays)).otherwise(strays + _chunk("main_chunks"))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("main_chunks")).otherwise(strays) - 1)
-    paired = placed.withColumn("chunk", chunk).withColumn("partner", F.explode(partners))
-    tile = F.array("cell", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    return paired.withColumns({"tile": tile, "side": F.expr("int(sign(chunk - partner))")})
+    return _paired(placed, chunk, F.when(is_stray, strays + F.col("main_chunks")).otherwise(strays))
 
 
-def _roots(blocks: DataFrame, members: DataFrame, scheme: Scheme, tile_shingles: int, step: Stager) -> DataFrame:
-    """The ``root`` of every ``node`` that is linked to a lower one."""
+class _Cells(NamedTuple):
+    """The ``members`` of all cells, their shingle ``sets``, and the number of chunks of each cell that is ``cut``."""
+
+    members: DataFrame
+    sets: DataFrame
+    cut: DataFrame
+
+
+def _cells(blocks: DataFrame, nodes: DataFrame, scheme: Scheme, tile_shingles: int, step: Stager) -> _Cells:
+    members = _cell_members(nodes, step)
     wanted = members.select("block", "node").distinct()
     sets = step(each_block(blocks, wanted, partial(_sets, scheme), "node bigint, shingles binary"))
+    cut = step(members.groupBy("cell").agg(F.ceil(_load() / tile_shingles).alias("chunks")).where("chunks > 1"))
+    return _Cells(members, sets, cut)
+
+
+def _roots(cells: _Cells, scheme: Scheme, tile_shingles: int, step: Stager) -> DataFrame:
+    """The ``root`` of every ``node`` that is linked to a lower one."""
+    members, sets, cut = cells
 
     def verify(tile: pa.Table) -> pa.Table:
         return link_tile(scheme, tile)
@@ -129,7 +149,6 @@ def _roots(blocks: DataFrame, members: DataFrame, scheme: Scheme, tile_shingles:
         loaded = tiles.select("tile", "side", "node", "probes", "entries").join(sets, "node")
         return step(loaded.groupBy("tile").applyInArrow(verify, "node bigint, root bigint"))
 
-    cut = step(members.groupBy("cell").agg(F.ceil(_load() / tile_shingles).alias("chunks")).where("chunks > 1"))
     roots = connected_components(links_in(_own_tiles(members, cut, tile_shingles)))
     if cut.isEmpty():
         return roots
@@ -138,12 +157,31 @@ def _roots(blocks: DataFrame, members: DataFrame, scheme: Scheme, tile_shingles:
     return connected_components(roots.union(links_in(_crossing_tiles(in_cut_cells, tile_shingles, step))))
 
 
+def _link_counts(cells: _Cells, nodes: DataFrame, rows: DataFrame, scheme: Scheme, tile_shingles: int) -> DataFrame:
+    """For each ``digest``, the ``n_links`` of a document that has it: its copies, and those of every similar text."""
+    copies = rows.select("digest", "doc_id").distinct().groupBy("digest").agg(F.count("*").alias("documents"))
+    texts = nodes.selectExpr("node", "digest", "probes AS all_probes", "entries AS all_entries").join(copies, "digest")
+    own = _own_tiles(cells.members, cells.cut, tile_shingles)
+    paired = _paired(own.where("chunks IS NOT NULL"), _chunk("chunks"), F.col("chunks"))
+    columns = ["tile", "side", "cell", "node", "probes"]
+    tiles = own.where("chunks IS NULL").select(columns).union(paired.select(columns))
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return count_tile(scheme, tile)
+
+    loaded = tiles.join(cells.sets.join(texts.drop("digest"), "node"), "node")
+    counted = loaded.groupBy("tile").applyInArrow(verify, "node bigint, links bigint")
+    linked = texts.join(counted.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    return linked.selectExpr("digest", "documents - 1 + zeroifnull(links) AS n_links")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
     deletion_share: float = 0.25,
     tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, and group them.
 
@@ -151,6 +189,9 @@ def near_duplicate_groups(
     ``kept`` (whether it is that document). A-Z is lower-cased. ``deletion_share`` of the segments also index their
     one-deletion neighbourhoods: more of them cost more signatures and give probes more choice, but change no result.
 
+    ``count_links`` adds ``n_links``, the exact number of other documents that each is directly linked to. No pair is
+    written for it, but all pairs of different texts in a group are compared, where grouping alone skips most.
+
     A text with fewer words than a shingle is one shingle, and a long one counts whole. A null, empty or blank text has
     none, links with nothing and is kept. Every row is returned, and rows with the same id and text share their result.
     A null id links like any other, and names a component only if that has no other. Other columns are ignored, and no
@@ -166,19 +207,24 @@ def near_duplicate_groups(
         blocks = step(encode_blocks(texts.select(key, "text", F.lit(0).alias("part"))))
         answers = step(corpus_counts(blocks, partial(_tally, scheme), blocks.agg(F.sum("n_words")).first()[0] or 0))
         nodes = step(each_block(blocks, answers, partial(_nodes, scheme), _NODE_SCHEMA))
-        roots = _roots(blocks, _cell_members(nodes, step), scheme, tile_shingles, step)
+        cells = _cells(blocks, nodes, scheme, tile_shingles, step)
+        roots = _roots(cells, scheme, tile_shingles, step)
 
         linked = roots.union(roots.selectExpr("root AS node", "root").distinct())
         linked = step(linked.join(nodes.select("node", "digest", "doc_id"), "node"))
         firsts = linked.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"))
         named = lookup(linked, {"root": firsts}, spread_by="node").select("digest", "first")
         groups = step(nodes.selectExpr("digest", "size", "doc_id AS own_id").join(named, "digest", "left"))
-        rows = lookup(step(docs.select(row_key(), doc_id(), digest)), {"digest": groups}, spread_by="row_key")
+        rows = step(docs.select(row_key(), doc_id(), digest))
+        if count_links:
+            groups = step(groups.join(_link_counts(cells, nodes, rows, scheme, tile_shingles), "digest"))
+        rows = lookup(rows, {"digest": groups}, spread_by="row_key")
         is_empty, first_id = F.col("size") == 0, F.coalesce("first.doc_id", "own_id")
         is_first = first_id.eqNullSafe(F.col("doc_id")) & (F.coalesce("first.digest", "digest") == F.col("digest"))
         component_id = F.when(is_empty, F.col("doc_id")).otherwise(first_id).alias("component_id")
         kept = (is_empty | is_first).alias("kept")
-        return stage(rows.select("row_key", "doc_id", F.col("size").alias("n_shingles"), component_id, kept))
+        counts = [F.when(is_empty, 0).otherwise(F.col("n_links")).alias("n_links")] if count_links else []
+        return stage(rows.select("row_key", "doc_id", F.col("size").alias("n_shingles"), component_id, kept, *counts))
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -145,6 +145,67 @@ def _flattened(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
 
+class _Meetings:
+    """Which sets of a tile the probes of each set find."""
+
+    def __init__(self, probes: pa.ChunkedArray, entries: pa.ChunkedArray):
+        indexed, entry_counts = _flattened(entries)
+        by_signature = np.argsort(indexed)
+        indexed, self._holders = indexed[by_signature], owners(entry_counts)[by_signature]
+        self._probes, probe_counts = _flattened(probes)
+        self._first = np.searchsorted(indexed, self._probes)
+        self._found = np.searchsorted(indexed, self._probes, side="right") - self._first
+        self._starts = offsets_of(probe_counts)
+        self.probers = np.flatnonzero(run_sums(self._found, probe_counts))
+
+    def found_by(self, prober: int) -> np.ndarray:
+        """A set for every meeting, in the order of the probes."""
+        own = slice(*self._starts[prober : prober + 2])
+        return self._holders[ranges(self._first[own], self._found[own])]
+
+    def signatures_of(self, prober: int) -> np.ndarray:
+        """The signature of each of those meetings."""
+        own = slice(*self._starts[prober : prober + 2])
+        return np.repeat(self._probes[own], self._found[own])
+
+
+class _Verifier:
+    """Exact comparison of the sets of a tile.
+
+    Each set is held as its symmetric difference from the shingles that most of them have. That preserves how any two
+    differ, and comparing near copies then costs their edits and not their length.
+    """
+
+    def __init__(self, scheme: Scheme, tile: pa.Table):
+        self._scheme, self._sides = scheme, tile["side"].to_numpy()
+        hashes, self.sizes = from_binaries(tile["shingles"], np.uint64)
+        universe, shingles = distinct_hashes(hashes)
+        is_usual, sets = 2 * np.bincount(shingles) > len(tile), owners(self.sizes)
+        usual, is_extra = np.flatnonzero(is_usual), ~is_usual[shingles]
+        lacks = np.ones((len(tile), len(usual)), bool)
+        lacks[sets[~is_extra], np.searchsorted(usual, shingles[~is_extra])] = False
+        lacking, lacked = np.nonzero(lacks)
+        edited = np.concatenate([sets[is_extra], lacking])
+        self._edits = np.concatenate([shingles[is_extra], usual[lacked]])[np.argsort(edited, kind="stable")]
+        self._counts = np.bincount(edited, minlength=len(tile))
+        self._starts = offsets_of(self._counts)
+        self._edited_by = np.full(len(universe), -1, np.int32)
+
+    def within_reach(self, prober: int) -> np.ndarray:
+        """Whether each set lies on the opposite ``side``, and is no larger than the prober but large enough."""
+        size = self.sizes[prober]
+        fits = (self.sizes <= size) & (self.sizes >= self._scheme.least_partner(size))
+        return fits & (self._sides == -self._sides[prober])
+
+    def similar(self, prober: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that reach the threshold with the prober."""
+        self._edited_by[self._edits[slice(*self._starts[prober : prober + 2])]] = prober
+        counts, both = self._counts[others], self.sizes[prober] + self.sizes[others]
+        shared = run_sums(self._edited_by[self._edits[ranges(self._starts[others], counts)]] == prober, counts)
+        common = (both - self._counts[prober] - counts) // 2 + shared
+        return others[common >= self._scheme.least_partner(both - common)]
+
+
 def link_tile(scheme: Scheme, tile: pa.Table) -> pa.Table:
     """Verify the candidates among the sets of a tile, and tie each linked ``node`` to the first of its component.
 
@@ -152,41 +213,46 @@ def link_tile(scheme: Scheme, tile: pa.Table) -> pa.Table:
     own. A pair that is already connected is never compared, so a tight group costs about one comparison per member.
     """
     tile = tile.sort_by("node")
-    nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
-    hashes, sizes = from_binaries(tile["shingles"], np.uint64)
-    universe, shingles = distinct_hashes(hashes)
-    starts, least = offsets_of(sizes), scheme.least_partner(sizes)
-
-    entries, entry_counts = _flattened(tile["entries"])
-    by_signature = np.argsort(entries)
-    entries, holders = entries[by_signature], owners(entry_counts)[by_signature]
-    probes, probe_counts = _flattened(tile["probes"])
-    first = np.searchsorted(entries, probes)
-    found = np.searchsorted(entries, probes, side="right") - first
-    probe_starts = offsets_of(probe_counts)
-
-    component = np.arange(len(nodes))
-    held_by = np.full(len(universe), -1, np.int32)
+    nodes, component = tile["node"].to_numpy(), np.arange(len(tile))
+    meetings, verifier = _Meetings(tile["probes"], tile["entries"]), _Verifier(scheme, tile)
 
     def connect(prober: int, others: np.ndarray) -> None:
-        common = run_sums(held_by[shingles[ranges(starts[others], sizes[others])]] == prober, sizes[others])
-        linked = others[common >= scheme.least_partner(sizes[prober] + sizes[others] - common)]
-        if len(linked):
+        if len(others) and len(linked := verifier.similar(prober, others)):
             joined = component[np.append(linked, prober)]
             component[np.isin(component, joined)] = joined.min()
 
-    for prober in np.flatnonzero(run_sums(found, probe_counts)):
-        own = slice(probe_starts[prober], probe_starts[prober + 1])
-        is_candidate = np.zeros(len(nodes), bool)
-        is_candidate[holders[ranges(first[own], found[own])]] = True
-        is_candidate &= (sizes <= sizes[prober]) & (sizes >= least[prober]) & (sides == -sides[prober])
-        candidates = np.flatnonzero(is_candidate & (component != component[prober]))
+    for prober in meetings.probers:
+        is_found = np.zeros(len(nodes), bool)
+        is_found[meetings.found_by(prober)] = True
+        candidates = np.flatnonzero(is_found & verifier.within_reach(prober) & (component != component[prober]))
         if len(candidates):
-            held_by[shingles[starts[prober] : starts[prober + 1]]] = prober
             delegates = np.unique(component[candidates], return_index=True)[1]
             connect(prober, candidates[delegates])
             rest = np.delete(candidates, delegates)
-            if len(rest := rest[component[rest] != component[prober]]):
-                connect(prober, rest)
+            connect(prober, rest[component[rest] != component[prober]])
     is_linked = nodes != nodes[component]
     return pa.table({"node": nodes[is_linked], "root": nodes[component][is_linked]})
+
+
+def count_tile(scheme: Scheme, tile: pa.Table) -> pa.Table:
+    """Verify every candidate of a tile, and add up for each ``node`` the ``documents`` of the sets it is linked to.
+
+    Two sets may meet under several signatures, and so in several cells. Each brings ``all_probes`` and ``all_entries``,
+    from which any tile can tell whether it has their first meeting. Only there do they count, so no pair is written.
+    """
+    nodes, cells, documents = (tile[name].to_numpy() for name in ("node", "cell", "documents"))
+    meetings, verifier = _Meetings(tile["all_probes"], tile["all_entries"]), _Verifier(scheme, tile)
+    links = np.zeros(len(tile), np.int64)
+    for prober in meetings.probers:
+        found = meetings.found_by(prober)
+        first = np.full(len(tile), len(found))
+        np.minimum.at(first, found, np.arange(len(found)))
+        is_found = (first < len(found)) & (cells == cells[prober])
+        is_below = (verifier.sizes < verifier.sizes[prober]) | (nodes < nodes[prober])
+        candidates = np.flatnonzero(is_found & is_below & verifier.within_reach(prober))
+        is_here = np.isin(meetings.signatures_of(prober)[first[candidates]], tile["probes"][prober].values.to_numpy())
+        if is_here.any():
+            linked = verifier.similar(prober, candidates[is_here])
+            links[linked] += documents[prober]
+            links[prober] += documents[linked].sum()
+    return pa.table({"node": nodes[links > 0], "links": links[links > 0]})

@@ -1,5 +1,6 @@
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tallystar.llm import queries
 from tallystar.llm.arrays import mix, to_binaries
 from tallystar.llm.partition_join import keep_one_of_each, near_duplicate_groups
-from tallystar.llm.segments import Scheme, Segments, link_tile, shingle_sets
+from tallystar.llm.segments import Scheme, Segments, count_tile, link_tile, shingle_sets
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING, ODD_ROWS, assert_matches_sql, corpus, lower_words, stored, words_of, write_table
 
@@ -60,6 +61,17 @@ def test_no_similar_pair_escapes_the_probes(threshold, deletion_share):
     roots = {row["node"]: row["root"] for row in link_tile(scheme, tile).to_pylist()}
     assert [roots.get(node, node) for node in nodes] == components(sets, scheme.threshold)
 
+    def in_cell(cell: int) -> pa.Table:
+        own = pa.array([[probe for probe in each if probe % 3 == cell] for each in probed], probes.type)
+        more = {"cell": 0 * nodes + cell, "documents": nodes + 1, "all_probes": probes, "all_entries": entries}
+        return pa.table({"node": nodes, "side": 0 * nodes, "shingles": shingles, "probes": own, **more})
+
+    expected = np.zeros(len(nodes), int)
+    for one, other in links(sets, scheme.threshold):
+        expected[[one, other]] += other + 1, one + 1
+    counted = count_tile(scheme, pa.concat_tables(map(in_cell, range(3))))
+    assert np.bincount(counted["node"], counted["links"], len(nodes)).tolist() == expected.tolist()
+
 
 def test_probes_avoid_a_passage_that_every_document_has():
     texts = [[*range(100), *range(1000 * number, 1000 * number + 100)] for number in range(1, 500)]
@@ -84,14 +96,17 @@ def test_a_group_too_large_for_a_tile_loses_no_link(spark, tmp_path, as_if_large
     random, texts = Random(2), [list(range(100))]
     while len(texts) < 150:
         texts.append(edited(random, random.choice(texts[:12]), random.randint(0, 4)))
+    texts += [texts[3], texts[3], list(range(500, 560)), list(range(500, 561)), [], []]
     rows = [(number, " ".join(map(str, words))) for number, words in enumerate(texts)]
     shingled = [set(zip(*(lower_words(text)[step:] for step in range(5)))) for _, text in rows]
     expected = components(shingled, Fraction(4, 5))
     assert 10 < len(set(expected)) < 100
 
     docs = stored(spark, tmp_path, [*rows, rows[0]])
-    groups = near_duplicate_groups(docs, tile_shingles=4000)
+    groups = near_duplicate_groups(docs, tile_shingles=4000, count_links=True)
     assert_same_rows(rows_of(groups, "doc_id", "component_id"), [*enumerate(expected), (0, 0)])
+    n_links = Counter(chain.from_iterable(links(shingled, Fraction(4, 5))))
+    assert set(rows_of(groups, "doc_id", "n_links")) == {(number, n_links[number]) for number in range(len(rows))}
     survivors = [(*rows[number], None, None, *CLASHING) for number in set(expected)]
     assert_same_rows(keep_one_of_each(docs, groups).collect(), survivors)
 
