@@ -4,12 +4,17 @@ A row per n-gram would cost several times the corpus in shuffle. Instead documen
 million words. A block sends each *shard* of the hash range one row, with its distinct keys of that range and their
 counts. The shard adds them up and answers with the totals alone, in the order of the question. However frequent a key
 is, it comes once per block, and no table of counts is broadcast or collected.
+
+With very many blocks and shards a row would hold next to no keys, and the shard of a frequent key would hear from every
+block. The questions then pass through *relays*, each of which adds up one stretch of the hash range for some of the
+blocks and asks in their name. Any task thus sees about the square root of the number of shards in rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +38,12 @@ from tallystar.llm.words import Words, chunks
 SHARD_KEYS = 1_000_000
 """Keys that one task adds up at a time."""
 
+DIRECT_SHARDS = 32_768
+"""The most shards that blocks ask without relays, which is enough for about 200 GB of text."""
+
 _DOCUMENT_BITS = 33
+_QUESTION = "block bigint, part bigint, shard bigint, keys binary, counts binary"
+_ANSWER = "block bigint, part bigint, shard bigint, counted_keys bigint, totals binary"
 
 
 @dataclass(frozen=True)
@@ -113,37 +123,76 @@ def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
     return from_varints(from_binaries(column)[0]).reshape(-1, 2)
 
 
+def _questions(block: int, part: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    asked, lengths = np.unique(scale(keys, shards), return_counts=True)
+    return pa.record_batch(
+        {
+            "block": np.full(len(asked), block),
+            "part": np.full(len(asked), part),
+            "shard": asked,
+            "keys": to_binaries(keys, lengths),
+            "counts": _packed(counts, lengths),
+        }
+    )
+
+
+class _Pool:
+    """Some questions taken together, and their distinct ``keys`` in ascending order."""
+
+    def __init__(self, questions: pa.Table):
+        self._questions = questions
+        asked, self._lengths = from_binaries(questions["keys"], np.uint64)
+        self.keys, self._places = distinct_hashes(asked)
+
+    def counts(self) -> np.ndarray:
+        columns = _unpacked(self._questions["counts"]).T
+        return np.stack([np.bincount(self._places, column) for column in columns], axis=1).astype(np.int64)
+
+    def answers(self, totals: np.ndarray, counted_keys: int) -> pa.Table:
+        counted = np.zeros(len(self._questions), np.int64)
+        counted[0] = counted_keys
+        answers = self._questions.select(["block", "part", "shard"]).append_column("counted_keys", pa.array(counted))
+        return answers.append_column("totals", _packed(totals.take(self._places, axis=0), self._lengths))
+
+
 def _add_up(questions: pa.Table) -> pa.Table:
-    keys, lengths = from_binaries(questions["keys"], np.uint64)
-    _, places = distinct_hashes(keys)
-    totals = np.stack([np.bincount(places, column) for column in _unpacked(questions["counts"]).T], axis=1)
-    counted = np.zeros(len(questions), np.int64)
-    counted[0] = np.count_nonzero(totals[:, 0] + totals[:, 1])
-    answers = questions.select(["block", "part", "shard"]).append_column("counted_keys", pa.array(counted))
-    return answers.append_column("totals", _packed(totals.astype(np.int64).take(places, axis=0), lengths))
+    pool = _Pool(questions)
+    totals = pool.counts()
+    return pool.answers(totals, np.count_nonzero(totals[:, 0] + totals[:, 1]))
+
+
+def _from_shards(questions: DataFrame) -> DataFrame:
+    return questions.groupBy("shard").applyInArrow(_add_up, _ANSWER)
+
+
+def _through_relays(questions: DataFrame, stretches: int) -> DataFrame:
+    """Answer questions about ``stretches`` of the hash range, each of which has as many relays and as many shards."""
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        pool = _Pool(asked)
+        return pa.table(_questions(asked["relay"][0].as_py(), 0, pool.keys, pool.counts(), stretches**2))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Pool(asked).answers(totals_in(answers), pc.sum(answers["counted_keys"]).as_py())
+
+    relay = F.col("shard") * stretches + F.pmod(F.xxhash64("block"), F.lit(stretches))
+    relays = questions.withColumn("relay", relay).groupBy("relay")
+    answers = _from_shards(relays.applyInArrow(pass_on, _QUESTION))
+    return relays.cogroup(answers.withColumnRenamed("block", "relay").groupBy("relay")).applyInArrow(pass_back, _ANSWER)
 
 
 def corpus_counts(blocks: DataFrame, tally: Tally, expected_keys: int) -> DataFrame:
     """The answers to every block's ``tally``. Their ``counted_keys`` add up to the keys with any count above 0."""
     shards = max(-(-expected_keys // SHARD_KEYS), 1)
+    is_direct = shards <= DIRECT_SHARDS
+    stretches = shards if is_direct else isqrt(shards - 1) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (_decoded(batch, row) for batch in batches for row in range(len(batch))):
-            keys, counts = tally(block)
-            asked, lengths = np.unique(scale(keys, shards), return_counts=True)
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(asked), block.id),
-                    "part": np.full(len(asked), block.part),
-                    "shard": asked,
-                    "keys": to_binaries(keys, lengths),
-                    "counts": _packed(counts, lengths),
-                }
-            )
-
-    address = "block bigint, part bigint, shard bigint"
-    questions = blocks.mapInArrow(ask, f"{address}, keys binary, counts binary")
-    return questions.groupBy("shard").applyInArrow(_add_up, f"{address}, counted_keys bigint, totals binary")
+            yield _questions(block.id, block.part, *tally(block), stretches)
+
+    questions = blocks.mapInArrow(ask, _QUESTION)
+    return _from_shards(questions) if is_direct else _through_relays(questions, stretches)
 
 
 def totals_in(answers: pa.Table) -> np.ndarray:
