@@ -6,11 +6,16 @@ documents with the columns they were given.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm import cube_mixing, divergence_quality, line_templates, partition_join
-from tallystar.llm.queries import SOURCE_WEIGHTS, packing_manifest, read_table
+from tallystar.llm.queries import SOURCE_WEIGHTS, pack_with_checksums, read_table
+from tallystar.session import build_session
+from tallystar.sources import files
 from tallystar.sources.scratch import stage, working_tables
 
 
@@ -46,8 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, each repeat by itself and a null text as empty, and return one row per piece."""
-    return packing_manifest(docs)
+    """Pack every row, each repeat by itself and a null text as empty, and return every piece with its token ids."""
+    return pack_with_checksums(docs)
 
 
 STAGES = [
@@ -67,3 +72,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for function in earlier:
             docs = step(function(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """``run``, keeping every stage's table under ``output``; returns their paths by stage.
+
+    Started again, it goes on after the last finished stage. Each attempt writes a new folder, which counts once the
+    stage's ``_FINISHED`` note names it, so nothing is ever replaced. An ``output`` that was begun for another dataset
+    folder raises ``FileExistsError``; changed documents need a new one too.
+    """
+    origin, dataset = f"{output}/_DATASET", files.qualified(spark, sf_dir)
+    if not files.exists(spark, origin):
+        files.write_marker(spark, origin, dataset)
+    elif files.read_marker(spark, origin) != dataset:
+        raise FileExistsError(f"{output} holds the stages of another dataset")
+    docs, paths = read_table(spark, sf_dir), {}
+    for name, function in STAGES:
+        finished = files.glob(spark, f"{output}/{name}/_FINISHED-*")
+        attempt = finished[0].rpartition("-")[2] if finished else uuid.uuid4().hex
+        paths[name] = f"{output}/{name}/{attempt}"
+        if not finished:
+            function(spark, docs, sf_dir).write.parquet(paths[name])
+            files.write_marker(spark, f"{output}/{name}/_FINISHED-{attempt}")
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("dataset", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the stages' tables; name it again to resume")
+    args = parser.parse_args()
+    spark = build_session()
+    for name, path in write_stages(spark, args.dataset, args.output).items():
+        print(f"{name:16} {spark.read.parquet(path).count():>14,} rows  {path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -42,19 +42,19 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where every piece of ``docs`` lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+def pack_with_checksums(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where every piece of ``docs`` lies in sequences of 2048 tokens, with its ``ids`` and their checksum."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = harmonic_packing.pack(docs, tokenizer_file, END_ID, capacity=2048)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "pieces_per_sequence"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "pieces_per_sequence", "ids"
     )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences, one row per piece."""
-    return packing_manifest(read_table(spark, folder))
+    """All documents packed into training sequences, one row per piece, with a checksum in place of its ids."""
+    return pack_with_checksums(read_table(spark, folder)).drop("ids")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

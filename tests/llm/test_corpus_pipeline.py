@@ -1,5 +1,8 @@
+import zlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tallystar.sources.scratch import stage
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, corpus, stored, write_table
@@ -32,8 +35,33 @@ def test_each_stage_takes_effect_and_keeps_the_columns_even_among_odd_rows(spark
     assert ids("near_duplicates") == Counter(range(60))
     assert len(ids("source_mixing")) < 60 and 1 < max(ids("source_mixing").values()) <= 3
     assert Counter(row.doc_id for row in results["packing"] if row.start == 0) == ids("source_mixing")
+    assert all((len(row.ids), zlib.crc32(row.ids)) == (4 * row.length, row.ids_crc32) for row in results["packing"])
 
 
 def test_a_corpus_that_the_first_stage_empties_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_table(tmp_path, ODD_ROWS))
     assert pieces.collect() == [] and "sequence_id" in pieces.columns
+
+
+def test_a_run_that_died_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def keeping(name, condition):
+        def keep(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    folder, output = write_table(tmp_path / "in", ODD_ROWS), str(tmp_path / "out")
+    first = keeping("first", "doc_id >= -3")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "assert_true(doc_id > -3) IS NULL")])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.write_stages(spark, folder, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id < -1")])
+    paths = corpus_pipeline.write_stages(spark, folder, output)
+    assert calls == ["first", "second", "second"]
+    assert sorted(row.doc_id for row in spark.read.parquet(paths["second"]).collect()) == [-3, -2]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_stages(spark, str(tmp_path / "other"), output)
