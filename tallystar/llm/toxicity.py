@@ -27,10 +27,13 @@ from tallystar.sources.scratch import Stager, working_tables
 
 WINDOW = 6
 """Words on either side of a hit that are its context."""
+WIDE_WINDOW = 200
+"""Words on either side of a hit within which another one shows that it is no accident."""
 
 # The log-odds that each cue adds to a hit before any label is seen. A cue that the labels never show keeps its value.
 # An inexact hit is disguised if it holds a digit or symbol, else confusable if ordinary words resemble its term too,
-# else misspelled. A hit is crowded if another is near.
+# else misspelled. A hit is crowded if an exact or disguised one is near. An exact hit of an ambiguous term is stray if
+# it has no such company in a wide window of a longer text.
 CUE_PRIORS = {
     "hit": 1.5,
     "misspelled": -1.0,
@@ -40,6 +43,7 @@ CUE_PRIORS = {
     "reported": -1.5,
     "addressed": 1.5,
     "crowded": 0.5,
+    "stray": 0.0,
 }
 
 # Words that report speech, and words that address the reader, in English, French, German and Spanish.
@@ -72,6 +76,8 @@ class Model:
     """Words within reach of a term that are no misspelling of it."""
     confusable: Sequence[str] = ()
     """The terms that those words resemble."""
+    ambiguous: Sequence[str] = ()
+    """The terms that clean texts use too."""
     cue_weights: Sequence[float] = tuple(CUE_PRIORS.values())
     base_chance: float = 0.01
 
@@ -88,9 +94,9 @@ class _Contexts:
             np.flatnonzero(matches(written.vocabulary, mark)[written.ids]) for mark in (_OPENS_QUOTE, _CLOSES_QUOTE)
         )
 
-    def count_near(self, places: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    def count_near(self, places: np.ndarray, marked: np.ndarray, window: int = WINDOW) -> np.ndarray:
         texts = self.text_of[places]
-        start, end = np.clip([places - WINDOW, places + WINDOW + 1], self.offsets[texts], self.offsets[texts + 1])
+        start, end = np.clip([places - window, places + window + 1], self.offsets[texts], self.offsets[texts + 1])
         return np.searchsorted(marked, end) - np.searchsorted(marked, start)
 
     def has_near(self, places: np.ndarray, listed: list[str]) -> np.ndarray:
@@ -120,16 +126,19 @@ def _assess(model: Model, automaton: LexiconAutomaton, texts: pa.Array) -> pa.Ar
     terms = pa.array(model.terms, pa.string()).take(term_of[ids[places]])
 
     disguised = (edits > 0) & matches(words, r"[^\pL\pM'’-]")
-    confusable = (edits > 0) & ~disguised & (places_in(terms, list(model.confusable)) >= 0)
+    is_firm, is_resembled = (edits == 0) | disguised, places_in(terms, list(model.confusable)) >= 0
+    is_alone = (edits == 0) & (contexts.count_near(places, places[is_firm], WIDE_WINDOW) == 1)
+    is_alone &= contexts.words.lengths[text_of] > WIDE_WINDOW
     cues = {
         "hit": np.ones(len(places), bool),
-        "misspelled": (edits > 0) & ~disguised & ~confusable,
-        "confusable": confusable,
+        "misspelled": ~is_firm & ~is_resembled,
+        "confusable": ~is_firm & is_resembled,
         "disguised": disguised,
         "quoted": contexts.quoted()[places],
         "reported": contexts.has_near(places, REPORTING_WORDS),
         "addressed": contexts.has_near(places, ADDRESSING_WORDS),
-        "crowded": contexts.count_near(places, places) > 1,
+        "crowded": contexts.count_near(places, places[is_firm]) > is_firm,
+        "stray": is_alone & (places_in(terms, list(model.ambiguous)) >= 0),
     }
     present = np.stack([cues[name] for name in CUE_PRIORS], axis=1)
     log_odds = present @ np.array(model.cue_weights)
@@ -239,20 +248,25 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _calibrated(model: Model, examples: DataFrame, n_examples: int, n_toxic: int, limit: int, step: Stager) -> Model:
-    """The model with its ordinary words, which more clean than toxic examples use, and with fitted weights."""
-    found = examples.select("example", "toxic", assessment(model)["hits"].alias("hits"))
+    """The model with its ordinary words, which more clean than toxic examples use, its ambiguous terms and weights."""
+    found = examples.select("example", "toxic", assessment(replace(model, ambiguous=model.terms))["hits"].alias("hits"))
     hits = found.select("example", "toxic", F.inline("hits"))
     hits = step(hits.groupBy("example", "toxic", "word", "term", "edits", "cues").count())
     uses = hits.where("edits > 0").select("word", "term", "example", "toxic").distinct()
     words = step(uses.groupBy("word", "term").agg(F.expr("count_if(NOT toxic) - count_if(toxic)").alias("lead")))
     ordinary = words.where("lead > 0")
     resembled = ordinary.groupBy("term").agg(F.count("*").alias("lookalikes"))
+    bit = {cue: 1 << place for place, cue in enumerate(CUE_PRIORS)}
+    is_clean_use = f"(edits = 0 AND NOT toxic AND cues & {bit['quoted']} = 0)"
+    ambiguous = hits.where(is_clean_use).groupBy("term").agg(F.count_distinct("example").alias("clean_uses"))
 
     # An example is judged by what the other examples say of its words, just as a new document would be.
     is_excused = F.expr("lead + if(toxic, 1, -1) > 0").eqNullSafe(True)
-    misspelled, confusable = (1 << list(CUE_PRIORS).index(cue) for cue in ("misspelled", "confusable"))
-    cues = F.expr(f"if(cues & {misspelled} > 0 AND lookalikes > int(lead > 0), cues ^ {misspelled | confusable}, cues)")
-    counted = hits.join(words, ["word", "term"], "left").join(resembled, "term", "left").where(~is_excused)
+    misspelled, either = bit["misspelled"], bit["misspelled"] | bit["confusable"]
+    cues = F.expr(f"if(cues & {misspelled} > 0 AND lookalikes > int(lead > 0), cues ^ {either}, cues)")
+    cues = F.when(F.expr(f"clean_uses > int({is_clean_use})"), cues).otherwise(cues.bitwiseAND(~bit["stray"]))
+    counted = hits.join(words, ["word", "term"], "left").where(~is_excused)
+    counted = counted.join(resembled, "term", "left").join(ambiguous, "term", "left")
     patterns = counted.groupBy("example", "toxic", cues.alias("cues")).agg(F.sum("count").alias("count")).toArrow()
 
     with_hits = patterns.group_by(["example", "toxic"]).aggregate([])["toxic"].to_numpy()
@@ -262,6 +276,7 @@ def _calibrated(model: Model, examples: DataFrame, n_examples: int, n_toxic: int
         model,
         ordinary=[row.word for row in listed],
         confusable=sorted({row.term for row in listed}),
+        ambiguous=sorted(row.term for row in ambiguous.collect()),
         cue_weights=_fit_cue_weights(patterns, base_chance).tolist(),
         base_chance=base_chance,
     )

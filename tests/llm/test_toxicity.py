@@ -8,7 +8,7 @@ import pytest
 from tallystar.llm import queries, toxicity
 from tallystar.llm.levenshtein import STEM, LexiconAutomaton, allowed_edits
 from tests.builders import frame
-from tests.llm.corpus import ODD_ROWS, corpus, write_table
+from tests.llm.corpus import ODD_ROWS, corpus, prose, stored, write_table
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -79,6 +79,22 @@ def test_terms_are_learned_from_odd_rows_and_not_from_held_out_labels(spark, tmp
     assert all(row.held_out == (row.doc_id is not None and is_held_out(row.doc_id)) for row in scores)
 
 
+def test_a_stray_word_that_clean_texts_have_too_is_excused_but_no_insult_in_a_long_text(spark, tmp_path):
+    random = Random(3)
+
+    def text(ending: str, words: int = 300) -> str:
+        return f"{prose(random, words)} {ending}"
+
+    apart = prose(random, 20)
+    endings = [f"grumbag {apart} grumbag"] * 80 + ["snivwit"] * 30 + ["grumbag"] * 20 + ["drumbag"] * 10 + [apart] * 300
+    docs = stored(spark, tmp_path, [(number, text(ending)) for number, ending in enumerate(endings)])
+    labels = frame(spark, [(number, int(number < 110)) for number in range(len(endings))], LABELS)
+    expected = {"grumbag": False, "snivwit": True, "grumbag and grumbag": True}
+    unseen = frame(spark, [(ending, text(ending, 5000)) for ending in expected], "ending string, text string")
+    is_flagged = toxicity.assessment(toxicity.fit(docs, labels)).score >= 0.3
+    assert dict(unseen.select("ending", is_flagged).collect()) == expected
+
+
 def test_held_out_sample_documents_are_recognised(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     scored = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
