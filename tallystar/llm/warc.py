@@ -2,7 +2,7 @@
 
 Every record is a gzip member of its own, and the index gives its file, offset, length, URL and digest. A reader
 filters the index like any table. The records that remain are sorted, neighbours are fetched in one range read, and
-nothing else in the archives is touched.
+nothing else in the archives is touched. Archives that came without an index are given one in a single pass.
 
 Only the index says which files belong to an archive. Every task attempt writes files of a new name, so a lost or
 speculative attempt leaves at most a file that no index row points to.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -66,6 +67,7 @@ _GZIP = 16 + zlib.MAX_WBITS
 _COMPRESSION_LEVEL = 3
 _BLANK_LINE = b"\r\n\r\n"
 _BATCH_ROWS = 256
+_INFLATE_BYTES = 16 << 10
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
@@ -98,8 +100,10 @@ def _message(first_line: str, fields: dict, body: bytes) -> bytes:
 
 
 def _parse_message(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields, by their names in lower case, and the body."""
     head, _, body = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, body
 
 
 def _member(fields: dict, block: bytes) -> bytes:
@@ -139,27 +143,38 @@ def _page_member(page: dict, digest: str, date: str) -> bytes:
     return _member(fields, _message("HTTP/1.1 200 OK", http_fields, body))
 
 
+def _number(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name]) if re.fullmatch("-?[0-9]+", fields.get(name, "")) else None
+
+
+def _described(fields: dict[str, str]) -> dict:
+    """What a record's header says of it. Any digest but a SHA-1 in base 32 is passed over."""
+    digest = re.fullmatch("SHA1:([A-Z2-7]{32})", fields.get("warc-payload-digest", "").upper())
+    url = fields.get("warc-target-uri", _NO_URL).strip("<>")
+    return {
+        "page_id": _number(fields, "page-id"),
+        "url": None if url == _NO_URL else url,
+        "record_type": fields["warc-type"],
+        "payload_digest": digest and digest[1],
+    }
+
+
 def parse_record(member: bytes) -> dict:
     """Decode one gzip member; ``ValueError`` if it is damaged or its payload does not have the declared digest."""
     try:
         fields, rest = _parse_message(zlib.decompress(member, _GZIP))
     except zlib.error as error:
         raise ValueError(f"Damaged WARC record: {error}") from error
-    http_fields, payload = _parse_message(rest[: int(fields["Content-Length"])])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and _digest(payload) != digest:
-        raise ValueError(f"Damaged WARC record: {fields['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
-    return {
-        "page_id": page_id,
-        "url": None if fields["WARC-Target-URI"] == _NO_URL else fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": refers_to,
-        "payload": payload if is_response else None,
-        "payload_bytes": len(payload) if is_response else int(http_fields["Content-Length"]),
-        "payload_digest": digest,
-    }
+    record, block = _described(fields), rest[: int(fields["content-length"])]
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http_fields, payload = _parse_message(block) if is_http else ({}, block)
+    if record["record_type"] == "revisit":
+        size = _number(http_fields, "content-length")
+        return record | {"refers_to": _number(fields, "refers-to-page-id"), "payload": None, "payload_bytes": size}
+    digest = _digest(payload)
+    if record["payload_digest"] not in (None, digest):
+        raise ValueError(f"Damaged WARC record: {fields['warc-record-id']} does not match its digest")
+    return record | {"refers_to": None, "payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 
 def _write_files(pages: Iterator[dict], folder: str, date: str, file_bytes: int) -> Iterator[dict]:
@@ -221,6 +236,52 @@ def write_archive(
     return spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{folder}/index")
 
 
+def scan_members(stream: pa.NativeFile) -> Iterator[dict]:
+    """The place and description of each record of a file. Only headers are kept, so a record may be of any size."""
+    offset, pending = 0, b""
+    while pending := pending or stream.read(_INFLATE_BYTES):
+        inflater, length, size, start = zlib.decompressobj(_GZIP), 0, 0, b""
+        while not inflater.eof:
+            if not (pending := pending or stream.read(_INFLATE_BYTES)):
+                raise ValueError(f"the record at byte {offset} is cut off")
+            inflated = inflater.decompress(pending)
+            start += b"" if _BLANK_LINE in start else inflated
+            length, size = length + len(pending) - len(inflater.unused_data), size + len(inflated)
+            pending = inflater.unused_data
+        fields, begun = _parse_message(start)
+        if size - (len(start) - len(begun)) - len(_BLANK_LINE) != _number(fields, "content-length"):
+            raise ValueError(f"the gzip member at byte {offset} is not exactly one record")
+        yield _described(fields) | {"offset": offset, "length": length}
+        offset += length
+
+
+def _scan_files(listed: Iterator[dict], folder: str) -> Iterator[dict]:
+    for entry in listed:
+        file_system, path = _locate(folder)
+        with file_system.open_input_stream(f"{path}/{entry['file']}", None, RANGE_BYTES) as stream:
+            try:
+                yield from (entry | record for record in scan_members(stream))
+            except (ValueError, zlib.error) as error:
+                raise ValueError(f"Cannot index {entry['file']}: {error}") from error
+
+
+def index_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the records of every type in all ``.warc.gz`` files below ``folder``, such as those of a crawl.
+
+    Store the result, and give any part of it to ``read_records``. What a header lacks is null, and no files give no
+    rows. A file that is damaged, or is not compressed record by record, fails the job.
+    """
+    source = files.qualified(spark, folder)
+
+    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(_scan_files(_rows(batches), source), INDEX)
+
+    # Without its content column this source only lists the files, and deals them to tasks by their size.
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    names = listed.select(F.substr("path", F.lit(len(source.rstrip("/")) + 2)).alias("file"))
+    return names.mapInArrow(scan_partition, from_arrow_schema(INDEX))
+
+
 def coalesce_ranges(extents: Iterable[tuple[int, int]], gap_bytes: int) -> Iterator[list[tuple[int, int]]]:
     """Group sorted (start, end) extents into runs that are worth fetching in one read."""
     run: list[tuple[int, int]] = []
@@ -247,7 +308,7 @@ def read_records(selected: DataFrame, folder: str, gap_bytes: int = GAP_BYTES) -
     """Read the record of each row of ``selected``, which is any part of the index of the archive in ``folder``.
 
     A revisit has no ``payload``; its ``payload_bytes`` and ``payload_digest`` are those of the page that it
-    ``refers_to``. A damaged record fails the job.
+    ``refers_to``. Payloads come as they were stored, with no HTTP encoding undone. A damaged record fails the job.
     """
     spark = selected.sparkSession
     source = files.qualified(spark, folder)

@@ -2,6 +2,7 @@ import gzip
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tallystar.llm import queries, warc
@@ -38,6 +39,9 @@ def test_only_the_selected_records_of_the_files_are_read(spark, tmp_path):
     with pytest.raises(FileExistsError):
         warc.write_archive(pages, str(folder))
 
+    found = warc.index_archive(spark, str(folder)).where("record_type != 'warcinfo'")
+    assert_same_rows(found.drop("url").collect(), index.drop("url").collect())
+
     archives = {path.name: bytearray(path.read_bytes()) for path in folder.glob("*.warc.gz")}
     assert len(archives) > 2
     assert all(gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for data in archives.values())
@@ -59,6 +63,35 @@ def test_only_the_selected_records_of_the_files_are_read(spark, tmp_path):
         warc.parse_record(bytes(100))
 
 
+def crawled(kind: str, content_type: str, block: bytes) -> bytes:
+    """A record made up in the style of an older crawler: no digest, a URL in brackets, and uneven header fields."""
+    head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Target-URI: <http://example.org/{kind}>\r\n"
+    return f"{head}Content-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_the_files_of_a_crawl_are_indexed_and_read(spark, tmp_path):
+    records = [
+        crawled("request", "application/http", b"GET / HTTP/1.0\r\n\r\n"),
+        crawled("response", "application/http", b"HTTP/1.0 200 OK\r\nServer: caf\xe9\r\nodd\r\n\r\n\xff<p>"),
+        crawled("resource", "text/plain", b"one\r\n\r\ntwo"),
+        crawled("revisit", "application/http", b""),
+    ]
+    assert warc.index_archive(spark, str(tmp_path)).isEmpty()
+    (tmp_path / "day 1").mkdir()
+    (tmp_path / "day 1" / "0.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    selected = warc.index_archive(spark, str(tmp_path)).where("url != 'http://example.org/request'")
+    read = rows_of(warc.read_records(selected, str(tmp_path)), "record_type", "payload", "payload_bytes")
+    assert_same_rows(read, [("response", b"\xff<p>", 4), ("resource", b"one\r\n\r\ntwo", 10), ("revisit", None, None)])
+
+
+def test_a_file_that_would_lose_records_is_refused():
+    record = crawled("resource", "text/plain", b"text")
+    # Deliberately corrupted files.
+    for data, complaint in ((gzip.compress(record)[:-3], "cut off"), (gzip.compress(2 * record), "exactly one")):
+        with pytest.raises(ValueError, match=complaint):
+            list(warc.scan_members(pa.BufferReader(data)))
+
+
 def test_near_ranges_are_fetched_together_up_to_a_limit():
     extents = [(0, 10), (10, 20), (25, 30), (36, 40), (40, warc.RANGE_BYTES + 37)]
     assert list(warc.coalesce_ranges(extents, gap_bytes=5)) == [extents[:3], extents[3:4], extents[4:]]
