@@ -10,12 +10,14 @@ Copies are counted before they are shuffled, so a text is looked up once however
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import from_binaries
+from tallystar.llm.arrays import from_binaries, to_binaries
 from tallystar.llm.documents import doc_id, whole_text
 from tallystar.llm.perfect_hash import build_levels, slots_of
 from tallystar.operators.joins import lookup, probably_listed
@@ -45,13 +47,8 @@ def digests(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), F.sha2(_normalised(), 256).alias("text_sha256"))
 
 
-def build_index(history: DataFrame, shard_keys: int = SHARD_KEYS) -> DataFrame:
-    """Index the distinct texts of ``history`` in a table of one row per shard, which can be stored and reused.
-
-    Rows with a null id are left out, since nothing could locate them.
-    """
-    located = history.where(F.isnotnull("doc_id"))
-    shards = max(-(-located.count() // shard_keys), 1)
+def _indexed(winners: DataFrame, most_keys: int, shard_keys: int) -> DataFrame:
+    shards = max(-(-most_keys // shard_keys), 1)
 
     def build_shard(members: pa.Table) -> pa.Table:
         keys = _digest_words(members["digest"])
@@ -67,11 +64,41 @@ def build_index(history: DataFrame, shard_keys: int = SHARD_KEYS) -> DataFrame:
             }
         )
 
-    winners = digests(located).groupBy("text_sha256").agg(F.min("doc_id").alias("winner"))
     members = winners.select(_shard(shards), F.unhex("text_sha256").alias("digest"), "winner")
     return members.groupBy("shard").applyInArrow(build_shard, INDEX_SCHEMA)
 
 
+def build_index(history: DataFrame, shard_keys: int = SHARD_KEYS) -> DataFrame:
+    """Index the distinct texts of ``history`` in a table of one row per shard, which can be stored and reused.
+
+    Rows with a null id are left out, since nothing could locate them.
+    """
+    located = history.where(F.isnotnull("doc_id"))
+    winners = digests(located).groupBy("text_sha256").agg(F.min("doc_id").alias("winner"))
+    return _indexed(winners, located.count(), shard_keys)
+
+
+def _list_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        keys, winners = _digest_words(shard["digests"]), from_binaries(shard["winners"], np.int64)[0]
+        yield pa.record_batch({"digest": to_binaries(keys.ravel(), np.full(*keys.shape)), "winner": winners})
+
+
+def extend_index(index: DataFrame, docs: DataFrame, shard_keys: int = SHARD_KEYS) -> DataFrame:
+    """A new index that also has the texts of ``docs``, made from the stored slots without reading the history again.
+
+    A text that is indexed already keeps its winner, even against a smaller id. Rows with a null id are left out, and
+    either table may be empty.
+    """
+    located = docs.where(F.isnotnull("doc_id"))
+    slots = index.select("digests", "winners").mapInArrow(_list_slots, "digest binary, winner bigint")
+    known = slots.select(F.lower(F.hex("digest")).alias("text_sha256"), "winner")
+    both = known.unionByName(digests(located), allowMissingColumns=True)
+    winners = both.groupBy("text_sha256").agg(F.coalesce(F.min("winner"), F.min("doc_id")).alias("winner"))
+    [known_keys] = index.selectExpr("zeroifnull(sum(length(winners) DIV 8))").first()
+    return _indexed(winners, known_keys + located.count(), shard_keys)
+
+
 def _probe_shard(groups: pa.Table, shard: pa.Table) -> pa.Table:
     winners = pa.nulls(len(groups), pa.int64())
     if len(groups) and len(shard):

@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from tallystar.llm import queries
-from tallystar.llm.exact_dedup import build_index, deduplicate
+from tallystar.llm.exact_dedup import build_index, deduplicate, extend_index
 from tallystar.llm.perfect_hash import build_levels, slots_of
+from tallystar.sources.scratch import stage
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import assert_matches_sql, corpus, stored, write_table
 
@@ -38,6 +39,19 @@ def test_a_stored_index_serves_later_documents_unless_its_winner_has_changed(spa
     assert_same_rows(rows_of(verdicts, "doc_id", "keep_id", "in_history"), expected)
 
 
+def test_an_index_grows_delivery_by_delivery_and_keeps_its_winners(spark, tmp_path):
+    first = [(100 + number, f"text {number}") for number in range(30)]
+    second = [(number, f"text\t{number}") for number in range(20, 60)] + [(None, "no id"), (70, None), (71, "")]
+    index = stage(build_index(stored(spark, tmp_path / "none", [])))
+    for name, rows in (("first", first), ("second", second)):
+        index = stage(extend_index(index, stored(spark, tmp_path / name, rows), shard_keys=10))
+
+    asked = [(1000 + number, f"text {number}") for number in range(61)] + [(2000, "no id"), (2001, "")]
+    winners = [*range(100, 130), *range(30, 60), 1060, 2000, 70]
+    verdicts = deduplicate(stored(spark, tmp_path / "asked", asked), index)
+    assert dict(rows_of(verdicts, "doc_id", "keep_id")) == dict(zip(dict(asked), winners))
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a"), (None, "a")]], ids=["no rows", "no history"])
 def test_an_empty_index(spark, tmp_path, rows):
     folder = write_table(tmp_path, rows)
