@@ -24,8 +24,9 @@ MISSING_COLUMN = "missing_column"
 def scan_files(lines: DataFrame, output: str) -> DataFrame:
     """The rows of all files, bound by column name and numbered; flawed records are quarantined."""
     raw_files = RawFiles(lines)
-    write_quarantine(raw_files.flawed_records(), output, "flawed_records")
-    return raw_files.rows()
+    quarantine = partial(write_quarantine, raw_files.flawed_records(), output, "flawed_records")
+    rows, _ = run_together(lines.sparkSession, [raw_files.rows, quarantine])
+    return rows
 
 
 def _verdicts(raw_files: RawFiles, screened: DataFrame) -> DataFrame:

@@ -19,15 +19,21 @@ from tallystar.sources.warehouse import Warehouse
 from tallystar.star import Star
 
 
-def _judge(export: Star) -> dict[Table, loading.Verdict]:
+def _judge(export: Star, folder: str) -> dict[Table, loading.Verdict]:
+    """Judge all tables and write their quarantines. The facts wait only for the column checks of the dimensions."""
     spark = export[FACT].sparkSession
 
     def settle(table: Table) -> DataFrame:
         return loading.settle(loading.check_columns(export[table], table))
 
     settled = dict(zip(DIMENSIONS, run_together(spark, [partial(settle, table) for table in DIMENSIONS])))
-    settled[FACT] = loading.settle(loading.check_facts(export[FACT], Star(settled.get)))
-    return dict(zip(TABLES, run_together(spark, [partial(loading.decide, settled[t], t) for t in TABLES])))
+
+    def judge(table: Table) -> loading.Verdict:
+        rows = loading.settle(loading.check_facts(export[FACT], Star(settled.get))) if table == FACT else settled[table]
+        verdict = loading.decide(rows, table)
+        return verdict._replace(refused=write_quarantine(verdict.refused, folder, table.name))
+
+    return dict(zip(TABLES, run_together(spark, [partial(judge, table) for table in TABLES])))
 
 
 def withdraw(warehouse: Warehouse) -> None:
@@ -51,9 +57,7 @@ def load_warehouse(export: Star, warehouse: Warehouse, strict: bool = False) ->
     are complete.
     """
     spark = warehouse.spark
-    verdicts = _judge(export)
-    quarantines = [partial(write_quarantine, verdicts[t].refused, warehouse.folder, t.name) for t in TABLES]
-    run_together(spark, quarantines)
+    verdicts = _judge(export, warehouse.folder)
     if strict:
         for table, verdict in verdicts.items():
             reasons = verdict.refused.select("line_no", "reason", "column_name")
