@@ -25,9 +25,10 @@ def counted(texts, order) -> tuple[Counter, Counter]:
     return Counter(ngrams), Counter(context for context, _ in ngrams)
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_of_odd_rows_equal_brute_force(spark, tmp_path, monkeypatch, order):
+@pytest.mark.parametrize("order, direct_shards", [(1, 100), (3, 100), (2, 1)], ids=["unigrams", "trigrams", "relayed"])
+def test_scores_of_odd_rows_equal_brute_force(spark, tmp_path, monkeypatch, order, direct_shards):
     monkeypatch.setattr("tallystar.llm.blocks.SHARD_KEYS", 5000)
+    monkeypatch.setattr("tallystar.llm.blocks.DIRECT_SHARDS", direct_shards)
     docs = stored(spark, tmp_path, corpus())
     scores, weights = score_corpus(docs, F.pmod("doc_id", F.lit(5)) != 2, order, deleted_share=0.3)
     assert weights.sum(axis=1) == pytest.approx(1)
