@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,6 +17,10 @@ Stager = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session with steps under way, the value of that setting which each of them found. The first is the caller's.
+_found_settings: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may go without, and is given one."""
@@ -56,6 +61,26 @@ def stage(frame: DataFrame) -> DataFrame:
     return _written(frame, scratch_folder(frame.sparkSession))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries give up their shuffle files as they end.
+
+    The setting is the whole session's, and jobs on several threads overlap, so only the last to leave puts it back.
+    """
+    with _settings_lock:
+        found = _found_settings.setdefault(spark, [])
+        found.append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            earlier = found.pop()
+            if not found:
+                del _found_settings[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, earlier)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Stager]:
     """A ``stage`` for the steps of one job, whose tables are removed when the ``with`` block ends.
@@ -66,12 +91,8 @@ def working_tables(spark: SparkSession) -> Iterator[Stager]:
     folder = scratch_folder(spark)
 
     def stage_step(frame: DataFrame) -> DataFrame:
-        earlier = spark.conf.get(_RELEASE_SHUFFLES)
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with releasing_shuffles(spark):
             return _written(frame, f"{folder}/{uuid.uuid4().hex}")
-        finally:
-            spark.conf.set(_RELEASE_SHUFFLES, earlier)
 
     try:
         yield stage_step
