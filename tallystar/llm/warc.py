@@ -17,13 +17,13 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -67,6 +67,7 @@ _GZIP = 16 + zlib.MAX_WBITS
 _COMPRESSION_LEVEL = 3
 _BLANK_LINE = b"\r\n\r\n"
 _BATCH_ROWS = 256
+_BATCH_BYTES = 16 << 20
 _INFLATE_BYTES = 16 << 10
 
 
@@ -82,7 +83,15 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, _BATCH_ROWS)):
+    """Batches that end after so many rows or bytes of payload, so that long pages do not pile up in memory."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += len(row.get("payload") or b"")
+        if len(some) == _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(some, schema)
+            some, size = [], 0
+    if some:
         yield pa.RecordBatch.from_pylist(some, schema)
 
 

@@ -95,3 +95,11 @@ def test_a_file_that_would_lose_records_is_refused():
 def test_near_ranges_are_fetched_together_up_to_a_limit():
     extents = [(0, 10), (10, 20), (25, 30), (36, 40), (40, warc.RANGE_BYTES + 37)]
     assert list(warc.coalesce_ranges(extents, gap_bytes=5)) == [extents[:3], extents[3:4], extents[4:]]
+
+
+def test_long_payloads_end_a_batch_early(monkeypatch):
+    monkeypatch.setattr(warc, "_BATCH_BYTES", 100)
+    payloads = [b"a" * 60, None, b"b" * 60, b"c" * 500, *[b""] * 300]
+    batches = list(warc._batches(({"payload": payload} for payload in payloads), warc.RECORDS))
+    assert list(map(len, batches)) == [3, 1, 256, 44]
+    assert pa.concat_batches(batches)["payload"].to_pylist() == payloads
