@@ -3,7 +3,8 @@
 Every document of a source is due the same number of copies, the source's target over its size. The whole copies are
 certain, and the fraction is an inclusion probability. The *flight* moves these probabilities at random, but only in
 directions that change neither the expected words nor the expected documents of the source, until all but two are 0 or
-1. The *landing* rounds those two. A source thus misses its target by at most half of one document.
+1. The *landing* rounds those two. A source thus misses its target by at most half of one document, and as a rule of one
+of its shortest.
 
 A large source flies in blocks. What the blocks leave undecided flies again together, so no task holds a whole source.
 """
@@ -31,33 +32,48 @@ BLOCK_DOCS = 2000
 
 _CONSTRAINTS = 2
 _TOLERANCE = 1e-9
+_LEAST_ROOM = 1e-3  # Keeps a direction precise when all documents but one are nearly decided.
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
+def _direction(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A move that keeps the sums of chances and of words, for three or more documents in descending order of size.
+
+    The first gains, and all others make up for it, each as far as it is undecided. If those are of one size they
+    cannot, and two of them trade instead.
+    """
+    direction = np.zeros(len(sizes))
+    if sizes[1] == sizes[-1]:
+        direction[1:3] = 1, -1
+        return direction
+    room = chances[1:] * (1 - chances[1:]) + _LEAST_ROOM
+    shares = room / room.sum()
+    centred = sizes - shares @ sizes[1:]
+    tilt = shares * centred[1:]
+    direction[0], direction[1:] = 1, -shares - tilt * (centred[0] / (tilt @ centred[1:]))
+    return direction
+
+
 def fly(chances: Sequence[float], sizes: Sequence[int], draws: random.Random) -> list[float]:
     """Decide all but two of the chances, keeping the expectation of each and the sums of chances and of words.
 
-    Three undecided documents leave one direction free. Each step follows it, one way or the other, until one of the
-    three is decided (Chauvet and Tillé, 2006).
+    Each step moves the longest undecided document against all the others, one way or the other, until one of them is
+    decided. Long documents are thus settled while many are left to balance them, and short ones remain for the landing.
     """
-    chances, flying = list(chances), []
-    for document in range(len(chances)):
-        if 0 < chances[document] < 1:
-            flying.append(document)
-        if len(flying) <= _CONSTRAINTS:
-            continue
-        a, b, c = (sizes[unit] for unit in flying)
-        direction = (1, -1, 0) if a == b == c else (b - c, c - a, a - b)
-        moving = [(unit, slope) for unit, slope in zip(flying, direction) if slope]
-        forward = min(((slope > 0) - chances[unit]) / slope for unit, slope in moving)
-        backward = min((chances[unit] - (slope < 0)) / slope for unit, slope in moving)
-        step = forward if draws.random() * (forward + backward) < backward else -backward
-        for unit, slope in moving:
-            moved = chances[unit] + step * slope
-            chances[unit] = moved if _TOLERANCE < moved < 1 - _TOLERANCE else float(round(moved))
-        flying = [unit for unit in flying if 0 < chances[unit] < 1]
-    return chances
+    chances, sizes = np.array(chances, float), np.array(sizes, float)
+    flying = np.argsort(-sizes, kind="stable")
+    flying = flying[(chances[flying] > 0) & (chances[flying] < 1)]
+    while len(flying) > _CONSTRAINTS:
+        moved = chances[flying]
+        direction = _direction(moved, sizes[flying])
+        rising, falling = direction / (1 - moved), direction / moved
+        forward, backward = 1 / max(rising.max(), -falling.min()), 1 / max(falling.max(), -rising.min())
+        moved += direction * (forward if draws.random() * (forward + backward) < backward else -backward)
+        is_open = (moved > _TOLERANCE) & (moved < 1 - _TOLERANCE)
+        chances[flying] = np.where(is_open, moved, moved > 0.5)
+        flying = flying[is_open]
+    return chances.tolist()
 
 
 def land(chances: Sequence[float], sizes: Sequence[int]) -> list[float]:
@@ -99,7 +115,6 @@ def _flight(units: DataFrame, seed: int) -> DataFrame:
     """Fly each source in its number of ``blocks``, and land it if that is one."""
 
     def fly_block(block: pa.Table) -> pa.Table:
-        # Long documents go first, so that those left for the landing tend to be short.
         block = block.sort_by([("size", "descending"), ("draw", "ascending")])
         fractions, whole = np.modf(block["copies"].to_numpy())
         sizes = block["size"].to_numpy().tolist()

@@ -33,6 +33,16 @@ def test_a_flight_keeps_both_totals_and_every_chance():
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.03)
 
 
+@pytest.mark.parametrize("chance", [0.3, 0.5, 0.7])
+def test_a_very_long_document_is_not_left_for_the_landing(chance):
+    draws = Random(2)
+    sizes = [20_000, *(draws.randint(1, 800) for _ in range(1000))]
+    for _ in range(10):
+        taken = land(fly([chance] * len(sizes), sizes, draws), sizes)
+        assert abs(np.dot(taken, sizes) - chance * sum(sizes)) < 50
+        assert abs(sum(taken) - chance * len(sizes)) < 2
+
+
 def test_the_landing_stays_closest_in_words():
     assert land([1.0, 0.4, 0.4, 0.0], [5, 100, 70, 5]) == [1, 0, 1, 0]
 
