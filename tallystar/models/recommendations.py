@@ -3,6 +3,9 @@
 Tastes are the components of a mixture model over who bought what. Each starts from the buyers of one best seller
 and is refined in turn: tastes rate the products, and the products that a customer bought rate the tastes. Customers
 are never set against all products, so the work is proportional to the number of purchases.
+
+Purchases and candidates are joined by sorting, which can spill. Left to itself, Spark would judge them by their size
+in Parquet or before they are exploded, and gather many times as much in one process to broadcast it.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import each_between
 from tallystar.functions.status import is_return
-from tallystar.operators.joins import hot_keys, lookup, salted_join
+from tallystar.operators.joins import fits_broadcast, hot_keys, salted_join
 from tallystar.operators.ranking import top_per_group, with_position
 from tallystar.sources.scratch import stage
 from tallystar.star import Star
@@ -60,7 +63,7 @@ class _Mixture:
 
     def _pass_along(self, weights: DataFrame, source: str, target: str) -> DataFrame:
         """Add up, for each ``target``, the weights of every ``source`` that a purchase links it with."""
-        linked = salted_join(self._bought, weights, source, self._hot[source], spread_by=target)
+        linked = salted_join(self._bought.hint("merge"), weights, source, self._hot[source], spread_by=target)
         sums = [F.sum(taste).alias(taste) for taste in self.tastes]
         return linked.groupBy(target).agg(F.count("*").alias("purchases"), *sums)
 
@@ -96,6 +99,13 @@ def _slot(rank: str) -> Column:
     return (F.col(rank) * TASTES + F.col("taste")).alias("slot")
 
 
+def _with_products(candidates: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add the product in each candidate's slot. Only the slots may be broadcast, however few the candidates seem."""
+    if fits_broadcast(slots):
+        return candidates.join(F.broadcast(slots), "slot")
+    return salted_join(candidates.hint("merge"), slots, "slot", hot_keys(candidates, "slot"), spread_by="customer_id")
+
+
 def recommend_products(star: Star, count: int = SUGGESTIONS, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
     """The ``count`` best products that each customer has not bought, learned without the calendar's last days."""
     purchases = star.facts("date").where(~is_return() & (F.col("date") <= star.last_day - held_out_days))
@@ -113,6 +123,7 @@ def recommend_products(star: Star, count: int = SUGGESTIONS, held_out_days: int
     rankings = with_position(appeal, [F.desc("appeal"), F.desc("purchases"), "product_id"], within=["taste"])
 
     slots = stage(rankings.select(_slot("position"), "product_id"))
-    tried = lookup(_ranks_to_try(customers, count).select("*", _slot("rank")), {"slot": slots}, spread_by="customer_id")
-    best = top_per_group(tried.join(bought, bought.columns, "left_anti"), ["customer_id"], ["rank"], count, "position")
+    candidates = _ranks_to_try(customers, count).select("*", _slot("rank"))
+    new = _with_products(candidates, slots).join(bought.hint("merge"), bought.columns, "left_anti")
+    best = top_per_group(new, ["customer_id"], ["rank"], count, "position")
     return best.select("customer_id", "position", "product_id")

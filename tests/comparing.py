@@ -67,3 +67,19 @@ def shuffled_bytes(spark, action) -> int:
     before = written()
     action()
     return written() - before
+
+
+def broadcast_columns(spark, action) -> set[str]:
+    """The columns of all that is broadcast by the queries that an action runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = latest()
+    action()
+    runs = [store.execution(number) for number in range(before + 1, latest() + 1)]
+    plans = "\n".join(run.get().physicalPlanDescription() for run in runs)
+    assert "Input [" in plans
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) BroadcastExchange\nInput (.*)", plans))))

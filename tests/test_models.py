@@ -10,7 +10,7 @@ from tallystar import crosscheck
 from tallystar.models import queries
 from tests.awkward import LAST_DAY, awkward_tables
 from tests.builders import date_id, fact, small_warehouse, write_dataset
-from tests.comparing import assert_matches_sql, assert_same_rows, duck, plan_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, broadcast_columns, duck, plan_of, rows_of
 
 EARLY = date(2023, 6, 1)
 
@@ -158,3 +158,15 @@ def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, awkward_data
     for customer, own in trained.items():
         assert set(suggested[customer]) <= assortment - own
         assert len(set(suggested[customer])) == len(suggested[customer]) == min(10, len(assortment - own))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "32k"])
+def test_purchases_and_candidates_are_never_broadcast(spark, tmp_path, configure, broadcast_limit):
+    """Under the lower limit the rankings are too large to broadcast, while the candidates still seem few."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    facts = [fact(key, EARLY, customer_id=key % 20, product_id=key) for key in range(2000)]
+    folder = write_dataset(tmp_path, **small_warehouse(facts))
+    rows = []
+    sent = broadcast_columns(spark, lambda: rows.extend(queries.product_recommendations(spark, folder).collect()))
+    assert "customer_id" not in sent
+    assert len({(customer, product) for customer, _, product in rows if product % 20 != customer}) == len(rows) == 200
