@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.ratios import money_sum, ratio
+from tallystar.operators.sizing import partitions_for
 from tallystar.reporting.measures import from_totals
+from tallystar.schema import FACT
 from tallystar.star import Star
 
 _MONEY = ("revenue", "gross_revenue", "gross_profit", "total_cost")
@@ -24,11 +26,21 @@ _SUMS = {
 }
 
 
+def _in_every_subset(cells: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Each row once per ``subset``, with null outside it. Unlike ``CUBE``, this keeps the rows' partitioning."""
+    copies = cells.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(attributes) - 1))))
+    return copies.withColumns(
+        {name: F.when(F.getbit("subset", F.lit(place)) == 1, F.col(name)) for place, name in enumerate(attributes)}
+    )
+
+
 def cube(star: Star, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Base measures for every subset of the attributes; those outside a row's subset are null.
 
     The facts are read once, into the finest cells, and only those are repeated for every subset. Sums roll up.
     Distinct counts do not, but sets do: here a set of customers is a 64-bit mask per 64 neighbouring ids.
+    Cells are dealt out by those ids before they are repeated, so each task settles its own customers in all subsets.
+    The copies are never shuffled, and more facts make more tasks instead of larger ones.
     """
     finest = (
         star.facts(*attributes)
@@ -38,14 +50,11 @@ def cube(star: Star, attributes: Sequence[str], measures: Sequence[str]) -> Data
             *[F.expr(total).alias(name) for name, total in _SUMS.items()],
         )
     )
-    names, sums = ", ".join(attributes), ", ".join(f"sum({name}) AS {name}" for name in _SUMS)
-    by_word = finest.sparkSession.sql(
-        f"""
-        SELECT {names}, grouping_id() AS subset, bit_count(bit_or(mask)) AS active_customers, {sums}
-        FROM {{finest}}
-        GROUP BY word, CUBE({names})
-        """,
-        finest=finest,
+    dealt = finest.repartition(partitions_for(star[FACT], copies=2 ** len(attributes)), "word")
+    by_word = (
+        _in_every_subset(dealt, attributes)
+        .groupBy("word", "subset", *attributes)
+        .agg(F.bit_count(F.bit_or("mask")).alias("active_customers"), *[F.sum(name).alias(name) for name in _SUMS])
     )
     totals = by_word.groupBy(*attributes, "subset").agg(
         *[money_sum(name).alias(name) for name in _MONEY],

@@ -19,7 +19,7 @@ from tallystar.sources import dataset
 from tallystar.sources.scratch import stage
 from tests.awkward import awkward_tables
 from tests.builders import fact, small_warehouse, write_dataset
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 TIME_MEASURES = ["revenue", "revenue_prior_month", "revenue_prior_year", "revenue_ytd"]
 
@@ -154,3 +154,17 @@ def test_the_facts_are_scanned_once_and_without_their_ids(spark, awkward_dataset
 
 def test_a_calendar_filter_reaches_the_fact_scan_with_room_for_the_prior_year(spark, awkward_dataset):
     assert "GreaterThanOrEqual(date_id,20240101)" in plan_of(QUERIES["transactions_yoy"](spark, awkward_dataset))
+
+
+@pytest.mark.parametrize(("count", "tasks"), [(100, 4), (300, 12)])
+def test_more_facts_give_the_cube_more_tasks_and_its_copies_stay_in_them(spark, tmp_path, monkeypatch, count, tasks):
+    monkeypatch.setattr("tallystar.operators.sizing.ROWS_PER_TASK", 400)
+    facts = [
+        fact(key, date(2023 + key % 2, 1, 1), customer_id=key % 41 * 25 - 500, channel="ABC"[key % 3])
+        for key in range(count)
+    ]
+    folder = write_dataset(tmp_path, **small_warehouse(facts))
+    result = QUERIES["measures_cube"](spark, folder)
+    shuffles = re.findall(r"hashpartitioning\((.*word.*?)\)", re.sub(r"#\d+L?", "", plan_of(result)))
+    assert shuffles == [f"word, {tasks}"]
+    assert_matches_sql(result, "measures_cube", folder)
