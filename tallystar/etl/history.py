@@ -10,23 +10,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.etl.dimensions import voting_columns
+from tallystar.operators.sizing import partitions_for
 from tallystar.schema import UNKNOWN, Table
 
 
+def _daily_votes(sales: DataFrame, table: Table, partitions: int) -> DataFrame:
+    """The ``votes`` per member and day for each ``value`` of the attribute at each ``place``."""
+    day, voting = [table.key, "sale_date"], voting_columns(table)
+    ballots = sales.groupBy(*day, *voting).count().repartition(partitions, *day)
+    split = ballots.select(*day, "count", F.posexplode(F.array(*voting)).alias("place", "value"))
+    return split.groupBy(*day, "place", "value").agg(F.sum("count").alias("votes"))
+
+
 def daily_versions(sales: DataFrame, table: Table) -> DataFrame:
-    """For each member and ``sale_date`` with sales, the attributes elected so far and their ``version`` from 1."""
-    each_vote = F.posexplode(F.array(*voting_columns(table))).alias("place", "value")
-    ballots = sales.select(table.key, "sale_date", each_vote)
-    by_value = Window.partitionBy(table.key, "place", "value").orderBy("sale_date")
-    standings = ballots.groupBy(ballots.columns).count().withColumn("behind", -F.sum("count").over(by_value))
-    best_of_day = standings.groupBy(table.key, "sale_date").agg(
+    """For each member and ``sale_date`` with sales, the attributes elected so far and their ``version`` from 1.
+
+    The sales are counted first to size the tasks, so they should be cheap to read again.
+    """
+    partitions = partitions_for(sales, copies=len(table.attributes))
+    day, candidate = [table.key, "sale_date"], [table.key, "place", "value"]
+    votes = _daily_votes(sales, table, partitions).repartition(partitions, *candidate)
+    by_value = Window.partitionBy(*candidate).orderBy("sale_date")
+    standings = votes.withColumn("behind", -F.sum("votes").over(by_value)).repartition(partitions, *day)
+    best_of_day = standings.groupBy(*day).agg(
         *[
             F.expr(f"min(struct(behind, value)) FILTER (WHERE place = {place} AND value != '') AS {name}")
             for place, name in enumerate(table.attributes)
         ]
     )
     in_time = Window.partitionBy(table.key).orderBy("sale_date")
-    elected = best_of_day.withColumns(
+    elected = best_of_day.repartition(partitions, table.key).withColumns(
         {name: F.coalesce(F.min(name).over(in_time)["value"], F.lit(UNKNOWN)) for name in table.attributes}
     )
     description = F.struct(*table.attributes)

@@ -25,7 +25,8 @@ def write_customer_history(raw: DataFrame, output: str) -> DataFrame:
     with working_tables(spark) as step:
         sales = step(cleaning.clean(raw).select(*facts.INPUT_COLUMNS, *voting_columns(CUSTOMER)))
         days = step(history.daily_versions(sales, CUSTOMER))
-        on_the_day = days.selectExpr("customer_id", "sale_date", "version AS customer_version")
+        # Days and versions shrink so much in Parquet that Spark would broadcast millions of them to every task.
+        on_the_day = days.selectExpr("customer_id", "sale_date", "version AS customer_version").hint("merge")
         tables = {
             "dim_customer_history": history.versions(days, CUSTOMER),
             FACT.name: facts.fact_table(sales.join(on_the_day, ["customer_id", "sale_date"]), "customer_version"),
@@ -34,4 +35,4 @@ def write_customer_history(raw: DataFrame, output: str) -> DataFrame:
     totals = booked.groupBy("customer_id", F.col("customer_version").alias("version")).agg(
         F.count("*").alias("transactions"), money_sum("net_revenue").alias("revenue")
     )
-    return versions.join(totals, ["customer_id", "version"])
+    return versions.hint("merge").join(totals, ["customer_id", "version"])
