@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallystar.functions.parsing import parse_date, parse_decimal
@@ -99,27 +99,41 @@ def settle(checked: DataFrame) -> DataFrame:
     return stage(checked.withColumn("source", F.when(F.isnotnull("refusal"), F.col("source"))))
 
 
+def _refuse_repeats(acceptable: DataFrame, repeated_keys: DataFrame, table: Table) -> Verdict:
+    """Of the acceptable rows with one of these keys, accept the first and refuse the others."""
+    copies = stage(lookup(acceptable, {table.key: repeated_keys}, spread_by="line_no", how="left_semi"))
+    firsts = {table.key: stage(copies.groupBy(table.key).agg(F.min("line_no").alias("first_line_no")))}
+    is_repeat = F.expr("(line_no > first_line_no) IS TRUE")
+    accepted = lookup(acceptable, firsts, spread_by="line_no", how="left").where(~is_repeat)
+    repeats = lookup(copies, firsts, spread_by="line_no").where(is_repeat)
+    as_text = [f"string({name}) AS {name}" for name in table.columns]
+    return Verdict(
+        accepted=accepted.selectExpr(*table.columns),
+        refused=repeats.selectExpr("line_no", f"'{DUPLICATE}' AS reason", f"'{table.key}' AS column_name", *as_text),
+    )
+
+
 def decide(settled: DataFrame, table: Table) -> Verdict:
     """Enforce the primary key on settled rows, and split them into accepted and refused.
 
-    Only keys and line numbers are shuffled to find the repeats. As long as there are few, the rows themselves
-    are then marked where they lie.
+    One pass sets aside the rows that are refused already and the keys that are repeated; of all other rows it shuffles
+    only the key. The rows meet the repeated keys only if there are any.
     """
-    repeats = (
-        settled.where("refusal IS NULL")
-        .groupBy(table.key)
-        .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    duplicate = f"if(line_no > first_line_no, {_refusal(DUPLICATE, table.key)}, NULL)"
-    decided = lookup(settled, {table.key: stage(repeats)}, spread_by="line_no", how="left").withColumn(
-        "refusal", F.expr(f"coalesce(refusal, {duplicate})")
-    )
-    as_text = [f"coalesce(string(source.{name}), string({name})) AS {name}" for name in table.columns]
-    return Verdict(
-        accepted=decided.where("refusal IS NULL").selectExpr(*table.columns),
-        refused=decided.where("refusal IS NOT NULL").selectExpr("line_no", "refusal.*", *as_text),
-    )
+    as_given = [F.expr(f"string(source.{name}) AS {name}") for name in table.columns]
+    refused_row = F.when(F.isnotnull("refusal"), F.struct("line_no", "refusal.*", *as_given))
+    groups = settled.groupBy(table.key, refused_row.alias("refused_row")).agg(F.count("*").alias("copies"))
+    seen = Observation()
+    suspects = groups.where("refused_row IS NOT NULL OR copies > 1")
+    suspects = stage(suspects.observe(seen, F.count_if(F.isnull("refused_row")).alias("repeated_keys")))
+
+    acceptable = settled.where("refusal IS NULL").select("line_no", *table.columns)
+    # Refused rows share a group only if they are equal even in their line number.
+    refused = suspects.where("refused_row IS NOT NULL").selectExpr("inline(array_repeat(refused_row, int(copies)))")
+    if not seen.get["repeated_keys"]:
+        return Verdict(acceptable.drop("line_no"), refused)
+    repeated_keys = stage(suspects.where("refused_row IS NULL").select(table.key))
+    accepted, repeats = _refuse_repeats(acceptable, repeated_keys, table)
+    return Verdict(accepted, refused.unionByName(repeats))
 
 
 def reconcile(export: Star) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import DataQualityError, require_empty
@@ -18,7 +18,7 @@ from tallystar.schema import CALENDAR, DIMENSIONS, FACT, FLAW, RAW_COLUMNS, TABL
 from tallystar.session import run_together
 from tallystar.sources import files, raw_csv, star_csv
 from tallystar.sources.outputs import write_quarantine
-from tallystar.sources.scratch import stage
+from tallystar.sources.scratch import stage, stage_by
 from tallystar.star import Star
 
 EXTRACT_FORMATS = ("parquet", "csv", "multiline-csv")
@@ -52,12 +52,23 @@ def read_extract(
     return raw.selectExpr("line_no", *as_text, *([] if extract_format == "parquet" else [FLAW]))
 
 
-def _model(sales: DataFrame) -> Star:
-    """One pass over the sales counts the votes for all four entity dimensions."""
-    votes = stage(dimensions.count_votes(sales))
+def _screen(raw: DataFrame, seen: Observation) -> DataFrame:
+    """Stage the sales and the rejected rows. On their way, ``seen`` takes the first and the last day of sales."""
+    kept = cleaning.screen(raw).where(cleaning.is_sale() | F.isnotnull("fault"))
+    day = F.when(F.isnull("fault"), F.col("sale_date"))
+    # As text, because PySpark cannot turn a Python date before the year 1000 back into a literal.
+    span = [F.min(day).cast("string").alias("first_day"), F.max(day).cast("string").alias("last_day")]
+    return stage(kept.observe(seen, *span))
+
+
+def _model(sales: DataFrame, first_day: str | None, last_day: str | None) -> Star:
+    """One pass over the sales counts the votes for all four entity dimensions, and each reads only its own."""
+    votes = stage_by(dimensions.count_votes(sales), "dimension")
+    ends = F.lit([first_day, last_day]).cast("array<date>")
+    span = sales.sparkSession.range(1, numPartitions=1).select(F.explode(ends).alias("sale_date"))
 
     def dimension(table: Table) -> DataFrame:
-        rows = dimensions.calendar(sales) if table == CALENDAR else dimensions.elect(votes, table)
+        rows = dimensions.calendar(span) if table == CALENDAR else dimensions.elect(votes, table)
         return stage(rows.select(table.columns))
 
     built = run_together(sales.sparkSession, [partial(dimension, table) for table in DIMENSIONS])
@@ -70,11 +81,12 @@ def build_star(raw: DataFrame, strict: bool = False) -> tuple[Star, DataFrame]:
     The extract is read and shuffled once. Each table then takes its own columns from the staged outcome.
     With ``strict`` a single rejected row stops the run.
     """
-    screened = stage(cleaning.screen(raw))
+    seen = Observation()
+    screened = _screen(raw, seen)
     rejected = cleaning.rejects(screened)
     if strict:
         require_empty(rejected.select("line_no", "reason", "column_name", "raw_value"), "Rows were rejected")
-    star = _model(cleaning.sales(screened))
+    star = _model(cleaning.sales(screened), seen.get["first_day"], seen.get["last_day"])
     require_integrity(star)
     return star, rejected
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -69,6 +70,21 @@ def shuffled_bytes(spark, action) -> int:
     return written() - before
 
 
+def rows_read(spark, action) -> int:
+    """How many rows the tasks of an action read from files."""
+    context = spark.sparkContext
+    group = uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def broadcast_columns(spark, action) -> set[str]:
     """The columns of all that is broadcast by the queries that an action runs."""
     store = spark._jsparkSession.sharedState().statusStore()
