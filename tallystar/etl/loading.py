@@ -120,7 +120,9 @@ def decide(settled: DataFrame, table: Table) -> Verdict:
     only the key. The rows meet the repeated keys only if there are any.
     """
     as_given = [F.expr(f"string(source.{name}) AS {name}") for name in table.columns]
-    refused_row = F.when(F.isnotnull("refusal"), F.struct("line_no", "refusal.*", *as_given))
+    refused_row = F.when(
+        F.isnotnull("refusal"), F.struct("line_no", "refusal.reason", "refusal.column_name", *as_given)
+    )
     groups = settled.groupBy(table.key, refused_row.alias("refused_row")).agg(F.count("*").alias("copies"))
     seen = Observation()
     suspects = groups.where("refused_row IS NOT NULL OR copies > 1")

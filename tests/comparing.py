@@ -81,8 +81,12 @@ def rows_read(spark, action) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets stages, first of all the skipped ones, which read nothing.
+    forgotten = {stage for stage in stages if tracker.getStageInfo(stage) is None}
+    assert len(forgotten) <= sum(store.job(job).numSkippedStages() for job in jobs)
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages - forgotten)
 
 
 def broadcast_columns(spark, action) -> set[str]:

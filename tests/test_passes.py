@@ -78,3 +78,9 @@ def test_null_keys_and_rows_that_come_twice_each_get_their_verdict(spark, as_if_
         *[(3, "duplicate", "seller_id", "7", "Eva", "B")] * 2,
         (None, "bad_column", "seller_id", None, None, None),
     ]
+
+
+def test_a_table_without_rows_gets_an_empty_verdict(spark):
+    accepted, refused = _decide_sellers(spark, [])
+    assert rows_of(accepted) == rows_of(refused) == []
+    assert refused.columns == ["line_no", "reason", "column_name", *SELLER.columns]
