Tally ordinary customers in one shuffle in customer_dimension_history

Symptom: customer_dimension_history wrote and read 450 MB of shuffle for 0.04 GB of input (1.2 million raw rows).
Evidence: 252 MB of that was the vote. Each sale became four votes that were dealt out by day, by value and by day again, which only a very large customer needs.
Fix: A sample finds the hot customers, who keep that route. The ballots of all others go whole to one task per customer and are split and tallied there, over twice as many partitions. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 967 -> 885 s, shuffle 4.90 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.09 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3307 -> 3115 s, shuffle 29.72 -> 17.35 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 7.03 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 838 -> 876 s, shuffle 4.74 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.05 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,43 +1,74 @@
 """The versions that a dimension went through, had it been rebuilt after every day of sales.
 
 Votes only ever grow. So the winner on a day is the best standing that any value has reached up to then, and the whole
-history is a running minimum instead of an election per day. No window holds more than one row per calendar day.
+history is a running minimum instead of an election per day. An ordinary member is tallied in one task. For a hot one,
+such as a walk-in account, no window holds more than one row per calendar day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallystar.etl.dimensions import voting_columns
+from tallystar.operators.joins import hot_keys
 from tallystar.operators.sizing import partitions_for
 from tallystar.schema import UNKNOWN, Table
 
 
+def _each_vote(table: Table) -> Column:
+    return F.posexplode(F.array(*voting_columns(table))).alias("place", "value")
+
+
+def _by_value(table: Table) -> WindowSpec:
+    return Window.partitionBy(table.key, "place", "value").orderBy("sale_date")
+
+
 def _daily_votes(sales: DataFrame, table: Table, partitions: int) -> DataFrame:
     """The ``votes`` per member and day for each ``value`` of the attribute at each ``place``."""
     day, voting = [table.key, "sale_date"], voting_columns(table)
     ballots = sales.groupBy(*day, *voting).count().repartition(partitions, *day)
-    split = ballots.select(*day, "count", F.posexplode(F.array(*voting)).alias("place", "value"))
+    split = ballots.select(*day, "count", _each_vote(table))
     return split.groupBy(*day, "place", "value").agg(F.sum("count").alias("votes"))
 
 
-def daily_versions(sales: DataFrame, table: Table) -> DataFrame:
-    """For each member and ``sale_date`` with sales, the attributes elected so far and their ``version`` from 1.
-
-    The sales are counted first to size the tasks, so they should be cheap to read again.
-    """
-    partitions = partitions_for(sales, copies=len(table.attributes))
-    day, candidate = [table.key, "sale_date"], [table.key, "place", "value"]
-    votes = _daily_votes(sales, table, partitions).repartition(partitions, *candidate)
-    by_value = Window.partitionBy(*candidate).orderBy("sale_date")
-    standings = votes.withColumn("behind", -F.sum("votes").over(by_value)).repartition(partitions, *day)
-    best_of_day = standings.groupBy(*day).agg(
+def _best_of_day(standings: DataFrame, table: Table) -> DataFrame:
+    """Per member and day, the best standing that a value of each attribute reached on that day."""
+    return standings.groupBy(table.key, "sale_date").agg(
         *[
             F.expr(f"min(struct(behind, value)) FILTER (WHERE place = {place} AND value != '') AS {name}")
             for place, name in enumerate(table.attributes)
         ]
     )
+
+
+def _tally_by_member(sales: DataFrame, table: Table, partitions: int) -> DataFrame:
+    """``_best_of_day`` in one shuffle: a member's ballots meet in one task, and are split into votes only there."""
+    # Such a task sorts its votes twice, by value and then by day, so it is given half as many.
+    ballots = sales.repartition(2 * partitions, table.key)
+    votes = ballots.select(table.key, "sale_date", _each_vote(table))
+    return _best_of_day(votes.withColumn("behind", -F.count("*").over(_by_value(table))), table)
+
+
+def _tally_by_value(sales: DataFrame, table: Table, partitions: int) -> DataFrame:
+    """``_best_of_day`` for members of any size, whose votes are spread over the tasks by value and by day in turn."""
+    votes = _daily_votes(sales, table, partitions).repartition(partitions, table.key, "place", "value")
+    standings = votes.withColumn("behind", -F.sum("votes").over(_by_value(table)))
+    return _best_of_day(standings.repartition(partitions, table.key, "sale_date"), table)
+
+
+def daily_versions(sales: DataFrame, table: Table) -> DataFrame:
+    """For each member and ``sale_date`` with sales, the attributes elected so far and their ``version`` from 1.
+
+    The sales are counted to size the tasks and sampled for hot members, so they should be cheap to read again.
+    Either tally gives a member the same rows; the sample only decides whose votes are worth spreading.
+    """
+    partitions = partitions_for(sales, copies=len(table.attributes))
+    hot, key = hot_keys(sales, table.key), F.col(table.key)
+    is_hot = F.when(key.isNull(), None in hot).otherwise(key.isin([member for member in hot if member is not None]))
+    best_of_day = _tally_by_member(sales.where(~is_hot), table, partitions)
+    if hot:
+        best_of_day = best_of_day.unionByName(_tally_by_value(sales.where(is_hot), table, partitions))
     in_time = Window.partitionBy(table.key).orderBy("sale_date")
     elected = best_of_day.repartition(partitions, table.key).withColumns(
         {name: F.coalesce(F.min(name).over(in_time)["value"], F.lit(UNKNOWN)) for name in table.attributes}

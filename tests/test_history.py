@@ -1,6 +1,7 @@
-"""How the history of the customer dimension divides its work."""
+"""How the history of the customer dimension divides its work. All sales are made up."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -8,8 +9,10 @@ from tallystar.catalog import QUERIES
 from tallystar.etl import cleaning, history
 from tallystar.schema import CUSTOMER
 from tallystar.sources.scratch import stage
-from tests.builders import extract, raw_sale
-from tests.comparing import assert_matches_sql, broadcast_columns, plan_of
+from tests.builders import extract, frame, numbered, raw_sale, write_dataset
+from tests.comparing import assert_matches_sql, broadcast_columns, plan_of, rows_of
+
+BALLOT = "customer_id bigint, sale_date date, customer_name string, customer_segment string, city string, state string"
 
 
 def test_neither_days_nor_versions_are_broadcast(spark, awkward_dataset):
@@ -29,3 +32,55 @@ def test_more_sales_give_the_vote_more_tasks(spark, monkeypatch, count, tasks):
     _, *after_counting = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(days))
     assert set(after_counting) == {str(tasks)}
     assert days.where("version = 1 AND city = 'Recife'").count() == count
+
+
+def _shuffle_keys(rows) -> list[str]:
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(rows))]
+
+
+def test_the_ballots_of_ordinary_customers_are_shuffled_whole_and_over_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tallystar.operators.sizing.ROWS_PER_TASK", 10)
+    sales = stage(frame(spark, [(key, date(2024, 1, 1), "Ana", "Varejo", "Recife", "PE") for key in range(30)], BALLOT))
+    days = history.daily_versions(sales, CUSTOMER)
+    assert _shuffle_keys(days) == ["customer_id", "customer_id"]
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(days)) == ["24", "12"]
+
+
+def test_only_the_votes_of_a_hot_customer_are_spread(spark, as_if_large, monkeypatch):
+    daily_votes, spread = history._daily_votes, []
+    monkeypatch.setattr(history, "_daily_votes", lambda sales, *rest: spread.append(sales) or daily_votes(sales, *rest))
+    rows = [(key if key % 5 else 0, date(2024, 1, 1), f"Ana {key}", "Varejo", "Recife", "PE") for key in range(100)]
+    days = history.daily_versions(stage(frame(spark, rows, BALLOT)), CUSTOMER)
+    assert "customer_id, place, value" in _shuffle_keys(days)
+    assert [rows_of(sales, "customer_id") for sales in spread] == [[(0,)] * 20]
+    assert days.count() == 81
+
+
+@pytest.mark.parametrize("hot", [[], [1], [None], [None, 1, 2]])
+def test_nulls_blanks_ties_and_repeats_give_the_same_versions_whoever_is_hot(spark, monkeypatch, hot):
+    monkeypatch.setattr(history, "hot_keys", lambda sales, key: hot)
+    first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
+    rows = [
+        (1, first, "Bia", "Varejo", "", None),
+        (1, second, "Ana", None, "Natal", None),
+        *[(1, third, "Bia", None, "", None)] * 2,
+        (2, None, None, None, None, None),
+        (2, first, "", "", "", ""),
+        *[(None, first, "Rui", None, None, "PE")] * 2,
+        (None, second, "Eva", None, None, "BA"),
+    ]
+    assert rows_of(history.daily_versions(frame(spark, rows, BALLOT), CUSTOMER)) == [
+        (1, first, "Bia", "Varejo", "Unknown", "Unknown", 1),
+        (1, second, "Ana", "Varejo", "Natal", "Unknown", 2),
+        (1, third, "Bia", "Varejo", "Natal", "Unknown", 3),
+        (2, first, "Unknown", "Unknown", "Unknown", "Unknown", 1),
+        (2, None, "Unknown", "Unknown", "Unknown", "Unknown", 1),
+        (None, first, "Rui", "Unknown", "Unknown", "PE", 1),
+        (None, second, "Rui", "Unknown", "Unknown", "PE", 1),
+    ]
+
+
+@pytest.mark.parametrize("rows", [[], [raw_sale(None), raw_sale("A", customer_id=None)]])
+def test_an_extract_without_sales_has_no_history(spark, tmp_path, as_if_large, rows):
+    folder = write_dataset(tmp_path, raw_extract=numbered(rows))
+    assert QUERIES["customer_dimension_history"](spark, folder).collect() == []
