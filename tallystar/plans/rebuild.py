@@ -11,7 +11,8 @@ from tallystar.errors import DataQualityError, require_empty
 from tallystar.etl import cleaning, dimensions, facts
 from tallystar.functions.ratios import money_sum
 from tallystar.functions.text import strip
-from tallystar.operators.reshape import union_all
+from tallystar.operators.counting import count_in_passing
+from tallystar.operators.reshape import labelled_rows, union_all
 from tallystar.quality.model import require_integrity
 from tallystar.quality.raw import require_columns, required_columns
 from tallystar.schema import CALENDAR, DIMENSIONS, FACT, FLAW, RAW_COLUMNS, TABLES, TOTAL_MONEY, Table
@@ -53,12 +54,13 @@ def read_extract(
 
 
 def _screen(raw: DataFrame, seen: Observation) -> DataFrame:
-    """Stage the sales and the rejected rows. On their way, ``seen`` takes the first and the last day of sales."""
+    """Stage the sales and the rejected rows. On their way, ``seen`` counts both and takes the span of the sales."""
     kept = cleaning.screen(raw).where(cleaning.is_sale() | F.isnotnull("fault"))
     day = F.when(F.isnull("fault"), F.col("sale_date"))
     # As text, because PySpark cannot turn a Python date before the year 1000 back into a literal.
     span = [F.min(day).cast("string").alias("first_day"), F.max(day).cast("string").alias("last_day")]
-    return stage(kept.observe(seen, *span))
+    counts = [F.count("fault").alias("rejected"), F.count_if(F.isnull("fault")).alias("clean")]
+    return stage(kept.observe(seen, *span, *counts))
 
 
 def _model(sales: DataFrame, first_day: str | None, last_day: str | None) -> Star:
@@ -75,13 +77,13 @@ def _model(sales: DataFrame, first_day: str | None, last_day: str | None) -> Sta
     return Star({FACT: facts.fact_table(sales), **dict(zip(DIMENSIONS, built))}.get)
 
 
-def build_star(raw: DataFrame, strict: bool = False) -> tuple[Star, DataFrame]:
+def build_star(raw: DataFrame, strict: bool = False, seen: Observation | None = None) -> tuple[Star, DataFrame]:
     """Clean and model an extract, check the result, and return the star and the rejected rows.
 
     The extract is read and shuffled once. Each table then takes its own columns from the staged outcome.
-    With ``strict`` a single rejected row stops the run.
+    With ``strict`` a single rejected row stops the run. ``seen`` gets the numbers of ``rejected`` and ``clean`` rows.
     """
-    seen = Observation()
+    seen = seen or Observation()
     screened = _screen(raw, seen)
     rejected = cleaning.rejects(screened)
     if strict:
@@ -91,22 +93,32 @@ def build_star(raw: DataFrame, strict: bool = False) -> tuple[Star, DataFrame]:
     return star, rejected
 
 
-def export_star(raw: DataFrame, output: str, strict: bool = False) -> tuple[Star, DataFrame]:
+def export_star(
+    raw: DataFrame, output: str, strict: bool = False, seen: Observation | None = None
+) -> tuple[Star, DataFrame]:
     """``build_star``, and only then write six CSV tables and the quarantine to ``output``."""
-    star, rejected = build_star(raw, strict)
+    star, rejected = build_star(raw, strict, seen)
     writes = [partial(star_csv.write_star, star, output), partial(write_quarantine, rejected, output, "raw")]
     run_together(raw.sparkSession, writes)
     return star, rejected
 
 
 def rebuild_star(raw: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """``export_star``, returning the size of every stage. The six tables are counted as they were exported."""
-    star, rejected = export_star(raw, output, strict)
-    exported = star_csv.read_star(raw.sparkSession, output)
-    stages = {"raw": raw, "rejected": rejected, "clean": star[FACT]} | {table.name: exported[table] for table in TABLES}
+    """``export_star``, returning the size of every stage.
+
+    Raw, rejected and clean rows are counted during the cleaning, and the six tables as they were exported.
+    """
+    spark, seen = raw.sparkSession, Observation()
+    counted, raw_count = count_in_passing(raw)
+    export_star(counted, output, strict, seen)
+    exported = star_csv.read_star(spark, output)
+    counts = {"raw": raw_count(), "rejected": seen.get["rejected"], "clean": seen.get["clean"]}
+    no_revenue = F.lit(None).cast(TOTAL_MONEY)
+    sizes = {name: [F.lit(count).cast("bigint"), no_revenue] for name, count in counts.items()}
+    cleaned = spark.range(1, numPartitions=1).select(labelled_rows(sizes, ["table_name", "row_count", "revenue"]))
 
     def size(name: str, rows: DataFrame) -> DataFrame:
-        revenue = money_sum("net_revenue") if name == FACT.name else F.lit(None).cast(TOTAL_MONEY)
+        revenue = money_sum("net_revenue") if name == FACT.name else no_revenue
         return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), revenue.alias("revenue"))
 
-    return union_all(size(name, rows) for name, rows in stages.items())
+    return union_all([cleaned, *(size(table.name, exported[table]) for table in TABLES)])

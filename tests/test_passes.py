@@ -4,10 +4,11 @@ import pytest
 
 from tallystar.catalog import QUERIES
 from tallystar.etl import dimensions, loading
+from tallystar.operators.counting import count_in_passing
 from tallystar.plans import rebuild
 from tallystar.schema import CALENDAR, SELLER
 from tallystar.sources import dataset
-from tests.builders import extract, frame, numbered, raw_sale, write_dataset
+from tests.builders import csv_lines, extract, frame, numbered, raw_sale, write_dataset
 from tests.comparing import assert_matches_sql, plan_of, rows_of, rows_read
 
 SALES = 200
@@ -84,3 +85,48 @@ def test_a_table_without_rows_gets_an_empty_verdict(spark):
     accepted, refused = _decide_sellers(spark, [])
     assert rows_of(accepted) == rows_of(refused) == []
     assert refused.columns == ["line_no", "reason", "column_name", *SELLER.columns]
+
+
+def _stage_sizes(raw, folder):
+    sizes = dict(rows_of(rebuild.rebuild_star(raw, f"{folder}/export"), "table_name", "row_count"))
+    return [sizes[name] for name in ("raw", "rejected", "clean", "fact_sales")]
+
+
+def test_a_rebuild_goes_over_the_sales_at_most_six_times(spark, one_customers_sales):
+    name = "star_rebuild"
+
+    def run():
+        assert_matches_sql(QUERIES[name](spark, one_customers_sales), name, one_customers_sales)
+
+    assert SALES < rows_read(spark, run) < 7 * SALES
+
+
+def test_null_keys_repeats_and_dropped_rows_all_count_as_raw(spark, tmp_path):
+    sales = [
+        raw_sale("A", customer_name=None, unit_price=None),
+        raw_sale("A", quantity="dois"),
+        raw_sale("B", order_status="Cancelado"),
+        raw_sale("C", order_status=None),
+        raw_sale("D", order_status=None, sale_date=None),
+        raw_sale("E", customer_id=None),
+        raw_sale(None),
+    ]
+    assert _stage_sizes(frame(spark, numbered(sales) * 2, dataset.EXTRACT_SCHEMA), tmp_path) == [14, 3, 1, 1]
+
+
+@pytest.mark.parametrize(("keys", "sizes"), [("", [0, 0, 0, 0]), ("AAB", [3, 0, 2, 2])])
+def test_the_records_of_a_csv_extract_are_counted(spark, tmp_path, keys, sizes):
+    (tmp_path / "sales.csv").write_text("\n".join(csv_lines([raw_sale(key, city="Rio\nNovo") for key in keys])))
+    assert _stage_sizes(rebuild.read_extract(spark, f"{tmp_path}/sales.csv", "csv"), tmp_path) == sizes
+
+
+def test_an_extract_without_partitions_has_sizes_of_zero(spark, tmp_path):
+    assert _stage_sizes(extract(spark, raw_sale("A")).limit(0), tmp_path) == [0, 0, 0, 0]
+
+
+@pytest.mark.parametrize(("shuffle", "read_again"), [("repartition", 0), ("repartitionByRange", 50)])
+def test_rows_are_counted_anew_only_if_their_tasks_ran_twice(spark, shuffle, read_again):
+    # To find its ranges, Spark runs the tasks ahead of the shuffle once more, as it does after losing an executor.
+    rows, total = count_in_passing(spark.range(50, numPartitions=4))
+    assert len(getattr(rows, shuffle)(3, "id").collect()) == total() == 50
+    assert rows_read(spark, total) == read_again
